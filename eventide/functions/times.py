@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # ISO-8601 date and time with a 'T', optional fraction and a required zone:
 # 'Z' or a numeric offset (+hh:mm, +hhmm or +hh).
@@ -57,6 +58,29 @@ def add_seconds(ts: Column, seconds: float) -> Column:
     return F.timestamp_micros(F.unix_micros(ts) + F.lit(int(round(seconds * 1_000_000))))
 
 
+def utc_wall_clock(ts: Column) -> Column:
+    """``ts`` shifted so that formatting it in the session time zone shows its UTC wall clock."""
+    return F.to_utc_timestamp(ts, F.current_timezone())
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.to_date(utc_wall_clock(ts))
+
+
 def iso_millis_text(ts: Column) -> Column:
     """A timestamp as ISO-8601 UTC text with milliseconds and 'Z'."""
-    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+    return F.date_format(utc_wall_clock(ts), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+
+
+def utc_instants(df: DataFrame, *cols: str) -> DataFrame:
+    """Read zone-less timestamp columns as UTC instants (``timestamp``).
+
+    Archived times are stored as UTC wall-clock values without a zone.  A
+    plain cast would read them in the session time zone; shifting back by
+    that zone makes the result independent of the session setting.
+    """
+    for c in cols:
+        if isinstance(df.schema[c].dataType, T.TimestampNTZType):
+            df = df.withColumn(c, F.to_utc_timestamp(F.col(c).cast("timestamp"), F.current_timezone()))
+    return df

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.json_records import MALFORMED, decode_json_records, fail_on_malformed
-from eventide.functions.times import iso_millis_text, parse_iso_timestamp, window_start
+from eventide.functions.times import iso_millis_text, parse_iso_timestamp, utc_date, window_start
 from eventide.operators.aggregates import byte_statistics, distinct_count, group_aggregate, with_distinct_count
 from eventide.schemas import LOG_FIELDS
 from eventide.sources.tables import read_table
@@ -130,7 +130,7 @@ def user_minute_traffic(logs: DataFrame) -> DataFrame:
 
 def daily_user_traffic(logs: DataFrame) -> DataFrame:
     """Page views and byte statistics per user and UTC day of the event time."""
-    timed = timed_records(logs).withColumn("day", F.to_date(F.col("event_time")))
+    timed = timed_records(logs).withColumn("day", utc_date(F.col("event_time")))
     return group_aggregate(timed, ["user_id", "day"], byte_statistics())
 
 
