@@ -167,12 +167,14 @@ def late_message_summary(messages: DataFrame, window_seconds: float = 60, latene
     )
 
 
-def stream_traffic(messages: DataFrame, window_seconds: float = 60, event: str = "attribute") -> DataFrame:
+def stream_traffic(
+    messages: DataFrame, window_seconds: float = 60, event: str = "attribute", batch_seconds: float = HOUR
+) -> DataFrame:
     """Final per-window page views of the streaming traffic job (no lateness allowed).
 
     A delivery counts when its batch's watermark is below its window's end.
     """
-    c = classified_messages(messages, window_seconds, 0, event=event).where(F.col("status") == "on_time")
+    c = classified_messages(messages, window_seconds, 0, event, batch_seconds).where(F.col("status") == "on_time")
     return c.groupBy(F.col("window_start").alias("minute")).agg(F.count(F.lit(1)).alias("pageviews")).select(
         "pageviews", "minute"
     )
@@ -187,23 +189,23 @@ GROUP BY window(event_time, '1 minute')
 """
 
 
-def sql_stream_traffic(spark: SparkSession, messages: DataFrame) -> DataFrame:
+def sql_stream_traffic(spark: SparkSession, messages: DataFrame, batch_seconds: float = HOUR) -> DataFrame:
     """Final result of the SQL streaming job: event time and watermark from the payload."""
-    c = classified_messages(messages, 60, 0, event="payload").where(F.col("status") == "on_time")
+    c = classified_messages(messages, 60, 0, "payload", batch_seconds).where(F.col("status") == "on_time")
     return spark.sql(STREAM_MINUTE_TRAFFIC_SQL, rows=c.select("event_time"))
 
 
-def stream_status_traffic(messages: DataFrame) -> DataFrame:
+def stream_status_traffic(messages: DataFrame, batch_seconds: float = HOUR) -> DataFrame:
     """Final per-minute, per-response-code page views of the streaming job."""
-    c = classified_messages(messages, 60, 0).where(F.col("status") == "on_time")
+    c = classified_messages(messages, 60, 0, batch_seconds=batch_seconds).where(F.col("status") == "on_time")
     return c.groupBy(F.col("window_start").alias("minute"), "http_response").agg(
         F.count(F.lit(1)).alias("pageviews")
     )
 
 
-def stream_distinct_users_per_window(messages: DataFrame) -> DataFrame:
+def stream_distinct_users_per_window(messages: DataFrame, batch_seconds: float = HOUR) -> DataFrame:
     """Final per-minute page views and distinct users of the streaming job (exact count)."""
-    c = classified_messages(messages, 60, 0).where(F.col("status") == "on_time")
+    c = classified_messages(messages, 60, 0, batch_seconds=batch_seconds).where(F.col("status") == "on_time")
     c = c.withColumn("minute", F.col("window_start"))
     views = c.groupBy("minute").agg(F.count(F.lit(1)).alias("pageviews"))
     users = distinct_count(c, ["minute"], "user_id", "users")
@@ -212,18 +214,22 @@ def stream_distinct_users_per_window(messages: DataFrame) -> DataFrame:
     )
 
 
-def traffic_panes(messages: DataFrame, window_seconds: float = 60, lateness_seconds: float = DAY) -> DataFrame:
+def traffic_panes(
+    messages: DataFrame, window_seconds: float = 60, lateness_seconds: float = DAY, batch_seconds: float = HOUR
+) -> DataFrame:
     """All panes of the late-data traffic job, with cumulative ``pageviews`` and ``delta``."""
-    c = classified_messages(messages, window_seconds, lateness_seconds)
+    c = classified_messages(messages, window_seconds, lateness_seconds, batch_seconds=batch_seconds)
     panes = fire_panes(c, ["window_end"])
     return panes.select(
         "window_end", "pane_index", "timing", F.col("value").alias("pageviews"), "delta", "is_final"
     )
 
 
-def stream_traffic_late(messages: DataFrame, window_seconds: float = 60, lateness_days: float = 1) -> DataFrame:
+def stream_traffic_late(
+    messages: DataFrame, window_seconds: float = 60, lateness_days: float = 1, batch_seconds: float = HOUR
+) -> DataFrame:
     """Panes appended by the late-data traffic job: on time at the watermark, then late ones."""
-    p = traffic_panes(messages, window_seconds, lateness_days * DAY)
+    p = traffic_panes(messages, window_seconds, lateness_days * DAY, batch_seconds)
     return p.select("window_end", "pane_index", "timing", "pageviews")
 
 
@@ -306,14 +312,16 @@ def processing_time_firings(
     )
 
 
-def windowed_event_archive(messages: DataFrame, window_seconds: float = 1, lateness_seconds: float = 2) -> DataFrame:
+def windowed_event_archive(
+    messages: DataFrame, window_seconds: float = 1, lateness_seconds: float = 2, batch_seconds: float = HOUR
+) -> DataFrame:
     """Final pane contents of the archive job: every accepted delivery under its window start.
 
     Malformed payloads are archived too; every delivery with an event time
     moves the watermark.  A delivery is accepted while the watermark is below
     its window end plus the lateness.
     """
-    rows = replay_rows(messages, "attribute", HOUR, any_message_moves_watermark=True)
+    rows = replay_rows(messages, "attribute", batch_seconds, any_message_moves_watermark=True)
     rows = rows.where(F.col("event_time").isNotNull())
     c = classify_lateness(rows, "event_time", "watermark", window_seconds, lateness_seconds)
     return c.where(F.col("status") != "dropped").select("window_start", "message_id", "payload")

@@ -90,9 +90,9 @@ def classified_pickups(
     return classify_lateness(pickups, "event_time", "watermark", window_seconds, lateness_seconds)
 
 
-def taxi_pickup_counts(messages: DataFrame, lateness_seconds: float = 60) -> DataFrame:
+def taxi_pickup_counts(messages: DataFrame, lateness_seconds: float = 60, batch_seconds: float = HOUR) -> DataFrame:
     """Per minute with an accepted pickup: the on-time count and the final count after late rides."""
-    c = classified_pickups(messages, lateness_seconds)
+    c = classified_pickups(messages, lateness_seconds, batch_seconds=batch_seconds)
     s = F.col("status")
     return c.where(s != "dropped").groupBy("window_start").agg(
         F.count(F.when(s == "on_time", 1)).alias("on_time_pickups"),
@@ -100,9 +100,9 @@ def taxi_pickup_counts(messages: DataFrame, lateness_seconds: float = 60) -> Dat
     )
 
 
-def taxi_pickup_panes(messages: DataFrame, lateness_seconds: float = 60) -> DataFrame:
+def taxi_pickup_panes(messages: DataFrame, lateness_seconds: float = 60, batch_seconds: float = HOUR) -> DataFrame:
     """Pickups per minute as panes: the on-time firing, then one cumulative pane per late batch."""
-    panes = fire_panes(classified_pickups(messages, lateness_seconds), ["window_start"])
+    panes = fire_panes(classified_pickups(messages, lateness_seconds, batch_seconds=batch_seconds), ["window_start"])
     return panes.select("window_start", "pane_index", "timing", "is_final", F.col("value").alias("pickups"))
 
 
@@ -112,9 +112,11 @@ def taxi_late_pickups(messages: DataFrame, lateness_seconds: float = 60) -> Data
     return c.select("message_id", "ride_id", "event_time", "publish_time", "window_start", "watermark")
 
 
-def taxi_passengers_per_window(messages: DataFrame, lateness_seconds: float = 60) -> DataFrame:
+def taxi_passengers_per_window(
+    messages: DataFrame, lateness_seconds: float = 60, batch_seconds: float = HOUR
+) -> DataFrame:
     """Per minute: accepted pickups (on time or late) and their passengers."""
-    c = classified_pickups(messages, lateness_seconds).where(F.col("status") != "dropped")
+    c = classified_pickups(messages, lateness_seconds, batch_seconds=batch_seconds).where(F.col("status") != "dropped")
     return c.groupBy("window_start").agg(
         F.count(F.lit(1)).alias("pickups"), F.sum("passenger_count").alias("passengers")
     )
