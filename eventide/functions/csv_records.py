@@ -60,8 +60,10 @@ def decode_csv_records(
         .when(F.size("_parts") != n, F.lit("field_count"))
         .when(~numbers_ok, F.lit("number"))
     )
-    return staged.select(
-        *[F.col(c) for c in keep],
+    record = F.struct(
         *[F.when(reason.isNull(), typed[name]).cast(kind).alias(name) for name, kind in fields],
         reason.alias(reason_col),
     )
+    # One-row generator: filters on the reason stay above it, so the line is
+    # split and checked once (see ``decode_json_records``).
+    return staged.select(*[F.col(c) for c in keep], F.inline(F.array(record)))

@@ -51,7 +51,7 @@ def whole_number(text: Column) -> Column:
     ``"12"``, ``12``, ``12.0`` and ``1e3`` give a long; ``1.5``, ``"x"`` and
     ``true`` give null.
     """
-    as_long = F.try_cast(text, "bigint") if hasattr(F, "try_cast") else text.try_cast("bigint")
+    as_long = text.try_cast("bigint")
     as_double = text.try_cast("double")
     from_double = F.when(
         (as_double == F.floor(as_double)) & (F.abs(as_double) < F.lit(_LONG_LIMIT)),
@@ -97,11 +97,14 @@ def decode_json_records(
     for name, kind in fields:
         if kind in ("bigint", "double"):
             bad = bad | (j[name].isNotNull() & typed[name].isNull())
-    return parsed.select(
-        *[F.col(c) for c in keep],
+    record = F.struct(
         *[F.when(~bad, typed[name]).cast(kind).alias(name) for name, kind in fields],
         bad.alias(malformed_col),
     )
+    # The record leaves through a one-row generator: a later filter on the
+    # flag cannot be pushed below it, so the JSON is parsed once per row
+    # instead of being copied into every pushed-down predicate.
+    return parsed.select(*[F.col(c) for c in keep], F.inline(F.array(record)))
 
 
 def fail_on_malformed(df: DataFrame, text_col: str, malformed_col: str = MALFORMED) -> DataFrame:

@@ -259,7 +259,7 @@ def repeated_log_lines(lines: DataFrame) -> DataFrame:
 
 
 def log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "log_lines")
+    return read_table(spark, folder, "log_lines", spread_by="line_id")
 
 
 def accepted_logs(spark: SparkSession, folder: str) -> DataFrame:

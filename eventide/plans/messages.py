@@ -352,7 +352,7 @@ def stream_user_traffic(messages: DataFrame) -> DataFrame:
 
 
 def log_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return utc_instants(read_table(spark, folder, "log_messages"), "publish_time")
+    return utc_instants(read_table(spark, folder, "log_messages", spread_by="message_id"), "publish_time")
 
 
 def decode_log_messages_from_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -123,7 +123,7 @@ def taxi_passengers_per_window(
 
 
 def ride_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return utc_instants(read_table(spark, folder, "ride_messages"), "publish_time", "event_time")
+    return utc_instants(read_table(spark, folder, "ride_messages", spread_by="message_id"), "publish_time", "event_time")
 
 
 def ride_records_from_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -96,7 +96,7 @@ def run_weather_statistics_export(lines: DataFrame, path: str, shards: int = 1)
 
 
 def weather_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "weather_lines").select("line_id", "line")
+    return read_table(spark, folder, "weather_lines", spread_by="line_id").select("line_id", "line")
 
 
 def weather_records_from_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -103,7 +103,7 @@ def run_word_count(lines: DataFrame, path: str, shards: int = 1) -> None:
 
 
 def text_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "text_lines").select("line_id", "line")
+    return read_table(spark, folder, "text_lines", spread_by="line_id").select("line_id", "line")
 
 
 def word_count_from_tables(spark: SparkSession, folder: str) -> DataFrame:
