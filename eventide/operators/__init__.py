@@ -14,8 +14,11 @@ from eventide.operators.panes import (
     ON_TIME,
     assign_batches,
     batch_watermarks,
+    classify_cells,
     classify_lateness,
+    classify_windows,
     fire_panes,
+    window_cells,
     with_watermarks,
 )
 from eventide.operators.records import (
@@ -34,7 +37,9 @@ __all__ = [
     "assign_batches",
     "batch_watermarks",
     "byte_statistics",
+    "classify_cells",
     "classify_lateness",
+    "classify_windows",
     "compose",
     "count_per_element",
     "count_per_window",
@@ -47,5 +52,6 @@ __all__ = [
     "select_fields",
     "select_nested_fields",
     "with_distinct_count",
+    "window_cells",
     "with_watermarks",
 ]

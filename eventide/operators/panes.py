@@ -78,19 +78,15 @@ def with_watermarks(
     return df.join(marks, on=batch_col, how="left")
 
 
-def classify_lateness(
+def classify_windows(
     df: DataFrame,
-    event_col: str,
     watermark_col: str,
     window_seconds: float,
     lateness_seconds: float,
+    start_col: str = "window_start",
 ) -> DataFrame:
-    """Add ``window_start``, ``window_end`` and ``status`` (on_time / late / dropped).
-
-    Rows with a null event time get null window columns and a null status.
-    """
-    start = window_start(F.col(event_col), window_seconds)
-    df = df.withColumn("window_start", start).withColumn("window_end", add_seconds(F.col("window_start"), window_seconds))
+    """Add ``window_end`` and ``status`` (on_time / late / dropped) for rows that carry a window start."""
+    df = df.withColumn("window_end", add_seconds(F.col(start_col), window_seconds))
     w = F.col(watermark_col)
     end = F.col("window_end")
     status = (
@@ -102,6 +98,69 @@ def classify_lateness(
     return df.withColumn("status", status)
 
 
+def classify_lateness(
+    df: DataFrame,
+    event_col: str,
+    watermark_col: str,
+    window_seconds: float,
+    lateness_seconds: float,
+) -> DataFrame:
+    """Add ``window_start``, ``window_end`` and ``status`` (on_time / late / dropped) to rows.
+
+    Rows with a null event time get null window columns and a null status.
+    """
+    df = df.withColumn("window_start", window_start(F.col(event_col), window_seconds))
+    return classify_windows(df, watermark_col, window_seconds, lateness_seconds)
+
+
+def window_cells(
+    rows: DataFrame,
+    batch_col: str,
+    event_col: str,
+    window_seconds: float,
+    keys: list[str] | None = None,
+    counted: str | None = None,
+    sums: list[str] | None = None,
+    mover: str | None = None,
+) -> DataFrame:
+    """Pre-aggregate rows into one cell per ``(batch, window_start, *keys)``.
+
+    All rows of a cell share their batch's watermark and their window, so
+    they share a lateness status: counting cells instead of rows gives the
+    same panes while each later step handles one row per cell.  Columns:
+    ``n`` (counted rows), one sum per ``sums`` column (over counted rows;
+    null when all are null) and ``_mover_max`` (largest event time of the
+    rows that move the watermark, all rows by default).
+    """
+    is_counted = F.col(counted) if counted else F.lit(True)
+    ev = F.col(event_col)
+    moves = F.col(mover) if mover else F.lit(True)
+    with_window = rows.where(ev.isNotNull()).withColumn("window_start", window_start(ev, window_seconds))
+    return with_window.groupBy(batch_col, "window_start", *(keys or [])).agg(
+        F.count(F.when(is_counted, 1)).alias("n"),
+        *[F.sum(F.when(is_counted, F.col(c))).alias(c) for c in sums or []],
+        F.max(F.when(moves, ev)).alias("_mover_max"),
+    )
+
+
+def classify_cells(
+    cells: DataFrame,
+    window_seconds: float,
+    lateness_seconds: float,
+    batch_col: str = "batch",
+    marks: DataFrame | None = None,
+) -> DataFrame:
+    """Cells with counted rows, their batch ``watermark``, ``window_end`` and ``status``.
+
+    ``marks`` (``batch, watermark``) defaults to the watermarks implied by the
+    cells' own ``_mover_max``.
+    """
+    if marks is None:
+        marks = batch_watermarks(cells, batch_col, "_mover_max")
+    joined = cells.where(F.col("n") > 0).join(marks, on=batch_col, how="left")
+    return classify_windows(joined, "watermark", window_seconds, lateness_seconds)
+
+
 def fire_panes(
     classified: DataFrame,
     window_cols: list[str],

@@ -19,14 +19,16 @@ from pyspark.sql import functions as F
 
 from eventide.functions.json_records import MALFORMED, decode_json_records
 from eventide.functions.times import add_seconds, parse_attribute_time, parse_iso_timestamp, utc_instants
-from eventide.operators.aggregates import byte_statistics, distinct_count, group_aggregate
+from eventide.operators.aggregates import byte_statistics, group_aggregate
 from eventide.operators.panes import (
     LATE,
     ON_TIME,
     assign_batches,
+    batch_watermarks,
+    classify_cells,
     classify_lateness,
     fire_panes,
-    with_watermarks,
+    window_cells,
 )
 from eventide.schemas import LOG_FIELDS
 from eventide.sources.tables import read_table
@@ -110,30 +112,37 @@ def message_redeliveries(messages: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------------------
 
 
-def replay_rows(
-    messages: DataFrame,
-    event: str = "attribute",
-    batch_seconds: float = HOUR,
-    any_message_moves_watermark: bool = False,
-) -> DataFrame:
-    """Decoded deliveries with their ``batch``, ``watermark`` and a ``counted`` flag.
+def counted_rows(messages: DataFrame, event: str = "attribute", batch_seconds: float = HOUR) -> DataFrame:
+    """Decoded deliveries that take part in windows, with their ``batch``.
 
     ``event`` picks the event time: ``attribute`` or ``payload``.  A delivery
-    is counted when its payload is well formed and it has an event time.
-    Counted deliveries move the watermark; with ``any_message_moves_watermark``
-    every delivery with an event time does, malformed or not.
+    takes part (and moves the watermark) when its payload is well formed and
+    it has an event time.
     """
     decoded = decode_messages(messages)
     if event == "payload":
-        decoded = decoded.withColumn(
-            "event_time", F.when(~F.col(MALFORMED), parse_iso_timestamp(F.col("timestamp")))
-        )
+        decoded = decoded.withColumn("event_time", F.when(~F.col(MALFORMED), parse_iso_timestamp(F.col("timestamp"))))
     elif event != "attribute":
         raise ValueError("event must be 'attribute' or 'payload'")
-    decoded = decoded.withColumn("counted", ~F.col(MALFORMED) & F.col("event_time").isNotNull())
-    decoded = assign_batches(decoded, "publish_time", batch_seconds)
-    mover = None if any_message_moves_watermark else "counted"
-    return with_watermarks(decoded, "batch", "event_time", contributes=mover)
+    rows = decoded.where(~F.col(MALFORMED) & F.col("event_time").isNotNull())
+    return assign_batches(rows, "publish_time", batch_seconds)
+
+
+def classified_cells(
+    messages: DataFrame,
+    window_seconds: float = 60,
+    lateness_seconds: float = DAY,
+    event: str = "attribute",
+    batch_seconds: float = HOUR,
+    keys: list[str] | None = None,
+) -> DataFrame:
+    """Counted deliveries pre-aggregated per ``(batch, window, *keys)`` with their lateness status.
+
+    Payloads are decoded once; watermarks, statuses and panes are computed on
+    the cells (see :func:`eventide.operators.panes.window_cells`).
+    """
+    cells = window_cells(counted_rows(messages, event, batch_seconds), "batch", "event_time", window_seconds, keys)
+    return classify_cells(cells, window_seconds, lateness_seconds)
 
 
 def classified_messages(
@@ -143,9 +152,15 @@ def classified_messages(
     event: str = "attribute",
     batch_seconds: float = HOUR,
 ) -> DataFrame:
-    """Counted deliveries with ``window_start``, ``window_end``, ``watermark`` and ``status``."""
-    rows = replay_rows(messages, event, batch_seconds).where(F.col("counted"))
-    return classify_lateness(rows, "event_time", "watermark", window_seconds, lateness_seconds)
+    """Every counted delivery with ``window_start``, ``window_end``, ``watermark`` and ``status``.
+
+    A per-delivery answer needs the decoded rows twice (for the watermarks
+    and for the labels); aggregate reports use :func:`classified_cells`.
+    """
+    rows = counted_rows(messages, event, batch_seconds)
+    marks = batch_watermarks(rows, "batch", "event_time")
+    joined = rows.join(marks, on="batch", how="left")
+    return classify_lateness(joined, "event_time", "watermark", window_seconds, lateness_seconds)
 
 
 def late_row_classification(
@@ -158,13 +173,18 @@ def late_row_classification(
 
 def late_message_summary(messages: DataFrame, window_seconds: float = 60, lateness_seconds: float = DAY) -> DataFrame:
     """Per window end: deliveries on time, late within the allowance, and dropped."""
-    c = classified_messages(messages, window_seconds, lateness_seconds)
+    c = classified_cells(messages, window_seconds, lateness_seconds)
     s = F.col("status")
-    return c.groupBy("window_end").agg(
-        F.count(F.when(s == "on_time", 1)).alias("on_time"),
-        F.count(F.when(s == "late", 1)).alias("late"),
-        F.count(F.when(s == "dropped", 1)).alias("dropped"),
-    )
+
+    def total(status: str):
+        return F.coalesce(F.sum(F.when(s == status, F.col("n"))), F.lit(0)).cast("bigint")
+
+    return c.groupBy("window_end").agg(total("on_time").alias("on_time"), total("late").alias("late"), total("dropped").alias("dropped"))
+
+
+def _on_time_counts(cells: DataFrame, keys: list[str]) -> DataFrame:
+    on = cells.where(F.col("status") == "on_time")
+    return on.groupBy(F.col("window_start").alias("minute"), *keys).agg(F.sum("n").cast("bigint").alias("pageviews"))
 
 
 def stream_traffic(
@@ -174,43 +194,42 @@ def stream_traffic(
 
     A delivery counts when its batch's watermark is below its window's end.
     """
-    c = classified_messages(messages, window_seconds, 0, event, batch_seconds).where(F.col("status") == "on_time")
-    return c.groupBy(F.col("window_start").alias("minute")).agg(F.count(F.lit(1)).alias("pageviews")).select(
-        "pageviews", "minute"
-    )
+    cells = classified_cells(messages, window_seconds, 0, event, batch_seconds)
+    return _on_time_counts(cells, []).select("pageviews", "minute")
 
 
-# Page views per one-minute window of the on-time rows, as the SQL form of
-# the streaming job computes it over its watermarked input.
+# Page views per one-minute window: the sum of the on-time cell counts of
+# each window, as the SQL form of the streaming job reports them.
 STREAM_MINUTE_TRAFFIC_SQL = """
-SELECT COUNT(*) AS pageviews, window.start AS minute
-FROM {rows}
-GROUP BY window(event_time, '1 minute')
+SELECT CAST(SUM(n) AS BIGINT) AS pageviews, window_start AS minute
+FROM {cells}
+WHERE status = 'on_time'
+GROUP BY window_start
 """
 
 
 def sql_stream_traffic(spark: SparkSession, messages: DataFrame, batch_seconds: float = HOUR) -> DataFrame:
     """Final result of the SQL streaming job: event time and watermark from the payload."""
-    c = classified_messages(messages, 60, 0, "payload", batch_seconds).where(F.col("status") == "on_time")
-    return spark.sql(STREAM_MINUTE_TRAFFIC_SQL, rows=c.select("event_time"))
+    cells = classified_cells(messages, 60, 0, "payload", batch_seconds)
+    return spark.sql(STREAM_MINUTE_TRAFFIC_SQL, cells=cells)
 
 
 def stream_status_traffic(messages: DataFrame, batch_seconds: float = HOUR) -> DataFrame:
     """Final per-minute, per-response-code page views of the streaming job."""
-    c = classified_messages(messages, 60, 0, batch_seconds=batch_seconds).where(F.col("status") == "on_time")
-    return c.groupBy(F.col("window_start").alias("minute"), "http_response").agg(
-        F.count(F.lit(1)).alias("pageviews")
-    )
+    cells = classified_cells(messages, 60, 0, batch_seconds=batch_seconds, keys=["http_response"])
+    return _on_time_counts(cells, ["http_response"]).select("minute", "http_response", "pageviews")
 
 
 def stream_distinct_users_per_window(messages: DataFrame, batch_seconds: float = HOUR) -> DataFrame:
-    """Final per-minute page views and distinct users of the streaming job (exact count)."""
-    c = classified_messages(messages, 60, 0, batch_seconds=batch_seconds).where(F.col("status") == "on_time")
-    c = c.withColumn("minute", F.col("window_start"))
-    views = c.groupBy("minute").agg(F.count(F.lit(1)).alias("pageviews"))
-    users = distinct_count(c, ["minute"], "user_id", "users")
-    return views.join(users, "minute", "left").select(
-        "minute", "pageviews", F.coalesce(F.col("users"), F.lit(0)).cast("bigint").alias("users")
+    """Final per-minute page views and distinct users of the streaming job (exact count).
+
+    Cells keyed by user give per-(window, user) counts; a second aggregation
+    counts users per window, so no window's users are gathered in one place.
+    """
+    cells = classified_cells(messages, 60, 0, batch_seconds=batch_seconds, keys=["user_id"])
+    per_user = _on_time_counts(cells, ["user_id"])
+    return per_user.groupBy("minute").agg(
+        F.sum("pageviews").cast("bigint").alias("pageviews"), F.count("user_id").alias("users")
     )
 
 
@@ -218,10 +237,15 @@ def traffic_panes(
     messages: DataFrame, window_seconds: float = 60, lateness_seconds: float = DAY, batch_seconds: float = HOUR
 ) -> DataFrame:
     """All panes of the late-data traffic job, with cumulative ``pageviews`` and ``delta``."""
-    c = classified_messages(messages, window_seconds, lateness_seconds, batch_seconds=batch_seconds)
-    panes = fire_panes(c, ["window_end"])
+    cells = classified_cells(messages, window_seconds, lateness_seconds, batch_seconds=batch_seconds)
+    panes = fire_panes(cells, ["window_end"], measure="n")
     return panes.select(
-        "window_end", "pane_index", "timing", F.col("value").alias("pageviews"), "delta", "is_final"
+        "window_end",
+        "pane_index",
+        "timing",
+        F.col("value").cast("bigint").alias("pageviews"),
+        F.col("delta").cast("bigint").alias("delta"),
+        "is_final",
     )
 
 
@@ -236,7 +260,7 @@ def stream_traffic_late(
 def discarding_pane_counts(messages: DataFrame, window_seconds: float = 60, lateness_days: float = 1) -> DataFrame:
     """Per pane, the page views added since the window's previous pane."""
     p = traffic_panes(messages, window_seconds, lateness_days * DAY)
-    return p.select("window_end", "pane_index", F.col("delta").cast("bigint").alias("delta"))
+    return p.select("window_end", "pane_index", "delta")
 
 
 def select_panes(messages: DataFrame, window_seconds: float = 60, lateness_days: float = 1) -> DataFrame:
@@ -261,15 +285,15 @@ def early_firing_panes(
 
     Returns ``window_end, pane_index, timing, pageviews, is_final``.
     """
-    c = classified_messages(messages, window_seconds, lateness_seconds, batch_seconds=batch_seconds)
-    late_panes = fire_panes(c, ["window_end"])
-    on = c.where(F.col("status") == "on_time").groupBy("window_end", "batch").agg(F.count(F.lit(1)).alias("n"))
+    cells = classified_cells(messages, window_seconds, lateness_seconds, batch_seconds=batch_seconds)
+    late_panes = fire_panes(cells, ["window_end"], measure="n")
+    on = cells.where(F.col("status") == "on_time").groupBy("window_end", "batch").agg(F.sum("n").alias("n"))
     w = Window.partitionBy("window_end").orderBy("batch")
     early = on.select(
         "window_end",
         (F.row_number().over(w) - 1).cast("bigint").alias("pane_index"),
         F.lit(EARLY).alias("timing"),
-        F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("pageviews"),
+        F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("bigint").alias("pageviews"),
         F.lit(False).alias("is_final"),
     )
     n_early = on.groupBy("window_end").agg(F.count(F.lit(1)).alias("n_early"))
@@ -277,7 +301,7 @@ def early_firing_panes(
         "window_end",
         (F.col("pane_index") + F.coalesce(F.col("n_early"), F.lit(0))).cast("bigint").alias("pane_index"),
         "timing",
-        F.col("value").alias("pageviews"),
+        F.col("value").cast("bigint").alias("pageviews"),
         "is_final",
     )
     return early.unionByName(shifted)
@@ -297,10 +321,10 @@ def processing_time_firings(
     Watermark and lateness follow the late-data job on that cadence.
     Returns ``window_end, pane_index, fire_time, timing, pageviews``.
     """
-    c = classified_messages(messages, window_seconds, lateness_seconds, batch_seconds=delay_seconds)
-    acc = c.where(F.col("status").isin("on_time", "late"))
+    cells = classified_cells(messages, window_seconds, lateness_seconds, batch_seconds=delay_seconds)
+    acc = cells.where(F.col("status").isin("on_time", "late"))
     per = acc.groupBy("window_end", "batch").agg(
-        F.count(F.lit(1)).alias("n"), F.max(F.when(F.col("status") == "late", 1)).alias("_late")
+        F.sum("n").alias("n"), F.max(F.when(F.col("status") == "late", 1)).alias("_late")
     )
     w = Window.partitionBy("window_end").orderBy("batch")
     return per.select(
@@ -308,7 +332,7 @@ def processing_time_firings(
         (F.row_number().over(w) - 1).cast("bigint").alias("pane_index"),
         add_seconds(F.col("batch"), delay_seconds).alias("fire_time"),
         F.when(F.col("_late").isNotNull(), F.lit(LATE)).otherwise(F.lit(EARLY)).alias("timing"),
-        F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("pageviews"),
+        F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("bigint").alias("pageviews"),
     )
 
 
@@ -317,13 +341,17 @@ def windowed_event_archive(
 ) -> DataFrame:
     """Final pane contents of the archive job: every accepted delivery under its window start.
 
-    Malformed payloads are archived too; every delivery with an event time
-    moves the watermark.  A delivery is accepted while the watermark is below
-    its window end plus the lateness.
+    Payloads are archived as they are, malformed or not, so nothing is
+    decoded: every delivery with an attribute event time moves the watermark
+    and is accepted while the watermark is below its window end plus the
+    lateness.
     """
-    rows = replay_rows(messages, "attribute", batch_seconds, any_message_moves_watermark=True)
-    rows = rows.where(F.col("event_time").isNotNull())
-    c = classify_lateness(rows, "event_time", "watermark", window_seconds, lateness_seconds)
+    rows = messages.select(
+        "message_id", "publish_time", "payload", parse_attribute_time(F.col("attributes.timestamp")).alias("event_time")
+    ).where(F.col("event_time").isNotNull())
+    rows = assign_batches(rows, "publish_time", batch_seconds)
+    marks = batch_watermarks(rows.select("batch", "event_time"), "batch", "event_time")
+    c = classify_lateness(rows.join(marks, "batch", "left"), "event_time", "watermark", window_seconds, lateness_seconds)
     return c.where(F.col("status") != "dropped").select("window_start", "message_id", "payload")
 
 

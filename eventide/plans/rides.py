@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 
 from eventide.functions.json_records import MALFORMED, decode_json_records
 from eventide.functions.times import utc_instants, window_start
-from eventide.operators.panes import assign_batches, classify_lateness, fire_panes, with_watermarks
+from eventide.operators.panes import (
+    assign_batches,
+    batch_watermarks,
+    classify_cells,
+    classify_lateness,
+    fire_panes,
+    window_cells,
+)
 from eventide.schemas import RIDE_FIELDS
 from eventide.sources.tables import read_table
 
@@ -80,30 +87,50 @@ def ride_summary(messages: DataFrame) -> DataFrame:
     )
 
 
+def ride_watermarks(messages: DataFrame, batch_seconds: float = HOUR) -> DataFrame:
+    """``(batch, watermark)`` from the raw arrival and event times; no payload is decoded."""
+    timed = assign_batches(messages.select("publish_time", "event_time"), "publish_time", batch_seconds)
+    return batch_watermarks(timed, "batch", "event_time")
+
+
+def pickup_rows(messages: DataFrame, batch_seconds: float = HOUR) -> DataFrame:
+    """Accepted pickups with their ``batch``."""
+    decoded = decode_ride_messages(messages)
+    pickups = decoded.where(~F.col(MALFORMED) & (F.col("ride_status") == "pickup") & F.col("event_time").isNotNull())
+    return assign_batches(pickups, "publish_time", batch_seconds)
+
+
 def classified_pickups(
     messages: DataFrame, lateness_seconds: float = 60, window_seconds: float = 60, batch_seconds: float = HOUR
 ) -> DataFrame:
-    """Pickup deliveries with ``batch``, ``watermark``, window bounds and ``status``."""
-    decoded = assign_batches(decode_ride_messages(messages), "publish_time", batch_seconds)
-    marked = with_watermarks(decoded, "batch", "event_time")
-    pickups = marked.where(~F.col(MALFORMED) & (F.col("ride_status") == "pickup") & F.col("event_time").isNotNull())
-    return classify_lateness(pickups, "event_time", "watermark", window_seconds, lateness_seconds)
+    """Every pickup delivery with ``batch``, ``watermark``, window bounds and ``status``."""
+    rows = pickup_rows(messages, batch_seconds).join(ride_watermarks(messages, batch_seconds), "batch", "left")
+    return classify_lateness(rows, "event_time", "watermark", window_seconds, lateness_seconds)
+
+
+def pickup_cells(
+    messages: DataFrame, lateness_seconds: float = 60, window_seconds: float = 60, batch_seconds: float = HOUR
+) -> DataFrame:
+    """Pickups pre-aggregated per ``(batch, window)`` (``n`` and ``passenger_count``) with their status."""
+    cells = window_cells(pickup_rows(messages, batch_seconds), "batch", "event_time", window_seconds, sums=["passenger_count"])
+    return classify_cells(cells, window_seconds, lateness_seconds, marks=ride_watermarks(messages, batch_seconds))
 
 
 def taxi_pickup_counts(messages: DataFrame, lateness_seconds: float = 60, batch_seconds: float = HOUR) -> DataFrame:
     """Per minute with an accepted pickup: the on-time count and the final count after late rides."""
-    c = classified_pickups(messages, lateness_seconds, batch_seconds=batch_seconds)
+    c = pickup_cells(messages, lateness_seconds, batch_seconds=batch_seconds)
     s = F.col("status")
     return c.where(s != "dropped").groupBy("window_start").agg(
-        F.count(F.when(s == "on_time", 1)).alias("on_time_pickups"),
-        F.count(F.lit(1)).alias("final_pickups"),
+        F.coalesce(F.sum(F.when(s == "on_time", F.col("n"))), F.lit(0)).cast("bigint").alias("on_time_pickups"),
+        F.sum("n").cast("bigint").alias("final_pickups"),
     )
 
 
 def taxi_pickup_panes(messages: DataFrame, lateness_seconds: float = 60, batch_seconds: float = HOUR) -> DataFrame:
     """Pickups per minute as panes: the on-time firing, then one cumulative pane per late batch."""
-    panes = fire_panes(classified_pickups(messages, lateness_seconds, batch_seconds=batch_seconds), ["window_start"])
-    return panes.select("window_start", "pane_index", "timing", "is_final", F.col("value").alias("pickups"))
+    cells = pickup_cells(messages, lateness_seconds, batch_seconds=batch_seconds)
+    panes = fire_panes(cells, ["window_start"], measure="n")
+    return panes.select("window_start", "pane_index", "timing", "is_final", F.col("value").cast("bigint").alias("pickups"))
 
 
 def taxi_late_pickups(messages: DataFrame, lateness_seconds: float = 60) -> DataFrame:
@@ -116,9 +143,9 @@ def taxi_passengers_per_window(
     messages: DataFrame, lateness_seconds: float = 60, batch_seconds: float = HOUR
 ) -> DataFrame:
     """Per minute: accepted pickups (on time or late) and their passengers."""
-    c = classified_pickups(messages, lateness_seconds, batch_seconds=batch_seconds).where(F.col("status") != "dropped")
+    c = pickup_cells(messages, lateness_seconds, batch_seconds=batch_seconds).where(F.col("status") != "dropped")
     return c.groupBy("window_start").agg(
-        F.count(F.lit(1)).alias("pickups"), F.sum("passenger_count").alias("passengers")
+        F.sum("n").cast("bigint").alias("pickups"), F.sum("passenger_count").cast("bigint").alias("passengers")
     )
 
 
