@@ -16,6 +16,7 @@ Functions named ``*_from_tables`` take ``(spark, folder)`` and read the
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +24,10 @@ from eventide.functions.json_records import MALFORMED, decode_json_records, fail
 from eventide.functions.times import iso_millis_text, parse_iso_timestamp, utc_date, window_start
 from eventide.operators.aggregates import byte_statistics, distinct_count, group_aggregate, with_distinct_count
 from eventide.schemas import LOG_FIELDS
+from eventide.sinks.tables import write_table_overwrite
+from eventide.sinks.text import write_text_sharded
 from eventide.sources.tables import read_table
+from eventide.sources.text_files import read_text_lines
 
 LOG_COLUMNS = [name for name, _ in LOG_FIELDS]
 BLANK_PATTERN = r"^\s*$"
@@ -348,3 +352,79 @@ def heavy_users_from_tables(spark: SparkSession, folder: str, share: float = 0.0
 
 def sample_log_lines_from_tables(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 0) -> DataFrame:
     return sample_log_lines(accepted_logs(spark, folder), fraction, seed)
+
+
+# ----------------------------------------------------------------------------
+# Writers
+# ----------------------------------------------------------------------------
+
+
+class MalformedInputError(ValueError):
+    """Raised by a strict job when its input holds a malformed line."""
+
+
+def read_log_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Log lines from text files: ``line_id`` (unique within the read), ``file_name`` and ``line``."""
+    return read_text_lines(spark, path).select(
+        F.monotonically_increasing_id().alias("line_id"), "file_name", "line"
+    )
+
+
+def _decode_once(lines: DataFrame) -> DataFrame:
+    return decode_log_lines(lines, keep=["line_id", "line"]).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def run_log_report(
+    lines: DataFrame,
+    table: str,
+    report=None,
+    quarantine_path: str | None = None,
+    quarantine: bool = False,
+    shards: int = 10,
+) -> None:
+    """Decode ``lines`` once, then overwrite ``table`` with ``report(records)``.
+
+    ``report`` defaults to the decoded records themselves (the log table).
+    Strict (``quarantine=False``): a malformed line raises
+    :class:`MalformedInputError` before anything is written.  With quarantine
+    on, malformed lines are written unchanged as text in ``shards`` files under
+    ``quarantine_path``.  The decoded rows are persisted (memory, spilling to
+    disk) for the duration of the writes and released afterwards; a lost
+    executor's share is recomputed from the input.
+    """
+    decoded = _decode_once(lines)
+    try:
+        bad = decoded.where(F.col(MALFORMED))
+        if not quarantine and bad.limit(1).count() > 0:
+            raise MalformedInputError("input holds malformed log lines; nothing was written")
+        records = decoded.where(~F.col(MALFORMED)).select("line_id", *LOG_COLUMNS)
+        write_table_overwrite(report(records) if report else records, table)
+        if quarantine and quarantine_path:
+            write_text_sharded(bad.select("line"), quarantine_path, shards, col="line")
+    finally:
+        decoded.unpersist()
+
+
+def run_log_etl(lines: DataFrame, table: str, quarantine_path: str | None = None, quarantine: bool = False) -> None:
+    """Decode log lines into the nine-column log table, replacing its rows."""
+    run_log_report(lines, table, None, quarantine_path, quarantine)
+
+
+def run_user_traffic(lines: DataFrame, table: str, quarantine_path: str | None = None, quarantine: bool = True) -> None:
+    """Overwrite the per-user traffic table."""
+    run_log_report(lines, table, user_traffic, quarantine_path, quarantine)
+
+
+def run_minute_traffic(lines: DataFrame, table: str, quarantine_path: str | None = None, quarantine: bool = True) -> None:
+    """Overwrite the per-minute traffic table."""
+    run_log_report(lines, table, minute_traffic, quarantine_path, quarantine)
+
+
+def run_split_malformed_logs(lines: DataFrame, table: str, malformed_path: str, shards: int = 10) -> None:
+    """Write accepted records to ``table`` and malformed lines, unchanged, as text in ``shards`` files."""
+    run_log_report(lines, table, None, malformed_path, quarantine=True, shards=shards)
+
+
+def run_minute_traffic_export(logs: DataFrame, path: str, shards: int = 1) -> None:
+    """Write ``minute,pageviews`` lines into at most ``shards`` text files."""
+    write_text_sharded(minute_traffic_lines(logs), path, shards, col="line")

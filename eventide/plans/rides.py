@@ -27,6 +27,7 @@ from eventide.operators.panes import (
     window_cells,
 )
 from eventide.schemas import RIDE_FIELDS
+from eventide.sinks.text import write_text_sharded
 from eventide.sources.tables import read_table
 
 RIDE_COLUMNS = [name for name, _ in RIDE_FIELDS]
@@ -191,3 +192,8 @@ def taxi_late_pickups_from_tables(spark: SparkSession, folder: str) -> DataFrame
 
 def taxi_passengers_per_window_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return taxi_passengers_per_window(ride_messages(spark, folder))
+
+
+def run_ride_bad_messages(messages: DataFrame, path: str, shards: int = 1) -> None:
+    """Write rejected payloads, unchanged, as text files."""
+    write_text_sharded(ride_bad_messages(messages).select("value"), path, shards, col="value")

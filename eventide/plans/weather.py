@@ -15,6 +15,7 @@ from eventide.functions.csv_records import decode_csv_records
 from eventide.functions.formats import celsius_to_fahrenheit, format_json_array
 from eventide.operators.aggregates import with_distinct_count
 from eventide.schemas import WEATHER_FIELDS
+from eventide.sinks.tables import write_table_overwrite
 from eventide.sinks.text import write_text_sharded
 from eventide.sources.tables import read_table
 
@@ -129,3 +130,8 @@ def weather_precip_per_date_from_tables(spark: SparkSession, folder: str) -> Dat
 
 def weather_statistics_export_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return weather_statistics_lines(weather_lines(spark, folder))
+
+
+def run_weather_quarantine(lines: DataFrame, table: str) -> None:
+    """Write the lines that do not decode, with their reason, to their own table."""
+    write_table_overwrite(weather_bad_lines(lines), table)
