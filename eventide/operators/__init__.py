@@ -25,6 +25,8 @@ from eventide.operators.records import (
     add_field,
     compose,
     flatten_list,
+    map_rows,
+    process_rows,
     route_by_tag,
     select_fields,
     select_nested_fields,
@@ -48,6 +50,8 @@ __all__ = [
     "flatten_list",
     "group_aggregate",
     "lift_nested",
+    "map_rows",
+    "process_rows",
     "route_by_tag",
     "select_fields",
     "select_nested_fields",

@@ -53,3 +53,29 @@ def compose(*steps: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame], D
         return df
 
     return run
+
+
+def map_rows(df: DataFrame, fn: Callable, return_type: str, inputs: list[str], out_col: str) -> DataFrame:
+    """One output value per row from a vectorised Python function (a ``pandas_udf``).
+
+    ``fn`` takes one ``pandas.Series`` per input column and returns a Series
+    of ``return_type``.  Rows travel to Python in Arrow batches; prefer a
+    column expression whenever one can say the same thing.
+    """
+    udf = F.pandas_udf(fn, return_type)
+    return df.withColumn(out_col, udf(*[F.col(c) for c in inputs]))
+
+
+def process_rows(df: DataFrame, fn: Callable, schema: str) -> DataFrame:
+    """Any number of output rows per input row, from a function over pandas batches.
+
+    ``fn`` takes one ``pandas.DataFrame`` batch and returns a DataFrame with
+    ``schema``; it is applied with ``mapInPandas`` on each partition, so it
+    never sees more than one batch at a time.  A window is just a column.
+    """
+
+    def run(batches):
+        for pdf in batches:
+            yield fn(pdf)
+
+    return df.mapInPandas(run, schema)

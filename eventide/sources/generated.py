@@ -33,3 +33,8 @@ def random_strings_range(
 ) -> DataFrame:
     """The same strings over the absolute offset range ``[start, end)``, which can be split freely."""
     return _strings(spark.range(start, end, 1, partitions), length, seed)
+
+
+def values_source(spark: SparkSession, rows: list, schema: str) -> DataFrame:
+    """A small relation of literal values with a declared schema (lookup lists, test inputs)."""
+    return spark.createDataFrame(rows, schema)
