@@ -76,6 +76,21 @@ def parse_json_text(df: DataFrame, text_col: str, fields: list[tuple[str, str]],
     return df.withColumn(into, F.from_json(F.col(text_col), _text_schema(fields), _JSON_OPTIONS))
 
 
+def _typed_sql(ref: str, kind: str) -> str:
+    """SQL text of :func:`typed_value` for a field reference."""
+    if kind == "bigint":
+        d = f"try_cast({ref} AS DOUBLE)"
+        return (
+            f"coalesce(try_cast({ref} AS BIGINT), CASE WHEN {d} = floor({d}) AND abs({d}) < {_LONG_LIMIT!r} "
+            f"THEN CAST({d} AS BIGINT) END)"
+        )
+    if kind == "double":
+        return f"try_cast({ref} AS DOUBLE)"
+    if kind == "string":
+        return ref
+    raise ValueError(f"unsupported field type {kind!r}")
+
+
 def decode_json_records(
     df: DataFrame,
     text_col: str,
@@ -91,20 +106,20 @@ def decode_json_records(
     """
     keep = list(df.columns) if keep is None else keep
     parsed = parse_json_text(df, text_col, fields)
-    j = F.col("_json")
-    typed = {name: typed_value(j[name], kind) for name, kind in fields}
-    bad = j.isNull() | j[CORRUPT].isNotNull()
-    for name, kind in fields:
-        if kind in ("bigint", "double"):
-            bad = bad | (j[name].isNotNull() & typed[name].isNull())
-    record = F.struct(
-        *[F.when(~bad, typed[name]).cast(kind).alias(name) for name, kind in fields],
-        bad.alias(malformed_col),
+    typed = {name: _typed_sql(f"_json.`{name}`", kind) for name, kind in fields}
+    bad = " OR ".join(
+        ["_json IS NULL", f"_json.`{CORRUPT}` IS NOT NULL"]
+        + [f"(_json.`{name}` IS NOT NULL AND {typed[name]} IS NULL)" for name, kind in fields if kind != "string"]
+    )
+    members = ", ".join(
+        f"'{name}', CAST(CASE WHEN NOT ({bad}) THEN {typed[name]} END AS {kind.upper()})" for name, kind in fields
     )
     # The record leaves through a one-row generator: a later filter on the
     # flag cannot be pushed below it, so the JSON is parsed once per row
-    # instead of being copied into every pushed-down predicate.
-    return parsed.select(*[F.col(c) for c in keep], F.inline(F.array(record)))
+    # instead of being copied into every pushed-down predicate.  The whole
+    # projection is one SQL expression, analysed once.
+    record = f"inline(array(named_struct({members}, '{malformed_col}', {bad})))"
+    return parsed.selectExpr(*[f"`{c}`" for c in keep], record)
 
 
 def fail_on_malformed(df: DataFrame, text_col: str, malformed_col: str = MALFORMED) -> DataFrame:
