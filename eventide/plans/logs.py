@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.json_records import MALFORMED, decode_json_records, fail_on_malformed
 from eventide.functions.times import iso_millis_text, parse_iso_timestamp, utc_date, window_start
-from eventide.operators.aggregates import byte_statistics, distinct_count, group_aggregate, with_distinct_count
+from eventide.operators.aggregates import byte_statistics, group_aggregate, with_distinct_count
 from eventide.schemas import LOG_FIELDS
 from eventide.sinks.tables import write_table_overwrite
 from eventide.sinks.text import write_text_sharded
@@ -172,26 +172,23 @@ def ip_traffic(logs: DataFrame) -> DataFrame:
 def distinct_users_per_minute(logs: DataFrame) -> DataFrame:
     """Per minute: page views and the number of distinct non-null user ids.
 
-    The count is exact (two aggregation steps, see
-    :func:`eventide.operators.aggregates.distinct_count`), so it also meets
-    any error bound an estimate would be held to.
+    The count is exact, in two aggregation steps: page views per (minute,
+    user) with map-side combining, then per minute the sum of views and the
+    number of non-null users.  No minute's users are gathered in one place,
+    and it meets any error bound an estimate would be held to.
     """
     timed = timed_records(logs).withColumn("minute", window_start(F.col("event_time"), 60))
-    views = timed.groupBy("minute").agg(F.count(F.lit(1)).alias("pageviews"))
-    users = distinct_count(timed, ["minute"], "user_id", "users")
-    return views.join(users, "minute", "left").select(
-        "minute", "pageviews", F.coalesce(F.col("users"), F.lit(0)).cast("bigint").alias("users")
+    per_user = timed.groupBy("minute", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_user.groupBy("minute").agg(
+        F.sum("n").cast("bigint").alias("pageviews"), F.count("user_id").alias("users")
     )
 
 
 def distinct_ips_per_user(logs: DataFrame) -> DataFrame:
-    """Per non-null user id: page views and the number of distinct non-null ip texts."""
+    """Per non-null user id: page views and the number of distinct non-null ip texts (exact, two steps)."""
     known = logs.where(F.col("user_id").isNotNull())
-    views = known.groupBy("user_id").agg(F.count(F.lit(1)).alias("pageviews"))
-    ips = distinct_count(known, ["user_id"], "ip", "ips")
-    return views.join(ips, "user_id", "left").select(
-        "user_id", "pageviews", F.coalesce(F.col("ips"), F.lit(0)).cast("bigint").alias("ips")
-    )
+    per_ip = known.groupBy("user_id", "ip").agg(F.count(F.lit(1)).alias("n"))
+    return per_ip.groupBy("user_id").agg(F.sum("n").cast("bigint").alias("pageviews"), F.count("ip").alias("ips"))
 
 
 def bytes_quantiles_per_minute(logs: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -212,12 +209,13 @@ def bytes_quantiles_per_minute(logs: DataFrame, accuracy: int = 10000) -> DataFr
 def heavy_users(logs: DataFrame, share: float = 0.01) -> DataFrame:
     """Users holding at least ``share`` of all accepted page views (null user never reported).
 
-    Counts are exact: a per-user count with map-side combining, compared with
-    the total taken as a scalar subquery, so the filter is one plan.
+    Counts are exact: one per-user count with map-side combining; the total
+    is the sum of those counts, taken as a scalar subquery over the same
+    aggregate, so the records are decoded once.
     """
-    total = logs.agg(F.count(F.lit(1))).scalar()
-    counts = logs.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("pageviews"))
-    return counts.where(F.col("pageviews") >= F.lit(float(share)) * total)
+    counts = logs.groupBy("user_id").agg(F.count(F.lit(1)).alias("pageviews"))
+    total = counts.agg(F.sum("pageviews")).scalar()
+    return counts.where(F.col("user_id").isNotNull() & (F.col("pageviews") >= F.lit(float(share)) * total))
 
 
 def sample_log_lines(logs: DataFrame, fraction: float = 0.01, seed: int = 0) -> DataFrame:

@@ -31,6 +31,7 @@ from eventide.operators.panes import (
     window_cells,
 )
 from eventide.schemas import LOG_FIELDS
+from eventide.session import cut_lineage
 from eventide.sources.tables import read_table
 
 LOG_COLUMNS = [name for name, _ in LOG_FIELDS]
@@ -142,7 +143,7 @@ def classified_cells(
     the cells (see :func:`eventide.operators.panes.window_cells`).
     """
     cells = window_cells(counted_rows(messages, event, batch_seconds), "batch", "event_time", window_seconds, keys)
-    return classify_cells(cells, window_seconds, lateness_seconds)
+    return classify_cells(cut_lineage(cells), window_seconds, lateness_seconds)
 
 
 def classified_messages(
@@ -157,7 +158,7 @@ def classified_messages(
     A per-delivery answer needs the decoded rows twice (for the watermarks
     and for the labels); aggregate reports use :func:`classified_cells`.
     """
-    rows = counted_rows(messages, event, batch_seconds)
+    rows = cut_lineage(counted_rows(messages, event, batch_seconds).select("message_id", "publish_time", "event_time", "batch"))
     marks = batch_watermarks(rows, "batch", "event_time")
     joined = rows.join(marks, on="batch", how="left")
     return classify_lateness(joined, "event_time", "watermark", window_seconds, lateness_seconds)
