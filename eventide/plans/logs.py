@@ -24,6 +24,7 @@ from eventide.functions.json_records import MALFORMED, decode_json_records, fail
 from eventide.functions.times import iso_millis_text, parse_iso_timestamp, utc_date, window_start
 from eventide.operators.aggregates import byte_statistics, group_aggregate, with_distinct_count
 from eventide.schemas import LOG_FIELDS
+from eventide.session import cut_lineage
 from eventide.sinks.tables import write_table_overwrite
 from eventide.sinks.text import write_text_sharded
 from eventide.sources.tables import read_table
@@ -210,10 +211,11 @@ def heavy_users(logs: DataFrame, share: float = 0.01) -> DataFrame:
     """Users holding at least ``share`` of all accepted page views (null user never reported).
 
     Counts are exact: one per-user count with map-side combining; the total
-    is the sum of those counts, taken as a scalar subquery over the same
-    aggregate, so the records are decoded once.
+    is the sum of those counts, taken as a scalar subquery.  The per-user
+    counts (one row per user) are checkpointed when the cluster names a
+    checkpoint folder, so the records are decoded once for both uses.
     """
-    counts = logs.groupBy("user_id").agg(F.count(F.lit(1)).alias("pageviews"))
+    counts = cut_lineage(logs.groupBy("user_id").agg(F.count(F.lit(1)).alias("pageviews")))
     total = counts.agg(F.sum("pageviews")).scalar()
     return counts.where(F.col("user_id").isNotNull() & (F.col("pageviews") >= F.lit(float(share)) * total))
 
