@@ -3,6 +3,8 @@
 from eventide.streaming.jobs import (
     decode_message_stream,
     exact_watermarks,
+    start_early_firing_panes,
+    start_processing_time_firings,
     start_sql_stream_traffic,
     start_stream_distinct_users,
     start_stream_log_ingest,
@@ -23,6 +25,8 @@ __all__ = [
     "exact_watermarks",
     "fire_stream_panes",
     "merge_salted_panes",
+    "start_early_firing_panes",
+    "start_processing_time_firings",
     "start_sql_stream_traffic",
     "start_stream_distinct_users",
     "start_stream_log_ingest",

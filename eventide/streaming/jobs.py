@@ -244,6 +244,61 @@ def start_stream_traffic_late(
     ]
 
 
+def start_early_firing_panes(
+    spark: SparkSession,
+    messages: DataFrame,
+    pane_table: str,
+    checkpoint_dir: str,
+    window_seconds: float = 60,
+    lateness_days: float = 1,
+    available_now: bool = False,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Window counts with early firings: a cumulative ``EARLY`` pane after each micro-batch
+    that adds on-time messages, then the ``ON_TIME`` and ``LATE`` panes."""
+    counted = counted_messages(decode_message_stream(messages, quarantine=True)).select("event_time", "message_id")
+    panes = fire_stream_panes(counted, "event_time", window_seconds, lateness_days * 86400, emit_early=True)
+    out = panes.select(
+        "window_end", "pane_index", "timing", F.col("value").cast("bigint").alias("pageviews"), "fire_watermark"
+    )
+    return _start(out, pane_table, _ck(checkpoint_dir, "early"), available_now, processing_time)
+
+
+def start_processing_time_firings(
+    spark: SparkSession,
+    messages: DataFrame,
+    table: str,
+    checkpoint_dir: str,
+    delay: str = "1 minute",
+    window_seconds: float = 60,
+    lateness_days: float = 1,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Window counts re-emitted every ``delay`` of processing time for the windows that changed.
+
+    Update mode on a watermarked windowed count: each trigger appends the
+    current cumulative count of every window that received messages, with
+    the trigger's processing time.  Windows are kept until the lateness has
+    passed.
+    """
+    exact_watermarks(spark)
+    counted = counted_messages(decode_message_stream(messages, quarantine=True))
+    agg = (
+        counted.withWatermark("event_time", f"{lateness_days * 86400} seconds")
+        .groupBy(F.window("event_time", f"{window_seconds} seconds").alias("window"))
+        .agg(F.count(F.lit(1)).alias("pageviews"))
+    )
+    out = agg.select(F.col("window.end").alias("window_end"), "pageviews", F.current_timestamp().alias("fire_time"))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").saveAsTable(table)
+
+    writer = out.writeStream.outputMode("update").option("checkpointLocation", _ck(checkpoint_dir, "firings"))
+    writer = writer.foreachBatch(append)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=delay)
+    return writer.start()
+
+
 def start_stream_log_ingest(
     spark: SparkSession,
     messages: DataFrame,
