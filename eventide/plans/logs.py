@@ -116,7 +116,8 @@ def minute_traffic(logs: DataFrame) -> DataFrame:
 def minute_traffic_lines(logs: DataFrame) -> DataFrame:
     """:func:`minute_traffic` as ``minute,pageviews`` text lines (ISO-8601 UTC with milliseconds)."""
     counts = minute_traffic(logs)
-    return counts.select(F.concat(iso_millis_text(F.col("minute")), F.lit(","), F.col("pageviews").cast("string")).alias("line"))
+    line = F.concat(iso_millis_text(F.col("minute")), F.lit(","), F.col("pageviews").cast("string"))
+    return counts.select(line.alias("line"))
 
 
 def status_minute_traffic(logs: DataFrame) -> DataFrame:
@@ -415,7 +416,9 @@ def run_user_traffic(lines: DataFrame, table: str, quarantine_path: str | None =
     run_log_report(lines, table, user_traffic, quarantine_path, quarantine)
 
 
-def run_minute_traffic(lines: DataFrame, table: str, quarantine_path: str | None = None, quarantine: bool = True) -> None:
+def run_minute_traffic(
+    lines: DataFrame, table: str, quarantine_path: str | None = None, quarantine: bool = True
+) -> None:
     """Overwrite the per-minute traffic table."""
     run_log_report(lines, table, minute_traffic, quarantine_path, quarantine)
 

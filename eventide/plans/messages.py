@@ -158,7 +158,8 @@ def classified_messages(
     A per-delivery answer needs the decoded rows twice (for the watermarks
     and for the labels); aggregate reports use :func:`classified_cells`.
     """
-    rows = cut_lineage(counted_rows(messages, event, batch_seconds).select("message_id", "publish_time", "event_time", "batch"))
+    rows = counted_rows(messages, event, batch_seconds).select("message_id", "publish_time", "event_time", "batch")
+    rows = cut_lineage(rows)
     marks = batch_watermarks(rows, "batch", "event_time")
     joined = rows.join(marks, on="batch", how="left")
     return classify_lateness(joined, "event_time", "watermark", window_seconds, lateness_seconds)
@@ -180,7 +181,9 @@ def late_message_summary(messages: DataFrame, window_seconds: float = 60, latene
     def total(status: str):
         return F.coalesce(F.sum(F.when(s == status, F.col("n"))), F.lit(0)).cast("bigint")
 
-    return c.groupBy("window_end").agg(total("on_time").alias("on_time"), total("late").alias("late"), total("dropped").alias("dropped"))
+    return c.groupBy("window_end").agg(
+        total("on_time").alias("on_time"), total("late").alias("late"), total("dropped").alias("dropped")
+    )
 
 
 def _on_time_counts(cells: DataFrame, keys: list[str]) -> DataFrame:
@@ -352,7 +355,8 @@ def windowed_event_archive(
     ).where(F.col("event_time").isNotNull())
     rows = assign_batches(rows, "publish_time", batch_seconds)
     marks = batch_watermarks(rows.select("batch", "event_time"), "batch", "event_time")
-    c = classify_lateness(rows.join(marks, "batch", "left"), "event_time", "watermark", window_seconds, lateness_seconds)
+    joined = rows.join(marks, "batch", "left")
+    c = classify_lateness(joined, "event_time", "watermark", window_seconds, lateness_seconds)
     return c.where(F.col("status") != "dropped").select("window_start", "message_id", "payload")
 
 

@@ -113,7 +113,8 @@ def pickup_cells(
     messages: DataFrame, lateness_seconds: float = 60, window_seconds: float = 60, batch_seconds: float = HOUR
 ) -> DataFrame:
     """Pickups pre-aggregated per ``(batch, window)`` (``n`` and ``passenger_count``) with their status."""
-    cells = window_cells(pickup_rows(messages, batch_seconds), "batch", "event_time", window_seconds, sums=["passenger_count"])
+    rows = pickup_rows(messages, batch_seconds)
+    cells = window_cells(rows, "batch", "event_time", window_seconds, sums=["passenger_count"])
     return classify_cells(cells, window_seconds, lateness_seconds, marks=ride_watermarks(messages, batch_seconds))
 
 
@@ -131,7 +132,8 @@ def taxi_pickup_panes(messages: DataFrame, lateness_seconds: float = 60, batch_s
     """Pickups per minute as panes: the on-time firing, then one cumulative pane per late batch."""
     cells = pickup_cells(messages, lateness_seconds, batch_seconds=batch_seconds)
     panes = fire_panes(cells, ["window_start"], measure="n")
-    return panes.select("window_start", "pane_index", "timing", "is_final", F.col("value").cast("bigint").alias("pickups"))
+    pickups = F.col("value").cast("bigint").alias("pickups")
+    return panes.select("window_start", "pane_index", "timing", "is_final", pickups)
 
 
 def taxi_late_pickups(messages: DataFrame, lateness_seconds: float = 60) -> DataFrame:
@@ -151,7 +153,8 @@ def taxi_passengers_per_window(
 
 
 def ride_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return utc_instants(read_table(spark, folder, "ride_messages", spread_by="message_id"), "publish_time", "event_time")
+    table = read_table(spark, folder, "ride_messages", spread_by="message_id")
+    return utc_instants(table, "publish_time", "event_time")
 
 
 def ride_records_from_tables(spark: SparkSession, folder: str) -> DataFrame:

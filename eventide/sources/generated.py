@@ -23,7 +23,9 @@ def _strings(ids: DataFrame, length: int, seed: int) -> DataFrame:
     return ids.select(F.col("id"), F.concat(*chars).alias("value"))
 
 
-def random_strings(spark: SparkSession, size: int, length: int = 5, seed: int = 0, partitions: int | None = None) -> DataFrame:
+def random_strings(
+    spark: SparkSession, size: int, length: int = 5, seed: int = 0, partitions: int | None = None
+) -> DataFrame:
     """``size`` rows of ``length`` random printable ASCII characters (codes 32-126)."""
     return _strings(spark.range(0, size, 1, partitions), length, seed)
 

@@ -54,7 +54,9 @@ def _handler(window_ms: int, lateness_ms: int):
     return handle
 
 
-def accepted_for_archive(rows: DataFrame, window_seconds: float, lateness_seconds: float, salt_buckets: int = 8) -> DataFrame:
+def accepted_for_archive(
+    rows: DataFrame, window_seconds: float, lateness_seconds: float, salt_buckets: int = 8
+) -> DataFrame:
     """Accepted rows (``message_id``, ``payload``) with their window start and ``pane_ms``.
 
     ``rows`` is a streaming DataFrame with ``event_time``; every row moves the watermark.

@@ -82,7 +82,8 @@ def decode_message_stream(messages: DataFrame, quarantine: bool = True) -> DataF
 
     Without quarantine the first malformed payload stops the query.
     """
-    decoded = decode_json_records(messages, "payload", LOG_FIELDS, keep=["message_id", "publish_time", "payload", "attributes"])
+    keep = ["message_id", "publish_time", "payload", "attributes"]
+    decoded = decode_json_records(messages, "payload", LOG_FIELDS, keep=keep)
     decoded = decoded.select(
         "message_id",
         "publish_time",
@@ -180,7 +181,8 @@ def start_stream_status_traffic(
     """Page views per minute and response code, appended when each window closes."""
     exact_watermarks(spark)
     agg = window_counts(counted_messages(decode_message_stream(messages)), 60, ["http_response"])
-    return _start(agg.select("minute", "http_response", "pageviews"), table, _ck(checkpoint_dir, "status"), available_now, processing_time)
+    out = agg.select("minute", "http_response", "pageviews")
+    return _start(out, table, _ck(checkpoint_dir, "status"), available_now, processing_time)
 
 
 def start_stream_distinct_users(
@@ -373,7 +375,8 @@ def start_windowed_event_archive(
 
 
 def decode_ride_stream(messages: DataFrame) -> DataFrame:
-    return decode_json_records(messages, "payload", RIDE_FIELDS, keep=["message_id", "publish_time", "event_time", "payload"])
+    keep = ["message_id", "publish_time", "event_time", "payload"]
+    return decode_json_records(messages, "payload", RIDE_FIELDS, keep=keep)
 
 
 def start_stream_ride_ingest(
@@ -475,7 +478,10 @@ def start_stream_weather_statistics(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         json = format_json_array(
-            (F.col("loc_id"), "string"), (F.col("low_f"), "number"), (F.col("high_f"), "number"), (F.col("precip"), "number")
+            (F.col("loc_id"), "string"),
+            (F.col("low_f"), "number"),
+            (F.col("high_f"), "number"),
+            (F.col("precip"), "number"),
         )
         batch.withColumn("json", json).write.mode("overwrite").saveAsTable(table)
 
