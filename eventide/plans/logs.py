@@ -17,7 +17,7 @@ Functions named ``*_from_tables`` take ``(spark, folder)`` and read the
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.json_records import MALFORMED, decode_json_records, fail_on_malformed
@@ -221,15 +221,28 @@ def heavy_users(logs: DataFrame, share: float = 0.01) -> DataFrame:
     return counts.where(F.col("user_id").isNotNull() & (F.col("pageviews") >= F.lit(float(share)) * total))
 
 
+def sample_draw(seed: int) -> Column:
+    """A uniform number in [0, 1) drawn from a hash of the seed and ``line_id``."""
+    bits = F.lit(1 << 53)
+    return F.pmod(F.xxhash64(F.lit(int(seed)), F.col("line_id")), bits) / bits
+
+
 def sample_log_lines(logs: DataFrame, fraction: float = 0.01, seed: int = 0) -> DataFrame:
     """Keep each accepted line independently with probability ``fraction``.
 
     The draw for a line is a hash of the seed and its ``line_id``, so the same
     seed and input give the same sample whatever the partitioning or retries.
     """
-    bits = F.lit(1 << 53)
-    u = F.pmod(F.xxhash64(F.lit(int(seed)), F.col("line_id")), bits) / bits
-    return logs.where(u < F.lit(float(fraction)))
+    return logs.where(sample_draw(seed) < F.lit(float(fraction)))
+
+
+def sample_lines_then_decode(lines: DataFrame, fraction: float = 0.01, seed: int = 0) -> DataFrame:
+    """:func:`sample_log_lines` drawing on the raw lines first, so only the sample is decoded.
+
+    The draw depends on ``line_id`` alone, so sampling before decoding keeps
+    exactly the same accepted lines while parsing about ``fraction`` of them.
+    """
+    return log_records(lines.where(sample_draw(seed) < F.lit(float(fraction))), quarantine=True)
 
 
 # ----------------------------------------------------------------------------
@@ -351,8 +364,10 @@ def heavy_users_from_tables(spark: SparkSession, folder: str, share: float = 0.0
     return heavy_users(accepted_logs(spark, folder), share)
 
 
-def sample_log_lines_from_tables(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 0) -> DataFrame:
-    return sample_log_lines(accepted_logs(spark, folder), fraction, seed)
+def sample_log_lines_from_tables(
+    spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 0
+) -> DataFrame:
+    return sample_lines_then_decode(log_lines(spark, folder), fraction, seed)
 
 
 # ----------------------------------------------------------------------------

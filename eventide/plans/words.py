@@ -7,7 +7,7 @@ exactly (case, punctuation and Unicode form matter).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.tokens import code_points, format_key_count, split_whitespace
@@ -75,7 +75,7 @@ def top_words(lines: DataFrame, k: int = 100) -> DataFrame:
     return ranked.select(F.col("rank").cast("bigint").alias("rank"), "word", "count")
 
 
-def length_band(length: F.Column) -> F.Column:
+def length_band(length: Column) -> Column:
     """Band of a token length: ``1-3``, ``4-7`` or ``8+`` (the empty token has none)."""
     return F.when(length >= 8, "8+").when(length >= 4, "4-7").when(length >= 1, "1-3")
 

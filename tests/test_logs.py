@@ -180,3 +180,10 @@ def test_sample_is_seeded_and_sized(spark, case):
     assert abs(len(a) - 0.1 * n) <= 4 * math.sqrt(n * 0.1)
     c = sorted(r.line_id for r in logs.sample_log_lines(acc, 0.1, seed=8).collect())
     assert c != a
+
+
+def test_sampling_before_decoding_keeps_the_same_lines(spark, case):
+    folder, lines, _, _ = case
+    after = sorted(r.line_id for r in logs.sample_log_lines(logs.log_records(lines), 0.2, seed=11).collect())
+    before = sorted(r.line_id for r in logs.sample_lines_then_decode(lines, 0.2, seed=11).collect())
+    assert after == before
