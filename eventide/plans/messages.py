@@ -379,6 +379,19 @@ def stream_user_traffic(messages: DataFrame) -> DataFrame:
     return group_aggregate(decode_log_messages(messages), ["user_id"], byte_statistics())
 
 
+def malformed_messages_per_hour(messages: DataFrame) -> DataFrame:
+    """Per hour of arrival: deliveries, malformed payloads and their share.
+
+    Watches the dead-letter flow of the streaming jobs: a rising share points
+    at a broken producer before the dead-letter folder fills up.
+    """
+    decoded = assign_batches(decode_messages(messages), "publish_time", HOUR, batch_col="hour")
+    counts = decoded.groupBy("hour").agg(
+        F.count(F.lit(1)).alias("deliveries"), F.count(F.when(F.col(MALFORMED), 1)).alias("malformed")
+    )
+    return counts.withColumn("malformed_share", F.col("malformed") / F.col("deliveries"))
+
+
 # ----------------------------------------------------------------------------
 # Entry points over the archived tables
 # ----------------------------------------------------------------------------
@@ -462,3 +475,7 @@ def stream_raw_events_from_tables(spark: SparkSession, folder: str) -> DataFrame
 
 def stream_user_traffic_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return stream_user_traffic(log_messages(spark, folder))
+
+
+def malformed_messages_per_hour_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return malformed_messages_per_hour(log_messages(spark, folder))

@@ -200,3 +200,23 @@ def taxi_passengers_per_window_from_tables(spark: SparkSession, folder: str) ->
 def run_ride_bad_messages(messages: DataFrame, path: str, shards: int = 1) -> None:
     """Write rejected payloads, unchanged, as text files."""
     write_text_sharded(ride_bad_messages(messages).select("value"), path, shards, col="value")
+
+
+def late_ride_summary(messages: DataFrame, lateness_seconds: float = 60, batch_seconds: float = HOUR) -> DataFrame:
+    """Per minute of event time: pickups on time, late within the allowance, and dropped.
+
+    The ride counterpart of the message lateness summary, for choosing the
+    allowed lateness of the pickup counts: ``on_time + late`` is the final
+    count and ``dropped`` what a longer allowance would recover.
+    """
+    c = pickup_cells(messages, lateness_seconds, batch_seconds=batch_seconds)
+    s = F.col("status")
+
+    def total(status: str):
+        return F.coalesce(F.sum(F.when(s == status, F.col("n"))), F.lit(0)).cast("bigint").alias(status)
+
+    return c.groupBy("window_start").agg(total("on_time"), total("late"), total("dropped"))
+
+
+def late_ride_summary_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return late_ride_summary(ride_messages(spark, folder))

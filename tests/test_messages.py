@@ -278,3 +278,26 @@ def test_taxi_tables_match_replay(spark, data_dir):
         assert status == dict(
             collections.Counter((models.floor_to(r["event"], 60), r["decoded"]["ride_status"]) for r in accepted)
         )
+
+
+def test_added_audits(spark, msgs, data_dir):
+    df, rows = msgs
+    got = {r.hour: (r.deliveries, r.malformed) for r in messages.malformed_messages_per_hour(df).collect()}
+    want = collections.defaultdict(lambda: [0, 0])
+    for r in rows:
+        w = want[models.floor_to(r["arrival"], 3600)]
+        w[0] += 1
+        w[1] += r["decoded"] is None
+    assert got == {k: tuple(v) for k, v in want.items()}
+    rdf = rides.ride_messages(spark, os.path.join(data_dir, "sf0.01"))
+    raw = []
+    for r in rdf.collect():
+        d = models.decode(r.payload, RIDE_FIELDS)
+        raw.append({"message_id": r.message_id, "arrival": r.publish_time, "event": r.event_time, "decoded": d,
+                    "moves": True, "counts": d is not None and d["ride_status"] == "pickup"})
+    classified, _ = models.replay(raw, 60, 60)
+    summary = collections.defaultdict(lambda: [0, 0, 0])
+    for r in classified:
+        summary[r["window_start"]][["on_time", "late", "dropped"].index(r["status"])] += 1
+    got_s = {r.window_start: (r.on_time, r.late, r.dropped) for r in rides.late_ride_summary(rdf).collect()}
+    assert got_s == {k: tuple(v) for k, v in summary.items()}
