@@ -11,6 +11,7 @@ from eventide.functions.json_records import (
     whole_number,
 )
 from eventide.functions.times import (
+    add_processing_time,
     add_seconds,
     iso_millis_text,
     parse_attribute_time,
@@ -25,6 +26,7 @@ from eventide.functions.tokens import code_points, format_key_count, split_white
 __all__ = [
     "MALFORMED",
     "accepted",
+    "add_processing_time",
     "add_seconds",
     "celsius_to_fahrenheit",
     "clean_field",

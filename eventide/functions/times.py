@@ -84,3 +84,12 @@ def utc_instants(df: DataFrame, *cols: str) -> DataFrame:
         if isinstance(df.schema[c].dataType, T.TimestampNTZType):
             df = df.withColumn(c, F.to_utc_timestamp(F.col(c).cast("timestamp"), F.current_timezone()))
     return df
+
+
+def add_processing_time(df: DataFrame, col: str = "processing_timestamp", clock=None) -> DataFrame:
+    """Stamp rows with the processing time: the query's (micro-batch's) current timestamp.
+
+    ``clock`` fixes the value (a ``datetime``), for reproducible runs and tests.
+    """
+    value = F.current_timestamp() if clock is None else F.lit(clock).cast("timestamp")
+    return df.withColumn(col, value)

@@ -24,6 +24,7 @@ from eventide.operators.panes import (
 from eventide.operators.records import (
     add_field,
     compose,
+    filter_rows,
     flatten_list,
     map_rows,
     process_rows,
@@ -47,6 +48,7 @@ __all__ = [
     "count_per_window",
     "distinct_count",
     "fire_panes",
+    "filter_rows",
     "flatten_list",
     "group_aggregate",
     "lift_nested",

@@ -79,3 +79,8 @@ def process_rows(df: DataFrame, fn: Callable, schema: str) -> DataFrame:
             yield fn(pdf)
 
     return df.mapInPandas(run, schema)
+
+
+def filter_rows(df: DataFrame, condition: Column) -> DataFrame:
+    """Keep the rows where ``condition`` holds (pushed down to the scan when it reads raw columns)."""
+    return df.where(condition)

@@ -193,7 +193,7 @@ def distinct_ips_per_user(logs: DataFrame) -> DataFrame:
     return per_ip.groupBy("user_id").agg(F.sum("n").cast("bigint").alias("pageviews"), F.count("ip").alias("ips"))
 
 
-def bytes_quantiles_per_minute(logs: DataFrame, accuracy: int = 10000) -> DataFrame:
+def bytes_quantiles_per_minute(logs: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Per minute: count of non-null byte values and their approximate median and 95th percentile.
 
     ``percentile_approx`` keeps a bounded summary per group (rank error about

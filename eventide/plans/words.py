@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from eventide.functions.tokens import code_points, format_key_count, split_whitespace
 from eventide.operators.aggregates import count_per_element
 from eventide.sinks.text import write_text_sharded
+from eventide.sources.generated import random_strings
 from eventide.sources.tables import read_table
 
 
@@ -136,3 +137,9 @@ def top_words_from_tables(spark: SparkSession, folder: str, k: int = 100) -> Dat
 
 def distinct_words_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return distinct_words(text_lines(spark, folder))
+
+
+def generate_text_dataset(spark: SparkSession, path: str, size: int = 100, shards: int = 1, seed: int = 0) -> None:
+    """Write ``size`` random five-character strings, one per line, into at most ``shards`` files."""
+    strings = random_strings(spark, size, 5, seed)
+    write_text_sharded(strings.select("value"), path, shards, col="value")

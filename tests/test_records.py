@@ -43,3 +43,22 @@ def test_python_functions(spark):
     assert sorted(tuple(r) for r in out.collect()) == [(1, 0), (1, 1), (2, 0), (2, 1)]
     counts = aggregates.count_per_element(values_source(spark, [("a",), ("a",), (None,)], "w string"), "w")
     assert {r.w: r["count"] for r in counts.collect()} == {"a": 2, None: 1}
+
+
+def test_filter_clock_and_generated_text(spark, scratch):
+    import datetime as dt
+    import os
+
+    from eventide.functions.times import add_processing_time
+    from eventide.plans.words import generate_text_dataset
+
+    df = values_source(spark, [("pickup",), ("enroute",), ("Pickup",)], "ride_status string")
+    assert [r.ride_status for r in records.filter_rows(df, F.col("ride_status") == "pickup").collect()] == ["pickup"]
+    fixed = dt.datetime(2024, 1, 1, 12, 0)
+    assert {r.processing_timestamp for r in add_processing_time(df, clock=fixed).collect()} == {fixed}
+    assert add_processing_time(df).where("processing_timestamp IS NULL").count() == 0
+    path = os.path.join(scratch, "generated")
+    generate_text_dataset(spark, path, size=100, shards=1, seed=5)
+    lines = [r.value for r in spark.read.text(path).collect()]
+    assert len(lines) == 100 and all(len(v) == 5 for v in lines)
+    assert len([f for f in os.listdir(path) if f.startswith("part-")]) == 1
