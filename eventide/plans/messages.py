@@ -92,18 +92,16 @@ def message_event_times(messages: DataFrame) -> DataFrame:
 def message_redeliveries(messages: DataFrame) -> DataFrame:
     """Message ids delivered more than once: deliveries, first and last arrival, identical payloads.
 
-    ``same_payload`` compares payload hashes (min = max of a 64-bit hash and of
-    the length), which avoids gathering the payloads of a message id.
+    ``same_payload`` is exact: all payloads of an id are byte-identical when
+    the least equals the greatest (strings compare byte by byte).  Both are
+    kept by the partial aggregate, so no id's payloads are gathered.
     """
-    h = F.xxhash64(F.col("payload"))
-    n = F.length(F.col("payload"))
+    p = F.col("payload")
     per_id = messages.groupBy("message_id").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.min("publish_time").alias("first_publish"),
         F.max("publish_time").alias("last_publish"),
-        ((F.min(h) == F.max(h)) & (F.min(n) == F.max(n)) & (F.count("payload") == F.count(F.lit(1)))).alias(
-            "same_payload"
-        ),
+        ((F.min(p) == F.max(p)) & (F.count(p) == F.count(F.lit(1)))).alias("same_payload"),
     )
     return per_id.where(F.col("deliveries") >= 2)
 
