@@ -301,3 +301,53 @@ def test_added_audits(spark, msgs, data_dir):
         summary[r["window_start"]][["on_time", "late", "dropped"].index(r["status"])] += 1
     got_s = {r.window_start: (r.on_time, r.late, r.dropped) for r in rides.late_ride_summary(rdf).collect()}
     assert got_s == {k: tuple(v) for k, v in summary.items()}
+
+
+def _message(mid, batch, seconds, value):
+    """A made-up broker message: attribute time ``seconds`` after T0, arriving in ``batch``."""
+    ms = int((T0 + dt.timedelta(seconds=seconds) - dt.datetime(1970, 1, 1)).total_seconds() * 1000)
+    return (mid, T0 + dt.timedelta(hours=batch), f'{{"user_id":"{value}"}}', (str(ms), None))
+
+
+def _archive(spark, script):
+    from eventide.schemas import LOG_MESSAGE_SCHEMA
+
+    df = spark.createDataFrame(script, LOG_MESSAGE_SCHEMA)
+    out = collections.defaultdict(list)
+    for r in messages.windowed_event_archive(df).collect():
+        if r.message_id < 100:
+            out[(r.window_start - T0).seconds].append(r.payload.split('"')[3])
+    return {k: sorted(v) for k, v in out.items()}
+
+
+def test_digit_script_archive(spark):
+    # 1 s windows, 2 s lateness: the second '1' arrives when its window has expired.
+    script = [
+        _message(1, 0, 1, "1"), _message(2, 0, 2, "2"), _message(3, 0, 3, "3"),
+        _message(100, 1, 4, "heartbeat"),
+        _message(4, 2, 1, "1"), _message(5, 2, 2, "2"),
+        _message(6, 2, 4, "4"), _message(7, 2, 5, "5"), _message(8, 2, 6, "6"),
+    ]
+    assert _archive(spark, script) == {1: ["1"], 2: ["2", "2"], 3: ["3"], 4: ["4"], 5: ["5"], 6: ["6"]}
+
+
+def test_letter_script_archive(spark):
+    script = [
+        _message(1, 0, 0, "a"), _message(2, 0, 0, "b"), _message(3, 0, 0, "c"),
+        _message(100, 1, 2, "heartbeat"),
+        _message(4, 2, 0, "e"), _message(5, 2, 0, "f"), _message(6, 2, 0, "g"),
+    ]
+    assert _archive(spark, script) == {0: ["a", "b", "c", "e", "f", "g"]}
+
+
+def test_pane_laws_and_partitioning(spark, msgs):
+    df, _ = msgs
+    panes = messages.traffic_panes(df).collect()
+    last, total = {}, collections.Counter()
+    for r in panes:
+        total[r.window_end] += r.delta
+        if r.is_final:
+            last[r.window_end] = r.pageviews
+    assert dict(total) == last
+    again = {tuple(r) for r in messages.stream_traffic_late(df.repartition(5, "payload")).collect()}
+    assert again == {tuple(r) for r in messages.stream_traffic_late(df).collect()}
