@@ -62,3 +62,15 @@ def test_filter_clock_and_generated_text(spark, scratch):
     lines = [r.value for r in spark.read.text(path).collect()]
     assert len(lines) == 100 and all(len(v) == 5 for v in lines)
     assert len([f for f in os.listdir(path) if f.startswith("part-")]) == 1
+
+
+def test_command_line(spark, data_dir, scratch, capsys):
+    import os
+
+    from eventide.__main__ import jobs, main
+
+    assert {"user_traffic", "stream_traffic_late", "word_count", "weather_statistics"} <= set(jobs())
+    assert main(["list"]) == 0 and "taxi_pickup_counts" in capsys.readouterr().out
+    out = os.path.join(scratch, "cli")
+    assert main(["run", "word_count_export", "--tables", os.path.join(data_dir, "sf0.001"), "--out", out, "--format", "text"]) == 0
+    assert spark.read.text(out).count() > 0
