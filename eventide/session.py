@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,9 +47,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unique folder below the checkpoint root for one run's files."""
-    return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+def job_checkpoint(spark: SparkSession, job: str, checkpoint_dir: str | None = None) -> str:
+    """The checkpoint folder of a streaming job: ``checkpoint_dir`` or ``<checkpoint root>/<job>``.
+
+    The default is stable across runs, so a restarted job resumes from its
+    own checkpoint instead of reprocessing or skipping input.
+    """
+    return checkpoint_dir or os.path.join(checkpoint_root(spark), job)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -34,6 +34,7 @@ from eventide.plans.weather import to_fahrenheit
 from eventide.schemas import LOG_FIELDS, RIDE_FIELDS, WEATHER_FIELDS
 from eventide.sinks.tables import write_table_append_stream
 from eventide.sinks.text import write_dead_letters_stream
+from eventide.session import job_checkpoint
 from eventide.streaming.panes import fire_stream_panes
 
 LOG_COLUMNS = [n for n, _ in LOG_FIELDS]
@@ -127,7 +128,7 @@ def start_stream_traffic(
     messages: DataFrame,
     aggregate_table: str,
     raw_table: str,
-    checkpoint_dir: str,
+    checkpoint_dir: str | None = None,
     window_seconds: float = 60,
     quarantine: bool = False,
     available_now: bool = False,
@@ -137,6 +138,7 @@ def start_stream_traffic(
 
     Both queries read one decoding definition; each has its own checkpoint.
     """
+    checkpoint_dir = job_checkpoint(spark, "stream_traffic", checkpoint_dir)
     exact_watermarks(spark)
     decoded = decode_message_stream(messages, quarantine)
     agg = window_counts(counted_messages(decoded), window_seconds)
@@ -158,11 +160,12 @@ def start_sql_stream_traffic(
     spark: SparkSession,
     messages: DataFrame,
     table: str,
-    checkpoint_dir: str,
+    checkpoint_dir: str | None = None,
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """The window count as a SQL statement; window and watermark use the payload's time."""
+    checkpoint_dir = job_checkpoint(spark, "sql_stream_traffic", checkpoint_dir)
     exact_watermarks(spark)
     rows = counted_messages(decode_message_stream(messages, quarantine=True), event="payload")
     watermarked = rows.select("event_time").withWatermark("event_time", "0 seconds")
@@ -174,11 +177,12 @@ def start_stream_status_traffic(
     spark: SparkSession,
     messages: DataFrame,
     table: str,
-    checkpoint_dir: str,
+    checkpoint_dir: str | None = None,
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Page views per minute and response code, appended when each window closes."""
+    checkpoint_dir = job_checkpoint(spark, "stream_status_traffic", checkpoint_dir)
     exact_watermarks(spark)
     agg = window_counts(counted_messages(decode_message_stream(messages)), 60, ["http_response"])
     out = agg.select("minute", "http_response", "pageviews")
@@ -189,12 +193,13 @@ def start_stream_distinct_users(
     spark: SparkSession,
     messages: DataFrame,
     table: str,
-    checkpoint_dir: str,
+    checkpoint_dir: str | None = None,
     rsd: float = 0.01,
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Page views and approximate distinct users per minute (HyperLogLog++ state per window)."""
+    checkpoint_dir = job_checkpoint(spark, "stream_distinct_users", checkpoint_dir)
     exact_watermarks(spark)
     counted = counted_messages(decode_message_stream(messages))
     agg = (
@@ -211,7 +216,7 @@ def start_stream_traffic_late(
     messages: DataFrame,
     pane_table: str,
     dead_letter_dir: str,
-    checkpoint_dir: str,
+    checkpoint_dir: str | None = None,
     window_seconds: float = 60,
     lateness_days: float = 1,
     salt_buckets: int = 1,
@@ -225,6 +230,7 @@ def start_stream_traffic_late(
     sum ``delta``.  With ``salt_buckets > 1`` read it through
     :func:`eventide.streaming.panes.merge_salted_panes`.
     """
+    checkpoint_dir = job_checkpoint(spark, "stream_traffic_late", checkpoint_dir)
     decoded = decode_message_stream(messages, quarantine=True)
     counted = counted_messages(decoded).select("event_time", "message_id")
     panes = fire_stream_panes(
@@ -250,7 +256,7 @@ def start_early_firing_panes(
     spark: SparkSession,
     messages: DataFrame,
     pane_table: str,
-    checkpoint_dir: str,
+    checkpoint_dir: str | None = None,
     window_seconds: float = 60,
     lateness_days: float = 1,
     available_now: bool = False,
@@ -258,6 +264,7 @@ def start_early_firing_panes(
 ) -> StreamingQuery:
     """Window counts with early firings: a cumulative ``EARLY`` pane after each micro-batch
     that adds on-time messages, then the ``ON_TIME`` and ``LATE`` panes."""
+    checkpoint_dir = job_checkpoint(spark, "early_firing_panes", checkpoint_dir)
     counted = counted_messages(decode_message_stream(messages, quarantine=True)).select("event_time", "message_id")
     panes = fire_stream_panes(counted, "event_time", window_seconds, lateness_days * 86400, emit_early=True)
     out = panes.select(
@@ -270,7 +277,7 @@ def start_processing_time_firings(
     spark: SparkSession,
     messages: DataFrame,
     table: str,
-    checkpoint_dir: str,
+    checkpoint_dir: str | None = None,
     delay: str = "1 minute",
     window_seconds: float = 60,
     lateness_days: float = 1,
@@ -283,6 +290,7 @@ def start_processing_time_firings(
     the trigger's processing time.  Windows are kept until the lateness has
     passed.
     """
+    checkpoint_dir = job_checkpoint(spark, "processing_time_firings", checkpoint_dir)
     exact_watermarks(spark)
     counted = counted_messages(decode_message_stream(messages, quarantine=True))
     agg = (
@@ -306,11 +314,12 @@ def start_stream_log_ingest(
     messages: DataFrame,
     table: str,
     dead_letter_dir: str,
-    checkpoint_dir: str,
+    checkpoint_dir: str | None = None,
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> list[StreamingQuery]:
     """Append every accepted message as a typed record; set malformed payloads aside."""
+    checkpoint_dir = job_checkpoint(spark, "stream_log_ingest", checkpoint_dir)
     decoded = decode_message_stream(messages, quarantine=True)
     good = decoded.where(~F.col(MALFORMED)).select("message_id", "publish_time", "event_time", "origin", *LOG_COLUMNS)
     bad = decoded.where(F.col(MALFORMED)).select("message_id", F.col("payload").alias("value"))
@@ -324,11 +333,12 @@ def start_stream_user_traffic(
     spark: SparkSession,
     messages: DataFrame,
     table: str,
-    checkpoint_dir: str,
+    checkpoint_dir: str | None = None,
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Running per-user page views and bytes; the table is replaced with the full result each batch."""
+    checkpoint_dir = job_checkpoint(spark, "stream_user_traffic", checkpoint_dir)
     decoded = decode_message_stream(messages, quarantine=True).where(~F.col(MALFORMED))
     agg = decoded.groupBy("user_id").agg(*byte_statistics())
     return _start_complete(agg, table, _ck(checkpoint_dir, "users"), available_now, processing_time)
@@ -338,7 +348,7 @@ def start_windowed_event_archive(
     spark: SparkSession,
     messages: DataFrame,
     path: str,
-    checkpoint_dir: str,
+    checkpoint_dir: str | None = None,
     window_seconds: float = 1,
     lateness_seconds: float = 2,
     fire_every: str = "1 second",
@@ -353,6 +363,7 @@ def start_windowed_event_archive(
     lines (``message_id``, ``payload``), so payloads with line breaks stay one
     record.  Malformed payloads are archived too.
     """
+    checkpoint_dir = job_checkpoint(spark, "windowed_event_archive", checkpoint_dir)
     from eventide.streaming.archive import accepted_for_archive
 
     rows = messages.select(
@@ -384,11 +395,12 @@ def start_stream_ride_ingest(
     messages: DataFrame,
     table: str,
     bad_dir: str,
-    checkpoint_dir: str,
+    checkpoint_dir: str | None = None,
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> list[StreamingQuery]:
     """Append accepted ride points to a table; write malformed payloads, unchanged, as text."""
+    checkpoint_dir = job_checkpoint(spark, "stream_ride_ingest", checkpoint_dir)
     decoded = decode_ride_stream(messages)
     good = decoded.where(~F.col(MALFORMED)).select("message_id", "publish_time", "event_time", *RIDE_COLUMNS)
     bad = decoded.where(F.col(MALFORMED)).select("message_id", "publish_time", F.col("payload").alias("value"))
@@ -402,12 +414,13 @@ def start_taxi_pickup_panes(
     spark: SparkSession,
     messages: DataFrame,
     table: str,
-    checkpoint_dir: str,
+    checkpoint_dir: str | None = None,
     lateness_seconds: float = 60,
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Pickups per minute as panes; every ride point (pickup or not, malformed or not) moves the watermark."""
+    checkpoint_dir = job_checkpoint(spark, "taxi_pickup_panes", checkpoint_dir)
     decoded = decode_ride_stream(messages)
     rows = decoded.select(
         "event_time", "message_id", (~F.col(MALFORMED) & (F.col("ride_status") == "pickup")).alias("is_pickup")
@@ -427,7 +440,7 @@ def start_taxi_passengers(
     spark: SparkSession,
     messages: DataFrame,
     table: str,
-    checkpoint_dir: str,
+    checkpoint_dir: str | None = None,
     lateness_seconds: float = 60,
     available_now: bool = False,
     processing_time: str | None = None,
@@ -437,6 +450,7 @@ def start_taxi_passengers(
     Non-pickups stay in the stream (counted as zero) so that they keep moving
     the watermark; a filter would be pushed below it.
     """
+    checkpoint_dir = job_checkpoint(spark, "taxi_passengers", checkpoint_dir)
     exact_watermarks(spark)
     decoded = decode_ride_stream(messages)
     pickup = ~F.col(MALFORMED) & (F.col("ride_status") == "pickup")
@@ -461,7 +475,7 @@ def start_stream_weather_statistics(
     spark: SparkSession,
     lines: DataFrame,
     table: str,
-    checkpoint_dir: str,
+    checkpoint_dir: str | None = None,
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> StreamingQuery:
@@ -470,6 +484,7 @@ def start_stream_weather_statistics(
     ``lines`` is a text stream (column ``line``).  State is one row per
     station; each batch replaces the table with the complete result.
     """
+    checkpoint_dir = job_checkpoint(spark, "stream_weather_statistics", checkpoint_dir)
     decoded = decode_csv_records(lines.withColumn("line_id", F.lit(None).cast("bigint")), "line", WEATHER_FIELDS)
     records = to_fahrenheit(decoded.where(F.col("reason").isNull()))
     stats = records.groupBy("loc_id").agg(
