@@ -6,7 +6,8 @@
 
 Jobs are the ``*_from_tables`` functions of :mod:`eventide.plans`, named
 without that suffix.  Output is Parquet (default), JSON lines or, for
-single-column results, text; existing output is replaced.
+single-column results, text.  Existing output is an error unless
+``--overwrite`` is given.
 """
 
 from __future__ import annotations
@@ -40,6 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
     run.add_argument("--out", required=True, help="output path")
     run.add_argument("--format", default="parquet", choices=["parquet", "json", "text"])
+    run.add_argument("--overwrite", action="store_true", help="replace existing output")
     run.add_argument("--master", default=None, help="Spark master when not launched by spark-submit")
     args = parser.parse_args(argv)
     catalogue = jobs()
@@ -50,7 +52,8 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r}; see 'list'")
     spark = get_session(f"eventide-{args.job}", master=args.master)
     result = catalogue[args.job](spark, args.tables)
-    result.write.mode("overwrite").format(args.format).save(args.out)
+    mode = "overwrite" if args.overwrite else "errorifexists"
+    result.write.mode(mode).format(args.format).save(args.out)
     return 0
 
 

@@ -397,6 +397,7 @@ def run_log_report(
     quarantine_path: str | None = None,
     quarantine: bool = False,
     shards: int = 10,
+    mode: str = "errorifexists",
 ) -> None:
     """Decode ``lines`` once, then overwrite ``table`` with ``report(records)``.
 
@@ -416,7 +417,7 @@ def run_log_report(
         records = decoded.where(~F.col(MALFORMED)).select("line_id", *LOG_COLUMNS)
         write_table_overwrite(report(records) if report else records, table)
         if quarantine and quarantine_path:
-            write_text_sharded(bad.select("line"), quarantine_path, shards, col="line")
+            write_text_sharded(bad.select("line"), quarantine_path, shards, col="line", mode=mode)
     finally:
         decoded.unpersist()
 
@@ -438,11 +439,13 @@ def run_minute_traffic(
     run_log_report(lines, table, minute_traffic, quarantine_path, quarantine)
 
 
-def run_split_malformed_logs(lines: DataFrame, table: str, malformed_path: str, shards: int = 10) -> None:
+def run_split_malformed_logs(
+    lines: DataFrame, table: str, malformed_path: str, shards: int = 10, mode: str = "errorifexists"
+) -> None:
     """Write accepted records to ``table`` and malformed lines, unchanged, as text in ``shards`` files."""
-    run_log_report(lines, table, None, malformed_path, quarantine=True, shards=shards)
+    run_log_report(lines, table, None, malformed_path, quarantine=True, shards=shards, mode=mode)
 
 
-def run_minute_traffic_export(logs: DataFrame, path: str, shards: int = 1) -> None:
+def run_minute_traffic_export(logs: DataFrame, path: str, shards: int = 1, mode: str = "errorifexists") -> None:
     """Write ``minute,pageviews`` lines into at most ``shards`` text files."""
-    write_text_sharded(minute_traffic_lines(logs), path, shards, col="line")
+    write_text_sharded(minute_traffic_lines(logs), path, shards, col="line", mode=mode)

@@ -197,9 +197,9 @@ def taxi_passengers_per_window_from_tables(spark: SparkSession, folder: str) ->
     return taxi_passengers_per_window(ride_messages(spark, folder))
 
 
-def run_ride_bad_messages(messages: DataFrame, path: str, shards: int = 1) -> None:
+def run_ride_bad_messages(messages: DataFrame, path: str, shards: int = 1, mode: str = "errorifexists") -> None:
     """Write rejected payloads, unchanged, as text files."""
-    write_text_sharded(ride_bad_messages(messages).select("value"), path, shards, col="value")
+    write_text_sharded(ride_bad_messages(messages).select("value"), path, shards, col="value", mode=mode)
 
 
 def late_ride_summary(messages: DataFrame, lateness_seconds: float = 60, batch_seconds: float = HOUR) -> DataFrame:

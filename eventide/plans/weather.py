@@ -91,9 +91,9 @@ def weather_statistics_lines(lines: DataFrame) -> DataFrame:
     return weather_statistics(lines).select(F.col("json").alias("line"))
 
 
-def run_weather_statistics_export(lines: DataFrame, path: str, shards: int = 1) -> None:
+def run_weather_statistics_export(lines: DataFrame, path: str, shards: int = 1, mode: str = "errorifexists") -> None:
     """Write the per-station JSON arrays into at most ``shards`` text files."""
-    write_text_sharded(weather_statistics_lines(lines), path, shards, col="line")
+    write_text_sharded(weather_statistics_lines(lines), path, shards, col="line", mode=mode)
 
 
 def weather_lines(spark: SparkSession, folder: str) -> DataFrame:

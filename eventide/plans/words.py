@@ -98,9 +98,9 @@ def distinct_words(lines: DataFrame) -> DataFrame:
     return overall.select(F.lit("all").alias("band"), "occurrences", "distinct_words").unionByName(bands)
 
 
-def run_word_count(lines: DataFrame, path: str, shards: int = 1) -> None:
+def run_word_count(lines: DataFrame, path: str, shards: int = 1, mode: str = "errorifexists") -> None:
     """Write the ``word,count`` lines into at most ``shards`` text files."""
-    write_text_sharded(word_count_lines(lines), path, shards, col="line")
+    write_text_sharded(word_count_lines(lines), path, shards, col="line", mode=mode)
 
 
 def text_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,7 +139,9 @@ def distinct_words_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return distinct_words(text_lines(spark, folder))
 
 
-def generate_text_dataset(spark: SparkSession, path: str, size: int = 100, shards: int = 1, seed: int = 0) -> None:
+def generate_text_dataset(
+    spark: SparkSession, path: str, size: int = 100, shards: int = 1, seed: int = 0, mode: str = "errorifexists"
+) -> None:
     """Write ``size`` random five-character strings, one per line, into at most ``shards`` files."""
     strings = random_strings(spark, size, 5, seed)
-    write_text_sharded(strings.select("value"), path, shards, col="value")
+    write_text_sharded(strings.select("value"), path, shards, col="value", mode=mode)

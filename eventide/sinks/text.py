@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
-def write_text_sharded(df: DataFrame, path: str, shards: int, col: str | None = None, mode: str = "overwrite") -> None:
+def write_text_sharded(
+    df: DataFrame, path: str, shards: int, col: str | None = None, mode: str = "errorifexists"
+) -> None:
     """Write one line per row into at most ``shards`` text files under ``path``.
 
+    ``mode`` is Spark's save mode: by default existing output at ``path`` is
+    an error; ``"overwrite"`` replaces it.
+
     ``repartition(shards)`` (a round-robin shuffle) fixes the file count
     without pulling the upstream stage into fewer tasks, as ``coalesce``
     would; empty partitions write no file.
