@@ -18,12 +18,13 @@ from eventide.streaming.jobs import (
     start_taxi_pickup_panes,
     start_windowed_event_archive,
 )
-from eventide.streaming.panes import fire_stream_panes, merge_salted_panes
+from eventide.streaming.panes import fire_stream_panes, mark_final_panes, merge_salted_panes
 
 __all__ = [
     "decode_message_stream",
     "exact_watermarks",
     "fire_stream_panes",
+    "mark_final_panes",
     "merge_salted_panes",
     "start_early_firing_panes",
     "start_processing_time_firings",

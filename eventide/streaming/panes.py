@@ -33,7 +33,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -175,8 +175,6 @@ def merge_salted_panes(panes: DataFrame) -> DataFrame:
     Shares fired at the same watermark with the same timing form one pane;
     ``value`` is the cumulative sum of deltas, ``pane_index`` the position.
     """
-    from pyspark.sql import Window
-
     shares = panes.groupBy("window_end", "fire_watermark", "timing").agg(F.sum("delta").alias("delta"))
     order = F.when(F.col("timing") == EARLY, 0).when(F.col("timing") == ON_TIME, 1).otherwise(2)
     w = Window.partitionBy("window_end").orderBy("fire_watermark", order)
@@ -188,3 +186,14 @@ def merge_salted_panes(panes: DataFrame) -> DataFrame:
         "delta",
         "fire_watermark",
     )
+
+
+def mark_final_panes(panes: DataFrame, window_cols: list[str]) -> DataFrame:
+    """Add ``is_final`` to an appended pane table (batch read): the highest ``pane_index`` of each window.
+
+    An append-only stream cannot flag a pane as final when it fires, because
+    a later batch may still add late rows; once the lateness has passed, the
+    last pane written is final.
+    """
+    last = F.max("pane_index").over(Window.partitionBy(*window_cols))
+    return panes.withColumn("is_final", F.col("pane_index") == last)
