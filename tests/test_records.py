@@ -86,3 +86,29 @@ def test_spread_only_small_inputs(spark):
     spread = spread_small_input(one, "id")
     assert spread.rdd.getNumPartitions() == parallelism
     assert sorted(r.id for r in spread.collect()) == list(range(1000))
+
+
+def test_messages_from_kafka(spark):
+    import datetime as dt
+
+    from eventide.plans import messages
+    from eventide.sources.messages import messages_from_kafka
+
+    schema = (
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, "
+        "timestampType int, headers array<struct<key:string,value:binary>>"
+    )
+    t = dt.datetime(2024, 3, 1, 12, 0, 1)
+    # Made-up broker records: one with attribute headers, one without.
+    rows = [
+        (None, b'{"user_id":"u1","num_bytes":5}', "logs", 2, 7, t, 0,
+         [("timestamp", b"1709294400000"), ("origin", b"edge-a"), ("message_id", b"42")]),
+        (None, b'{"user_id":', "logs", 0, 9, t, 0, []),
+    ]
+    msgs = messages_from_kafka(spark.createDataFrame(rows, schema))
+    got = sorted(msgs.collect(), key=lambda r: r.message_id)
+    assert [r.message_id for r in got] == [9, 42]
+    assert got[1].attributes.timestamp == "1709294400000" and got[1].attributes.origin == "edge-a"
+    assert got[0].attributes.timestamp is None and got[0].publish_time == t
+    decoded = messages.decode_log_messages(msgs).collect()
+    assert [(r.message_id, r.user_id, r.event_time) for r in decoded] == [(42, "u1", dt.datetime(2024, 3, 1, 12, 0))]
