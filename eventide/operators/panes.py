@@ -17,16 +17,19 @@ These functions compute exactly what such a stream appends, as one batch job
 over the archive: for audits, back-fills, lateness tuning and for checking a
 live job.  The plan is
 
-1. ``batch_watermarks``: the maximum event time per batch (a partial
-   aggregate), then a running maximum over batches.  That table has one row
-   per batch (per hour of arrival), so its size is bounded by the time span,
-   not by the data; adaptive execution broadcasts it when its measured size is
-   small and falls back to a shuffle join otherwise.
-2. ``classify_lateness``: a join on the batch key and column arithmetic.
-3. ``fire_panes``: counts per ``(window, batch)`` with map-side combining,
-   then window functions over each window's few batch rows.  A hot window is
-   reduced to one row per batch before any shuffle, so no task ever holds a
-   window's messages.
+1. ``window_cells``: rows pre-aggregated per ``(batch, window, *keys)`` with
+   map-side combining.  Every row of a cell shares its batch's watermark and
+   its window, hence its status, so later steps handle one row per cell and a
+   hot window shrinks to one row per batch before any shuffle.
+2. ``batch_watermarks``: the maximum event time per batch, then a running
+   maximum over batches.  That table has one row per batch (per hour of
+   arrival), so its size is bounded by the time span, not by the data;
+   adaptive execution broadcasts it when its measured size is small and
+   falls back to a shuffle join otherwise.
+3. ``classify_cells`` / ``classify_lateness``: a join on the batch key and
+   column arithmetic give each cell (or row) its status.
+4. ``fire_panes``: window functions over each window's few batch rows turn
+   statuses into cumulative panes and deltas.
 """
 
 from __future__ import annotations
