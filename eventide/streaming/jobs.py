@@ -416,22 +416,31 @@ def start_taxi_pickup_panes(
     table: str,
     checkpoint_dir: str | None = None,
     lateness_seconds: float = 60,
+    salt_buckets: int = 1,
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Pickups per minute as panes; every ride point (pickup or not, malformed or not) moves the watermark."""
+    """Pickups per minute as panes; every ride point (pickup or not, malformed or not) moves the watermark.
+
+    With ``salt_buckets > 1`` a hot minute is split over that many keys; read
+    the table through :func:`eventide.streaming.panes.merge_salted_panes`.
+    """
     checkpoint_dir = job_checkpoint(spark, "taxi_pickup_panes", checkpoint_dir)
     decoded = decode_ride_stream(messages)
     rows = decoded.select(
         "event_time", "message_id", (~F.col(MALFORMED) & (F.col("ride_status") == "pickup")).alias("is_pickup")
     )
-    panes = fire_stream_panes(rows, "event_time", 60, lateness_seconds, counted="is_pickup")
+    panes = fire_stream_panes(
+        rows, "event_time", 60, lateness_seconds, counted="is_pickup", salt_buckets=salt_buckets, salt_by="message_id"
+    )
     out = panes.select(
         (F.col("window_end") - F.expr("INTERVAL 60 SECONDS")).alias("window_start"),
         "pane_index",
         "timing",
         F.col("value").cast("bigint").alias("pickups"),
         F.col("delta").cast("bigint").alias("delta"),
+        "salt",
+        "fire_watermark",
     )
     return _start(out, table, _ck(checkpoint_dir, "taxi"), available_now, processing_time)
 

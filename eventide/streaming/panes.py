@@ -169,17 +169,17 @@ def fire_stream_panes(
     )
 
 
-def merge_salted_panes(panes: DataFrame) -> DataFrame:
+def merge_salted_panes(panes: DataFrame, window_col: str = "window_end") -> DataFrame:
     """Add up the shares of salted keys into one pane sequence per window (batch read).
 
     Shares fired at the same watermark with the same timing form one pane;
     ``value`` is the cumulative sum of deltas, ``pane_index`` the position.
     """
-    shares = panes.groupBy("window_end", "fire_watermark", "timing").agg(F.sum("delta").alias("delta"))
+    shares = panes.groupBy(window_col, "fire_watermark", "timing").agg(F.sum("delta").alias("delta"))
     order = F.when(F.col("timing") == EARLY, 0).when(F.col("timing") == ON_TIME, 1).otherwise(2)
-    w = Window.partitionBy("window_end").orderBy("fire_watermark", order)
+    w = Window.partitionBy(window_col).orderBy("fire_watermark", order)
     return shares.select(
-        "window_end",
+        window_col,
         (F.row_number().over(w) - 1).cast("bigint").alias("pane_index"),
         "timing",
         F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("value"),
