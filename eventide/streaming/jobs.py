@@ -73,6 +73,28 @@ def _start_complete(df: DataFrame, table: str, checkpoint: str, available_now: b
     return writer.start()
 
 
+def replace_batch_partition(table: str, columns: list[str]):
+    """A ``foreachBatch`` writer that keeps each micro-batch in its own ``batch_id`` partition.
+
+    A batch re-run after a failure replaces its own partition instead of
+    adding its rows twice, so the sink is idempotent on the batch id.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        if not session.catalog.tableExists(table):
+            out = batch.select(*columns).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            out.write.partitionBy("batch_id").saveAsTable(table)
+            return
+        select = ", ".join(f"`{c}`" for c in columns)
+        session.sql(
+            f"INSERT OVERWRITE TABLE {table} PARTITION (batch_id = {int(batch_id)}) SELECT {select} FROM {{rows}}",
+            rows=batch,
+        )
+
+    return write
+
+
 # ----------------------------------------------------------------------------
 # Log messages
 # ----------------------------------------------------------------------------
@@ -300,11 +322,8 @@ def start_processing_time_firings(
     )
     out = agg.select(F.col("window.end").alias("window_end"), "pageviews", F.current_timestamp().alias("fire_time"))
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").saveAsTable(table)
-
     writer = out.writeStream.outputMode("update").option("checkpointLocation", _ck(checkpoint_dir, "firings"))
-    writer = writer.foreachBatch(append)
+    writer = writer.foreachBatch(replace_batch_partition(table, ["window_end", "pageviews", "fire_time"]))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=delay)
     return writer.start()
 
