@@ -153,8 +153,10 @@ def classified_messages(
 ) -> DataFrame:
     """Every counted delivery with ``window_start``, ``window_end``, ``watermark`` and ``status``.
 
-    A per-delivery answer needs the decoded rows twice (for the watermarks
-    and for the labels); aggregate reports use :func:`classified_cells`.
+    The decoded rows feed both the watermarks and the labels, so their four
+    narrow columns are checkpointed first (when the cluster names a
+    checkpoint folder) and payloads are parsed once.  Aggregate reports use
+    the smaller :func:`classified_cells`.
     """
     rows = counted_rows(messages, event, batch_seconds).select("message_id", "publish_time", "event_time", "batch")
     rows = cut_lineage(rows)
