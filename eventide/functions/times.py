@@ -76,13 +76,18 @@ def iso_millis_text(ts: Column) -> Column:
 def utc_instants(df: DataFrame, *cols: str) -> DataFrame:
     """Read zone-less timestamp columns as UTC instants (``timestamp``).
 
-    Archived times are stored as UTC wall-clock values without a zone.  A
-    plain cast would read them in the session time zone; shifting back by
-    that zone makes the result independent of the session setting.
+    Archived times are stored as UTC wall-clock values without a zone.  The
+    instant is rebuilt from the wall-clock fields in UTC, so the result does
+    not depend on the session time zone (a plain cast would read the value in
+    that zone, and shifting it back breaks around daylight-saving changes).
     """
     for c in cols:
         if isinstance(df.schema[c].dataType, T.TimestampNTZType):
-            df = df.withColumn(c, F.to_utc_timestamp(F.col(c).cast("timestamp"), F.current_timezone()))
+            v = F.col(c)
+            instant = F.make_timestamp(
+                F.year(v), F.month(v), F.dayofmonth(v), F.hour(v), F.minute(v), F.extract(F.lit("SECOND"), v), F.lit("UTC")
+            )
+            df = df.withColumn(c, instant)
     return df
 
 

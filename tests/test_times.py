@@ -72,3 +72,17 @@ def test_text_and_date_ignore_session_zone(spark):
     assert r[0] == "2024-03-01T23:30:00.000Z"
     assert r[1] == dt.date(2024, 3, 1)
     assert df.count() == 1
+
+
+def test_zone_less_times_are_read_as_utc(spark):
+    from eventide.functions.times import utc_instants
+
+    for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            df = spark.sql("SELECT TIMESTAMP_NTZ '2024-03-01 12:00:00' AS t, TIMESTAMP_NTZ '2024-07-01 23:30:00' AS u")
+            r = utc_instants(df, "t", "u").select(F.unix_micros("t").alias("t"), F.unix_micros("u").alias("u")).first()
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+        assert r.t == int((_ts(2024, 3, 1, 12) - _ts(1970, 1, 1)).total_seconds()) * 1_000_000, zone
+        assert r.u == int((_ts(2024, 7, 1, 23, 30) - _ts(1970, 1, 1)).total_seconds()) * 1_000_000, zone
