@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventide.functions.csv_records import decode_csv_records
 from eventide.functions.json_records import MALFORMED, decode_json_records, fail_on_malformed
-from eventide.functions.times import parse_attribute_time, parse_iso_timestamp
+from eventide.functions.times import parse_attribute_time, parse_iso_timestamp, utc_instants
 from eventide.operators.aggregates import byte_statistics
 from eventide.functions.formats import format_json_array
 from eventide.plans.weather import to_fahrenheit
@@ -106,6 +106,7 @@ def decode_message_stream(messages: DataFrame, quarantine: bool = True) -> DataF
     Without quarantine the first malformed payload stops the query.
     """
     keep = ["message_id", "publish_time", "payload", "attributes"]
+    messages = utc_instants(messages, "publish_time")
     decoded = decode_json_records(messages, "payload", LOG_FIELDS, keep=keep)
     decoded = decoded.select(
         "message_id",
@@ -405,7 +406,9 @@ def start_windowed_event_archive(
 
 
 def decode_ride_stream(messages: DataFrame) -> DataFrame:
+    """Decoded ride points with ``is_malformed``; zone-less times are read as UTC."""
     keep = ["message_id", "publish_time", "event_time", "payload"]
+    messages = utc_instants(messages, "publish_time", "event_time")
     return decode_json_records(messages, "payload", RIDE_FIELDS, keep=keep)
 
 
