@@ -73,3 +73,48 @@ def test_tokens_match_model(spark, lines):
     got = {r.id: r.t for r in df.select("id", split_whitespace(F.col("line")).alias("t")).collect()}
     for i, s in enumerate(lines):
         assert got[i] == java_split(s), json.dumps(s)
+
+
+T0 = __import__("datetime").datetime(2024, 1, 1)
+
+
+@st.composite
+def message_stream(draw):
+    """Made-up deliveries: arrival hour, event second, and whether the payload is broken."""
+    n = draw(st.integers(1, 40))
+    return [
+        (draw(st.integers(0, 5)), draw(st.integers(0, 6 * 3600)), draw(st.booleans()) and draw(st.booleans()))
+        for _ in range(n)
+    ]
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(message_stream(), st.sampled_from([60, 600]), st.sampled_from([0, 300, 3600]))
+def test_panes_match_model(spark, stream, window_seconds, lateness_seconds):
+    import collections
+    import datetime as dt
+
+    from eventide.plans import messages
+    from eventide.schemas import LOG_MESSAGE_SCHEMA
+
+    rows, model_rows = [], []
+    for i, (hour, second, broken) in enumerate(stream):
+        arrival = T0 + dt.timedelta(hours=hour, seconds=i)
+        event = T0 + dt.timedelta(seconds=second)
+        ms = int((event - dt.datetime(1970, 1, 1)).total_seconds() * 1000)
+        rows.append((i, arrival, "{" if broken else "{}", (str(ms), None)))
+        model_rows.append({"message_id": i, "arrival": arrival, "event": event, "counts": not broken, "moves": not broken})
+    df = spark.createDataFrame(rows, LOG_MESSAGE_SCHEMA)
+    classified, panes = models.replay(model_rows, window_seconds, lateness_seconds)
+    got = collections.Counter(
+        tuple(r) for r in messages.late_row_classification(df, window_seconds, lateness_seconds).collect()
+    )
+    want = collections.Counter(
+        (r["message_id"], r["arrival"], r["window_end"], r["watermark"], r["status"]) for r in classified
+    )
+    assert got == want
+    got_panes = collections.defaultdict(list)
+    for r in messages.traffic_panes(df, window_seconds, lateness_seconds).collect():
+        got_panes[r.window_end].append((r.pane_index, r.timing, r.pageviews, r.delta))
+    want_panes = {k: [(i, t, v, d) for i, (t, v, d) in enumerate(p)] for k, p in panes.items()}
+    assert {k: sorted(v) for k, v in got_panes.items()} == want_panes
