@@ -4,7 +4,8 @@ Every job takes a streaming DataFrame (see :mod:`eventide.sources.messages`),
 decodes it with the same column expressions as the batch jobs, and starts one
 or more checkpointed queries.  Checkpoints make restarts exactly-once: file
 and table sinks commit each micro-batch once, and ``foreachBatch`` sinks
-overwrite with the complete result, so a replayed batch writes the same rows.
+either overwrite with the complete result or replace their own batch's
+partition, so a replayed batch writes the same rows again, not twice.
 
 Event-time rules: a micro-batch's watermark is the largest event time of
 earlier batches.  The windowed aggregations run with
@@ -26,10 +27,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.functions.csv_records import decode_csv_records
+from eventide.functions.formats import format_json_array
 from eventide.functions.json_records import MALFORMED, decode_json_records, fail_on_malformed
 from eventide.functions.times import parse_attribute_time, parse_iso_timestamp, utc_instants
 from eventide.operators.aggregates import byte_statistics
-from eventide.functions.formats import format_json_array
 from eventide.plans.weather import to_fahrenheit
 from eventide.schemas import LOG_FIELDS, RIDE_FIELDS, WEATHER_FIELDS
 from eventide.sinks.tables import write_table_append_stream
