@@ -171,24 +171,37 @@ def ip_traffic(logs: DataFrame) -> DataFrame:
     return out.select("ip", "pageviews", "users", "total_bytes")
 
 
-def distinct_users_per_minute(logs: DataFrame) -> DataFrame:
+def distinct_users_per_minute(logs: DataFrame, rsd: float | None = None) -> DataFrame:
     """Per minute: page views and the number of distinct non-null user ids.
 
-    The count is exact, in two aggregation steps: page views per (minute,
-    user) with map-side combining, then per minute the sum of views and the
-    number of non-null users.  No minute's users are gathered in one place,
-    and it meets any error bound an estimate would be held to.
+    By default the count is exact, in two aggregation steps: page views per
+    (minute, user) with map-side combining, then per minute the sum of views
+    and the number of non-null users.  No minute's users are gathered in one
+    place, and the result meets any error bound an estimate would be held to.
+    With ``rsd`` the users are estimated by HyperLogLog++ with that relative
+    standard deviation instead: one pass and a fixed-size sketch per minute.
     """
     timed = timed_records(logs).withColumn("minute", window_start(F.col("event_time"), 60))
+    if rsd is not None:
+        return timed.groupBy("minute").agg(
+            F.count(F.lit(1)).alias("pageviews"), F.approx_count_distinct("user_id", rsd).alias("users")
+        )
     per_user = timed.groupBy("minute", "user_id").agg(F.count(F.lit(1)).alias("n"))
     return per_user.groupBy("minute").agg(
         F.sum("n").cast("bigint").alias("pageviews"), F.count("user_id").alias("users")
     )
 
 
-def distinct_ips_per_user(logs: DataFrame) -> DataFrame:
-    """Per non-null user id: page views and the number of distinct non-null ip texts (exact, two steps)."""
+def distinct_ips_per_user(logs: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Per non-null user id: page views and the number of distinct non-null ip texts.
+
+    Exact in two steps by default; with ``rsd`` estimated by HyperLogLog++.
+    """
     known = logs.where(F.col("user_id").isNotNull())
+    if rsd is not None:
+        return known.groupBy("user_id").agg(
+            F.count(F.lit(1)).alias("pageviews"), F.approx_count_distinct("ip", rsd).alias("ips")
+        )
     per_ip = known.groupBy("user_id", "ip").agg(F.count(F.lit(1)).alias("n"))
     return per_ip.groupBy("user_id").agg(F.sum("n").cast("bigint").alias("pageviews"), F.count("ip").alias("ips"))
 

@@ -187,3 +187,15 @@ def test_sampling_before_decoding_keeps_the_same_lines(spark, case):
     after = sorted(r.line_id for r in logs.sample_log_lines(logs.log_records(lines), 0.2, seed=11).collect())
     before = sorted(r.line_id for r in logs.sample_lines_then_decode(lines, 0.2, seed=11).collect())
     assert after == before
+
+
+def test_sketch_estimates_stay_within_bounds(spark, case):
+    folder, lines, _, _ = case
+    acc = logs.log_records(lines)
+    exact = {r.minute: r.users for r in logs.distinct_users_per_minute(acc).collect()}
+    approx = {r.minute: r.users for r in logs.distinct_users_per_minute(acc, rsd=0.01).collect()}
+    assert set(exact) == set(approx)
+    assert all(abs(approx[k] - v) <= max(1, 0.05 * v) for k, v in exact.items())
+    ips = {r.user_id: r.ips for r in logs.distinct_ips_per_user(acc).collect()}
+    ips_approx = {r.user_id: r.ips for r in logs.distinct_ips_per_user(acc, rsd=0.01).collect()}
+    assert all(abs(ips_approx[k] - v) <= max(1, 0.05 * v) for k, v in ips.items())
