@@ -118,3 +118,49 @@ def test_panes_match_model(spark, stream, window_seconds, lateness_seconds):
         got_panes[r.window_end].append((r.pane_index, r.timing, r.pageviews, r.delta))
     want_panes = {k: [(i, t, v, d) for i, (t, v, d) in enumerate(p)] for k, p in panes.items()}
     assert {k: sorted(v) for k, v in got_panes.items()} == want_panes
+
+
+@st.composite
+def ride_stream(draw):
+    """Made-up ride deliveries: arrival hour, event second, status, and whether the payload is broken."""
+    n = draw(st.integers(1, 40))
+    statuses = st.sampled_from(["pickup", "enroute", "dropoff", "Pickup"])
+    return [
+        (draw(st.integers(0, 5)), draw(st.integers(0, 6 * 3600)), draw(statuses), draw(st.booleans()) and draw(st.booleans()))
+        for _ in range(n)
+    ]
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(ride_stream(), st.sampled_from([0, 60, 900]))
+def test_taxi_counts_match_model(spark, stream, lateness_seconds):
+    import collections
+    import datetime as dt
+
+    from eventide.plans import rides
+    from eventide.schemas import RIDE_MESSAGE_SCHEMA
+
+    rows, model_rows = [], []
+    for i, (hour, second, status, broken) in enumerate(stream):
+        arrival = T0 + dt.timedelta(hours=hour, seconds=i)
+        event = T0 + dt.timedelta(seconds=second)
+        payload = '{"ride_status":"' + status + '","passenger_count":2' + ("" if broken else "}")
+        rows.append((i, arrival, event, payload))
+        pickup = not broken and status == "pickup"
+        model_rows.append({"message_id": i, "arrival": arrival, "event": event, "counts": pickup, "moves": True})
+    df = spark.createDataFrame(rows, RIDE_MESSAGE_SCHEMA)
+    classified, panes = models.replay(model_rows, 60, lateness_seconds)
+    want = collections.defaultdict(lambda: [0, 0])
+    for r in classified:
+        if r["status"] != "dropped":
+            want[r["window_start"]][1] += 1
+            want[r["window_start"]][0] += r["status"] == "on_time"
+    got = {r.window_start: (r.on_time_pickups, r.final_pickups) for r in rides.taxi_pickup_counts(df, lateness_seconds).collect()}
+    assert got == {k: tuple(v) for k, v in want.items()}
+    got_p = sorted((r.window_start, r.pane_index, r.timing, r.pickups) for r in rides.taxi_pickup_panes(df, lateness_seconds).collect())
+    want_p = sorted(
+        (k - dt.timedelta(seconds=60), i, t, v) for k, p in panes.items() for i, (t, v, _) in enumerate(p)
+    )
+    assert got_p == want_p
+    dropped = sorted(r.message_id for r in rides.taxi_late_pickups(df, lateness_seconds).collect())
+    assert dropped == sorted(r["message_id"] for r in classified if r["status"] == "dropped")
