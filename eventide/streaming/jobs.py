@@ -283,16 +283,35 @@ def start_early_firing_panes(
     checkpoint_dir: str | None = None,
     window_seconds: float = 60,
     lateness_days: float = 1,
+    salt_buckets: int = 1,
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Window counts with early firings: a cumulative ``EARLY`` pane after each micro-batch
-    that adds on-time messages, then the ``ON_TIME`` and ``LATE`` panes."""
+    that adds on-time messages, then the ``ON_TIME`` and ``LATE`` panes.
+
+    With ``salt_buckets > 1`` read the table through
+    :func:`eventide.streaming.panes.merge_salted_panes`.
+    """
     checkpoint_dir = job_checkpoint(spark, "early_firing_panes", checkpoint_dir)
     counted = counted_messages(decode_message_stream(messages, quarantine=True)).select("event_time", "message_id")
-    panes = fire_stream_panes(counted, "event_time", window_seconds, lateness_days * 86400, emit_early=True)
+    panes = fire_stream_panes(
+        counted,
+        "event_time",
+        window_seconds,
+        lateness_days * 86400,
+        salt_buckets=salt_buckets,
+        salt_by="message_id",
+        emit_early=True,
+    )
     out = panes.select(
-        "window_end", "pane_index", "timing", F.col("value").cast("bigint").alias("pageviews"), "fire_watermark"
+        "window_end",
+        "pane_index",
+        "timing",
+        F.col("value").cast("bigint").alias("pageviews"),
+        F.col("delta").cast("bigint").alias("delta"),
+        "salt",
+        "fire_watermark",
     )
     return _start(out, pane_table, _ck(checkpoint_dir, "early"), available_now, processing_time)
 

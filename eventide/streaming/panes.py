@@ -79,7 +79,9 @@ def _pane_handler(window_ms: int, lateness_ms: int, emit_early: bool):
         out = []
         if wm >= end and not fired:
             if seen and on > 0:
-                out.append((end, salt, wm, nxt, ON_TIME, on, on))
+                # With early firings every on-time row was already reported
+                # by an EARLY pane, so the ON_TIME pane adds nothing new.
+                out.append((end, salt, wm, nxt, ON_TIME, on, 0.0 if emit_early else on))
                 nxt += 1
             fired = True
         add = 0.0
