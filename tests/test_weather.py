@@ -130,3 +130,13 @@ def test_export_lines_round_trip(spark, data_dir, scratch):
     assert back == sorted(r.line for r in weather.weather_statistics_lines(lines).collect())
     assert len([f for f in os.listdir(path) if f.startswith("part-")]) <= 3
     assert weather.weather_statistics_lines(lines).where(F.col("line").isNull()).count() == 0
+
+
+def test_json_array_escapes_and_keeps_non_ascii(spark):
+    from eventide.functions.formats import format_json_array
+
+    # Made-up station name with a quote, a backslash and non-ASCII letters.
+    df = spark.createDataFrame([('Stätion "Öst" \\\\ 3', 1.5, None)], "s string, x double, y double")
+    text = df.select(format_json_array((F.col("s"), "string"), (F.col("x"), "number"), (F.col("y"), "number"))).first()[0]
+    assert json.loads(text) == ['Stätion "Öst" \\\\ 3', 1.5, None]
+    assert "ä" in text and "Ö" in text
