@@ -10,7 +10,9 @@ def write_table_overwrite(df: DataFrame, table: str, fmt: str = "parquet", path:
     """Create ``table`` if absent and replace its rows with ``df``.
 
     The schema follows the data.  Files are committed only when every task
-    succeeds, so a failed job leaves no partial output behind.
+    succeeds, so a failed job leaves no partial files; replacing an existing
+    table may drop it first, which is why the strict jobs check their input
+    for malformed records before they write.
     """
     writer = df.write.mode("overwrite").format(fmt)
     if path:
