@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job relies on: UTC event times, adaptive execution (runtime
 # re-planning, skew-join splitting and broadcast of small sides whose size is
@@ -68,3 +69,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if df.sparkSession.sparkContext.getCheckpointDir() is None:
         return df
     return df.checkpoint(eager=True)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Materialise a summary table and mark it for broadcasting if it has few rows.
+
+    For join sides that are expected to stay small (one row per source, hour
+    or bucket).  The row count decides: beyond ``max_rows`` the table is
+    returned unmarked and the join shuffles as usual.
+    """
+    df = cut_lineage(df)
+    return F.broadcast(df) if df.count() <= max_rows else df
