@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from hashlib import sha256
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +51,7 @@ def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Send each text of a batch to its owner once, however many copies there are."""
     for batch in batches:
         groups = pa.Table.from_batches([batch]).group_by(["key", "text"])
-        found = groups.aggregate([("id", "max"), ("id", "count")])
+        found = groups.aggregate([("id", "max"), ("id", "count", pc.CountOptions(mode="all"))])
         found = found.select(["key", "text", "id_max", "id_count"]).rename_columns(["key", "text", "keep_id", "n"])
         yield from found.to_batches()
 
@@ -68,8 +69,9 @@ def own_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if k != key:
                 out += entries()
                 key, chain = k, {}
-            best, total = chain.get(text, (keep_id, 0))
-            chain[text] = (max(best, keep_id), total + n)
+            best, total = chain.get(text, (None, 0))
+            ids = [i for i in (best, keep_id) if i is not None]
+            chain[text] = (max(ids, default=None), total + n)
         yield _index_rows(out)
     yield _index_rows(entries())
 
