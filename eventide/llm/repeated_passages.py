@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.words import mix, window_hashes, windows_inside, word_blocks
-from eventide.session import broadcast_if_small
 from eventide.sources import read_table
 
 MIN_WORDS = 20
@@ -184,7 +183,7 @@ def cut_repeated_passages(
     text = F.col(f"`{text_col}`").cast("string")
     factors = find_factors(docs.select(doc_id.alias("id"), text.alias("text")), min_words)
     factors = factors.groupBy(F.col("id").alias("__id")).agg(F.collect_list(F.struct("start", "n")).alias("__factors"))
-    joined = docs.join(broadcast_if_small(factors), doc_id == F.col("__id"), "left")
+    joined = docs.join(factors, doc_id == F.col("__id"), "left")
 
     def cut(texts: pa.Array, factors: pa.Array) -> pa.Array:
         return cut_factors(texts, factors, min_words)
