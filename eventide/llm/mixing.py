@@ -80,7 +80,7 @@ def _pair(state: Column, x: Column, seed: int) -> Column:
     return F.when(i.isNull(), first.cast(_STATE)).otherwise(nxt.cast(_STATE))
 
 
-def round_copies(units: DataFrame, largest: int, seed: int = 0, block: int = BLOCK) -> DataFrame:
+def round_copies(units: DataFrame, largest: int, seed: int = 0) -> DataFrame:
     """Round the fraction ``p`` of each unit to ``up`` (0 or 1), keeping each source's words.
 
     ``units``: ``source``, ``id``, ``size``, ``weight`` (words of all its rows),
@@ -90,9 +90,9 @@ def round_copies(units: DataFrame, largest: int, seed: int = 0, block: int = BLO
     settled = []
     level = 0
     while True:
-        last = largest <= block
-        largest = math.ceil(largest / block)
-        blocks = F.ceil(F.col("n_units") / float(block) ** (level + 1))
+        last = largest <= BLOCK
+        largest = math.ceil(largest / BLOCK)
+        blocks = F.ceil(F.col("n_units") / float(BLOCK) ** (level + 1))
         key = F.pmod(F.xxhash64(F.lit(seed), F.lit(level), "id", "size"), blocks)
         folded = (
             units.groupBy("source", "n_units", key.alias("block"))
