@@ -16,14 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional fraction.
-DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 _WS = "[ \\t\\n\\x0B\\f\\r]"
 
 
 def clean_field(field: Column) -> Column:
     """Trim surrounding white space, then one pair of enclosing double quotes."""
-    trimmed = F.regexp_replace(field, f"^{_WS}+|{_WS}+$", "")
-    return F.regexp_replace(trimmed, '^"(.*)"$', "$1")
+    trimmed = F.regexp_replace(field, rf"^{_WS}+|{_WS}+\z", "")
+    return F.regexp_replace(trimmed, r'(?s)^"(.*)"\z', "$1")
 
 
 def decode_csv_records(

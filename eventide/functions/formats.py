@@ -13,7 +13,8 @@ def celsius_to_fahrenheit(c: Column) -> Column:
 
 def json_string(value: Column) -> Column:
     """A string as a JSON string literal (escaped, non-ASCII kept); null as ``null``."""
-    return F.coalesce(F.regexp_extract(F.to_json(F.array(value)), r"^\[(.*)\]$", 1), F.lit("null"))
+    one = F.to_json(F.array(value))
+    return F.coalesce(F.substring(one, F.lit(2), F.length(one) - 2), F.lit("null"))
 
 
 def json_number(value: Column) -> Column:

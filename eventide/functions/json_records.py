@@ -12,8 +12,9 @@ It is **accepted** with missing or unknown keys, explicit nulls, unquoted
 keys, text after the closing brace, and longs written as whole-number
 strings or with a ``.0`` fraction.
 
-How: Spark's JSON reader parses every field as *text* (numbers keep their
-literal form, nested values their JSON text) in permissive mode with a
+How: Spark's JSON reader parses ``bigint`` fields as decimals and every other
+field as *text* (nested values keep their JSON text; a fraction in a text field
+may be written in another form, ``1.10`` as ``1.1``) in permissive mode with a
 corrupt-record column.  The declared types are then applied with ``try_cast``
 so the decision above stays in column expressions that run inside the scan
 stage, on executors, with no Python.
@@ -34,13 +35,14 @@ _JSON_OPTIONS = {
     "allowUnquotedFieldNames": "true",
 }
 
-# Largest magnitude a double may have and still convert to a long.
-_LONG_LIMIT = 9.223372036854775e18
+# Longs are read as decimals: exact over the whole range, whole numbers written with ".0" included.
+_LONG_TEXT = "decimal(38,18)"
 
 
 def _text_schema(fields: list[tuple[str, str]]) -> T.StructType:
+    kinds = {"bigint": T.DecimalType(38, 18)}
     return T.StructType(
-        [T.StructField(name, T.StringType(), True) for name, _ in fields]
+        [T.StructField(name, kinds.get(kind, T.StringType()), True) for name, kind in fields]
         + [T.StructField(CORRUPT, T.StringType(), True)]
     )
 
@@ -48,16 +50,11 @@ def _text_schema(fields: list[tuple[str, str]]) -> T.StructType:
 def whole_number(text: Column) -> Column:
     """A long from number text, or null when it is not a whole number in range.
 
-    ``"12"``, ``12``, ``12.0`` and ``1e3`` give a long; ``1.5``, ``"x"`` and
+    ``"12"``, ``12``, ``12.0`` and ``1e3`` give a long; ``1.5``, ``"12d"`` and
     ``true`` give null.
     """
-    as_long = text.try_cast("bigint")
-    as_double = text.try_cast("double")
-    from_double = F.when(
-        (as_double == F.floor(as_double)) & (F.abs(as_double) < F.lit(_LONG_LIMIT)),
-        as_double.cast("bigint"),
-    )
-    return F.coalesce(as_long, from_double)
+    value = text.try_cast(_LONG_TEXT)
+    return F.when(value.try_cast("bigint") == value, value.try_cast("bigint"))
 
 
 def typed_value(text: Column, kind: str) -> Column:
@@ -72,18 +69,14 @@ def typed_value(text: Column, kind: str) -> Column:
 
 
 def parse_json_text(df: DataFrame, text_col: str, fields: list[tuple[str, str]], into: str = "_json") -> DataFrame:
-    """Add ``into``: the payload parsed with every field as text (one parse per row)."""
+    """Add ``into``: the payload parsed with fields as text or decimals (one parse per row)."""
     return df.withColumn(into, F.from_json(F.col(text_col), _text_schema(fields), _JSON_OPTIONS))
 
 
 def _typed_sql(ref: str, kind: str) -> str:
     """SQL text of :func:`typed_value` for a field reference."""
     if kind == "bigint":
-        d = f"try_cast({ref} AS DOUBLE)"
-        return (
-            f"coalesce(try_cast({ref} AS BIGINT), CASE WHEN {d} = floor({d}) AND abs({d}) < {_LONG_LIMIT!r} "
-            f"THEN CAST({d} AS BIGINT) END)"
-        )
+        return f"CASE WHEN try_cast({ref} AS BIGINT) = {ref} THEN try_cast({ref} AS BIGINT) END"
     if kind == "double":
         return f"try_cast({ref} AS DOUBLE)"
     if kind == "string":

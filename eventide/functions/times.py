@@ -8,9 +8,11 @@ from pyspark.sql import types as T
 
 # ISO-8601 date and time with a 'T', optional fraction and a required zone:
 # 'Z' or a numeric offset (+hh:mm, +hhmm or +hh).
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)$"
+ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)\z"
 # Epoch milliseconds written as decimal digits.
-EPOCH_MILLIS_PATTERN = r"^-?\d{1,18}$"
+EPOCH_MILLIS_PATTERN = r"^-?\d{1,18}\z"
+# Timestamps count microseconds in a long.
+MAX_EPOCH_MILLIS = (2**63 - 1) // 1000
 
 
 def to_millis(ts: Column) -> Column:
@@ -28,8 +30,9 @@ def parse_iso_timestamp(text: Column) -> Column:
 
 
 def parse_epoch_millis(text: Column) -> Column:
-    """Epoch-millisecond digits to a timestamp, else null."""
-    return F.when(text.rlike(EPOCH_MILLIS_PATTERN), F.timestamp_millis(text.cast("bigint")))
+    """Epoch-millisecond digits to a timestamp; null for other text and for times out of range."""
+    millis = F.when(text.rlike(EPOCH_MILLIS_PATTERN), text.try_cast("bigint"))
+    return F.timestamp_millis(F.when(F.abs(millis) <= MAX_EPOCH_MILLIS, millis))
 
 
 def parse_attribute_time(text: Column) -> Column:

@@ -18,7 +18,7 @@ WHITESPACE_CLASS = "[ \\t\\n\\x0B\\f\\r]"
 
 def split_whitespace(line: Column) -> Column:
     """Array of tokens of ``line`` (see the module rules)."""
-    trimmed = F.regexp_replace(line, WHITESPACE_CLASS + "+$", "")
+    trimmed = F.regexp_replace(line, WHITESPACE_CLASS + r"+\z", "")
     return (
         F.when(line == F.lit(""), F.array(F.lit("")))
         .when(trimmed == F.lit(""), F.array().cast("array<string>"))

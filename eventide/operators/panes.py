@@ -24,8 +24,8 @@ live job.  The plan is
 2. ``batch_watermarks``: the maximum event time per batch, then a running
    maximum over batches.  That table has one row per batch (per hour of
    arrival), so its size is bounded by the time span, not by the data;
-   adaptive execution broadcasts it when its measured size is small and
-   falls back to a shuffle join otherwise.
+   it is computed first, counted, and broadcast if it is small; otherwise the
+   join shuffles.
 3. ``classify_cells`` / ``classify_lateness``: a join on the batch key and
    column arithmetic give each cell (or row) its status.
 4. ``fire_panes``: window functions over each window's few batch rows turn
@@ -38,6 +38,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.times import add_seconds, window_start
+from eventide.session import broadcast_if_small
 
 ON_TIME = "ON_TIME"
 LATE = "LATE"
@@ -66,7 +67,7 @@ def batch_watermarks(
         ev = F.when(F.col(contributes), ev)
     per_batch = df.groupBy(batch_col).agg(F.max(ev).alias("_batch_max"))
     earlier = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
-    return per_batch.select(batch_col, F.max("_batch_max").over(earlier).alias(watermark_col))
+    return broadcast_if_small(per_batch.select(batch_col, F.max("_batch_max").over(earlier).alias(watermark_col)))
 
 
 def with_watermarks(

@@ -16,7 +16,6 @@ Functions named ``*_from_tables`` take ``(spark, folder)`` and read the
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +30,7 @@ from eventide.sources.tables import read_table
 from eventide.sources.text_files import read_text_lines
 
 LOG_COLUMNS = [name for name, _ in LOG_FIELDS]
-BLANK_PATTERN = r"^\s*$"
+BLANK_PATTERN = r"^\s*\z"
 
 
 # ----------------------------------------------------------------------------
@@ -279,7 +278,13 @@ def log_file_validation(lines: DataFrame) -> DataFrame:
 
 
 def repeated_log_lines(lines: DataFrame) -> DataFrame:
-    """Lines occurring more than once (byte for byte), with their count and first line id."""
+    """Lines occurring more than once (byte for byte), with their count and first line id.
+
+    Lines are counted by digest first; only those met twice are then grouped by their text.
+    """
+    digested = lines.withColumn("digest", F.xxhash64("line"))
+    repeated = digested.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("digest")
+    lines = digested.join(repeated, "digest", "left_semi")
     counts = lines.groupBy("line").agg(F.count(F.lit(1)).alias("occurrences"), F.min("line_id").alias("first_line_id"))
     return counts.where(F.col("occurrences") >= 2)
 
@@ -290,7 +295,7 @@ def repeated_log_lines(lines: DataFrame) -> DataFrame:
 
 
 def log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "log_lines", spread_by="line_id")
+    return read_table(spark, folder, "log_lines")
 
 
 def accepted_logs(spark: SparkSession, folder: str) -> DataFrame:
@@ -399,10 +404,6 @@ def read_log_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     )
 
 
-def _decode_once(lines: DataFrame) -> DataFrame:
-    return decode_log_lines(lines, keep=["line_id", "line"]).persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def run_log_report(
     lines: DataFrame,
     table: str,
@@ -418,21 +419,17 @@ def run_log_report(
     Strict (``quarantine=False``): a malformed line raises
     :class:`MalformedInputError` before anything is written.  With quarantine
     on, malformed lines are written unchanged as text in ``shards`` files under
-    ``quarantine_path``.  The decoded rows are persisted (memory, spilling to
-    disk) for the duration of the writes and released afterwards; a lost
-    executor's share is recomputed from the input.
+    ``quarantine_path``.  The decoded rows are kept in the shared checkpoint folder
+    meanwhile, so that a lost executor's share is read back.
     """
-    decoded = _decode_once(lines)
-    try:
-        bad = decoded.where(F.col(MALFORMED))
-        if not quarantine and bad.limit(1).count() > 0:
-            raise MalformedInputError("input holds malformed log lines; nothing was written")
-        records = decoded.where(~F.col(MALFORMED)).select("line_id", *LOG_COLUMNS)
-        write_table_overwrite(report(records) if report else records, table)
-        if quarantine and quarantine_path:
-            write_text_sharded(bad.select("line"), quarantine_path, shards, col="line", mode=mode)
-    finally:
-        decoded.unpersist()
+    decoded = cut_lineage(decode_log_lines(lines, keep=["line_id", "line"]))
+    bad = decoded.where(F.col(MALFORMED))
+    if not quarantine and not bad.isEmpty():
+        raise MalformedInputError("input holds malformed log lines; nothing was written")
+    records = decoded.where(~F.col(MALFORMED)).select("line_id", *LOG_COLUMNS)
+    write_table_overwrite(report(records) if report else records, table)
+    if quarantine and quarantine_path:
+        write_text_sharded(bad.select("line"), quarantine_path, shards, col="line", mode=mode)
 
 
 def run_log_etl(lines: DataFrame, table: str, quarantine_path: str | None = None, quarantine: bool = False) -> None:

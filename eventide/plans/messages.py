@@ -5,7 +5,7 @@ are judged like log lines (:mod:`eventide.functions.json_records`).  Event
 time comes from ``attributes.timestamp`` (epoch milliseconds or ISO-8601),
 or, for the SQL job, from the payload's ``timestamp`` field.
 
-The streaming jobs in :mod:`eventide.streaming.traffic` read messages in
+The streaming jobs in :mod:`eventide.streaming.jobs` read messages in
 arrival order in micro-batches.  The functions here compute, as one batch job
 over the archived messages, exactly what those jobs append when the stream is
 cut into micro-batches by arrival hour (``batch_seconds``).  Watermarks,
@@ -92,16 +92,18 @@ def message_event_times(messages: DataFrame) -> DataFrame:
 def message_redeliveries(messages: DataFrame) -> DataFrame:
     """Message ids delivered more than once: deliveries, first and last arrival, identical payloads.
 
-    ``same_payload`` is exact: all payloads of an id are byte-identical when
-    the least equals the greatest (strings compare byte by byte).  Both are
-    kept by the partial aggregate, so no id's payloads are gathered.
+    Payloads are compared by two independent 64-bit digests, which the partial
+    aggregate keeps as least and greatest value; no payload is shuffled.
     """
-    p = F.col("payload")
+    digests = [F.xxhash64("payload"), F.xxhash64(F.lit("again"), "payload")]
+    same = F.count("payload") == F.count(F.lit(1))
+    for digest in digests:
+        same = same & (F.min(digest) == F.max(digest))
     per_id = messages.groupBy("message_id").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.min("publish_time").alias("first_publish"),
         F.max("publish_time").alias("last_publish"),
-        ((F.min(p) == F.max(p)) & (F.count(p) == F.count(F.lit(1)))).alias("same_payload"),
+        same.alias("same_payload"),
     )
     return per_id.where(F.col("deliveries") >= 2)
 
@@ -398,7 +400,7 @@ def malformed_messages_per_hour(messages: DataFrame) -> DataFrame:
 
 
 def log_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return utc_instants(read_table(spark, folder, "log_messages", spread_by="message_id"), "publish_time")
+    return utc_instants(read_table(spark, folder, "log_messages"), "publish_time")
 
 
 def decode_log_messages_from_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -153,7 +153,7 @@ def taxi_passengers_per_window(
 
 
 def ride_messages(spark: SparkSession, folder: str) -> DataFrame:
-    table = read_table(spark, folder, "ride_messages", spread_by="message_id")
+    table = read_table(spark, folder, "ride_messages")
     return utc_instants(table, "publish_time", "event_time")
 
 

@@ -45,15 +45,10 @@ def sql_minute_traffic(spark: SparkSession, logs: DataFrame) -> DataFrame:
 def run_sql_user_traffic(spark: SparkSession, lines: DataFrame, aggregate_table: str, raw_table: str) -> None:
     """Overwrite the per-user table and a raw table of every accepted record, decoding once.
 
-    The decoded records are persisted (memory, spilling to disk) so both
-    writes read one decoding; the cache is released afterwards.
+    The per-user table is computed from the raw table just written.
     """
-    decoded = log_records(lines, quarantine=True).persist()
-    try:
-        write_table_overwrite(decoded, raw_table)
-        write_table_overwrite(sql_user_traffic(spark, decoded), aggregate_table)
-    finally:
-        decoded.unpersist()
+    write_table_overwrite(log_records(lines, quarantine=True), raw_table)
+    write_table_overwrite(sql_user_traffic(spark, spark.table(raw_table)), aggregate_table)
 
 
 def run_sql_minute_traffic(spark: SparkSession, lines: DataFrame, table: str) -> None:

@@ -7,28 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread_by: str | None = None) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<folder>/<name>.parquet``.
 
     Parquet keeps column pruning and filter pushdown at the scan, so jobs
-    only read the columns they use.  With ``spread_by`` the rows are spread
-    over the cluster by that column (see :func:`spread_small_input`).
+    only read the columns they use.  Rows stay in the tasks that scan them.
     """
-    df = spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
-    return spread_small_input(df, spread_by) if spread_by else df
-
-
-def spread_small_input(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition ``df`` by ``key`` when its scan plans fewer tasks than the cluster has cores.
-
-    A table written as one file with one row group scans in a single task,
-    which would leave JSON or CSV decoding on one core.  A large table is
-    split into many scan tasks already and is returned unchanged, so no
-    shuffle of raw input is added at scale.  Hashing a column (rather than
-    round-robin) keeps the placement deterministic across task retries
-    without a sort.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    return df.repartition(parallelism, key)
+    return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))

@@ -243,7 +243,7 @@ def start_stream_traffic_late(
     checkpoint_dir: str | None = None,
     window_seconds: float = 60,
     lateness_days: float = 1,
-    salt_buckets: int = 1,
+    salt_buckets: int = 8,
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> list[StreamingQuery]:
@@ -268,6 +268,7 @@ def start_stream_traffic_late(
         F.col("delta").cast("bigint").alias("delta"),
         "salt",
         "fire_watermark",
+        "fire_time",
     )
     bad = decoded.where(F.col(MALFORMED)).select("message_id", F.col("payload").alias("value"))
     return [
@@ -283,7 +284,7 @@ def start_early_firing_panes(
     checkpoint_dir: str | None = None,
     window_seconds: float = 60,
     lateness_days: float = 1,
-    salt_buckets: int = 1,
+    salt_buckets: int = 8,
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> StreamingQuery:
@@ -312,6 +313,7 @@ def start_early_firing_panes(
         F.col("delta").cast("bigint").alias("delta"),
         "salt",
         "fire_watermark",
+        "fire_time",
     )
     return _start(out, pane_table, _ck(checkpoint_dir, "early"), available_now, processing_time)
 
@@ -458,7 +460,7 @@ def start_taxi_pickup_panes(
     table: str,
     checkpoint_dir: str | None = None,
     lateness_seconds: float = 60,
-    salt_buckets: int = 1,
+    salt_buckets: int = 8,
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> StreamingQuery:
@@ -483,6 +485,7 @@ def start_taxi_pickup_panes(
         F.col("delta").cast("bigint").alias("delta"),
         "salt",
         "fire_watermark",
+        "fire_time",
     )
     return _start(out, table, _ck(checkpoint_dir, "taxi"), available_now, processing_time)
 

@@ -24,7 +24,7 @@ How it works, for window size ``S`` and lateness ``L``:
 Rows of one key arrive as an iterator of Arrow batches, so the handler's
 memory does not grow with a window's size.  With ``salt_buckets > 1`` a hot
 window is split over that many keys (and tasks); each emits its share as
-deltas tagged with the firing watermark, and :func:`merge_salted_panes` adds
+deltas tagged with the time of the micro-batch, and :func:`merge_salted_panes` adds
 the shares up when the pane table is read.
 """
 
@@ -47,6 +47,7 @@ PANE_SCHEMA = T.StructType(
         T.StructField("window_end_ms", T.LongType()),
         T.StructField("salt", T.IntegerType()),
         T.StructField("fire_watermark_ms", T.LongType()),
+        T.StructField("fire_time_ms", T.LongType()),
         T.StructField("pane_index", T.LongType()),
         T.StructField("timing", T.StringType()),
         T.StructField("value", T.DoubleType()),
@@ -71,6 +72,8 @@ def _pane_handler(window_ms: int, lateness_ms: int, emit_early: bool):
         end = int(key[0])
         salt = int(key[1])
         wm = int(state.getCurrentWatermarkMs()) + delay
+        # The same for all keys of a micro-batch, and for the batch when it is replayed.
+        now = int(state.getCurrentProcessingTimeMs())
         if state.exists:
             on, late, fired, nxt, seen = state.get
             on, late, nxt = float(on), float(late), int(nxt)
@@ -81,7 +84,7 @@ def _pane_handler(window_ms: int, lateness_ms: int, emit_early: bool):
             if seen and on > 0:
                 # With early firings every on-time row was already reported
                 # by an EARLY pane, so the ON_TIME pane adds nothing new.
-                out.append((end, salt, wm, nxt, ON_TIME, on, 0.0 if emit_early else on))
+                out.append((end, salt, wm, now, nxt, ON_TIME, on, 0.0 if emit_early else on))
                 nxt += 1
             fired = True
         add = 0.0
@@ -100,12 +103,12 @@ def _pane_handler(window_ms: int, lateness_ms: int, emit_early: bool):
                 on += add
                 seen = True
                 if emit_early:
-                    out.append((end, salt, wm, nxt, EARLY, on, add))
+                    out.append((end, salt, wm, now, nxt, EARLY, on, add))
                     nxt += 1
             elif wm < end + lateness_ms:
                 late += add
                 seen = True
-                out.append((end, salt, wm, nxt, LATE, on + late, add))
+                out.append((end, salt, wm, now, nxt, LATE, on + late, add))
                 nxt += 1
         if wm >= end + lateness_ms:
             if state.exists:
@@ -136,8 +139,8 @@ def fire_stream_panes(
     ``rows`` must be a streaming DataFrame without a watermark; every row
     with an event time moves the watermark.  Rows where ``counted`` is false
     only move it.  ``measure`` sums a column instead of counting rows.
-    Returns ``window_end``, ``salt``, ``fire_watermark``, ``pane_index``,
-    ``timing``, ``value`` and ``delta``.
+    Returns ``window_end``, ``salt``, ``fire_watermark``, ``fire_time`` (of the
+    micro-batch), ``pane_index``, ``timing``, ``value`` and ``delta``.
     """
     window_ms = int(round(window_seconds * 1000))
     lateness_ms = int(round(lateness_seconds * 1000))
@@ -164,6 +167,7 @@ def fire_stream_panes(
         F.timestamp_millis("window_end_ms").alias("window_end"),
         "salt",
         F.timestamp_millis("fire_watermark_ms").alias("fire_watermark"),
+        F.timestamp_millis("fire_time_ms").alias("fire_time"),
         "pane_index",
         "timing",
         "value",
@@ -174,12 +178,12 @@ def fire_stream_panes(
 def merge_salted_panes(panes: DataFrame, window_col: str = "window_end") -> DataFrame:
     """Add up the shares of salted keys into one pane sequence per window (batch read).
 
-    Shares fired at the same watermark with the same timing form one pane;
+    Shares fired by the same micro-batch with the same timing form one pane;
     ``value`` is the cumulative sum of deltas, ``pane_index`` the position.
     """
-    shares = panes.groupBy(window_col, "fire_watermark", "timing").agg(F.sum("delta").alias("delta"))
+    shares = panes.groupBy(window_col, "fire_time", "fire_watermark", "timing").agg(F.sum("delta").alias("delta"))
     order = F.when(F.col("timing") == EARLY, 0).when(F.col("timing") == ON_TIME, 1).otherwise(2)
-    w = Window.partitionBy(window_col).orderBy("fire_watermark", order)
+    w = Window.partitionBy(window_col).orderBy("fire_time", order)
     return shares.select(
         window_col,
         (F.row_number().over(w) - 1).cast("bigint").alias("pane_index"),

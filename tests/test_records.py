@@ -76,18 +76,6 @@ def test_command_line(spark, data_dir, scratch, capsys):
     assert spark.read.text(out).count() > 0
 
 
-def test_spread_only_small_inputs(spark):
-    from eventide.sources.tables import spread_small_input
-
-    parallelism = spark.sparkContext.defaultParallelism
-    many = spark.range(0, 1000, 1, parallelism * 2)
-    assert spread_small_input(many, "id") is many
-    one = spark.range(0, 1000, 1, 1)
-    spread = spread_small_input(one, "id")
-    assert spread.rdd.getNumPartitions() == parallelism
-    assert sorted(r.id for r in spread.collect()) == list(range(1000))
-
-
 def test_messages_from_kafka(spark):
     import datetime as dt
 
