@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.session import broadcast_if_small
+from eventide.session import broadcast_if_small, cut_lineage
 from eventide.sources import read_table
 
 MAX_RATIO = 0.2
@@ -48,9 +48,11 @@ def common_lines(
     counts = (
         pages.select(site.alias("site"), F.explode(with_page).alias("line")).groupBy("site", "line").agg(F.count("*").alias("n"))
     )
+    # Both sides of the join below read these few rows; the pages are parsed once for them.
+    counts = cut_lineage(counts.where(F.col("line").isNull() | (F.col("n") >= min_pages)))
     totals = counts.where("line IS NULL").select(F.col("site").alias("total_site"), F.col("n").alias("total"))
     return (
-        counts.where((F.col("line").isNotNull()) & (F.col("n") >= min_pages))
+        counts.where("line IS NOT NULL")
         .join(totals, F.col("site").eqNullSafe(F.col("total_site")))
         .where(F.col("n") > max_ratio * F.col("total"))
         .groupBy("site")
