@@ -90,28 +90,37 @@ def decode_json_records(
     fields: list[tuple[str, str]],
     keep: list[str] | None = None,
     malformed_col: str = MALFORMED,
+    columns: list[str] | None = None,
 ) -> DataFrame:
     """Decode a text column into typed fields plus a boolean malformed flag.
 
     Returns ``keep`` columns, the declared ``fields`` (null on malformed rows)
     and ``malformed_col``.  Rows are never dropped here; callers route them
     with :func:`accepted` / :func:`rejected` or fail with :func:`fail_on_malformed`.
+
+    ``columns`` names the fields to return, all by default.  Text fields left
+    out are not built.  Number fields always are, as they help decide whether a
+    record is malformed.
     """
     keep = list(df.columns) if keep is None else keep
+    columns = [name for name, _ in fields] if columns is None else columns
+    fields = [(name, kind) for name, kind in fields if name in columns or kind != "string"]
     parsed = parse_json_text(df, text_col, fields)
     typed = {name: _typed_sql(f"_json.`{name}`", kind) for name, kind in fields}
     bad = " OR ".join(
         ["_json IS NULL", f"_json.`{CORRUPT}` IS NOT NULL"]
         + [f"(_json.`{name}` IS NOT NULL AND {typed[name]} IS NULL)" for name, kind in fields if kind != "string"]
     )
-    members = ", ".join(
-        f"'{name}', CAST(CASE WHEN NOT ({bad}) THEN {typed[name]} END AS {kind.upper()})" for name, kind in fields
-    )
+    members = [
+        f"'{name}', CAST(CASE WHEN NOT ({bad}) THEN {typed[name]} END AS {kind.upper()})"
+        for name, kind in fields
+        if name in columns
+    ] + [f"'{malformed_col}', {bad}"]
     # The record leaves through a one-row generator: a later filter on the
     # flag cannot be pushed below it, so the JSON is parsed once per row
     # instead of being copied into every pushed-down predicate.  The whole
     # projection is one SQL expression, analysed once.
-    record = f"inline(array(named_struct({members}, '{malformed_col}', {bad})))"
+    record = f"inline(array(named_struct({', '.join(members)})))"
     return parsed.selectExpr(*[f"`{c}`" for c in keep], record)
 
 

@@ -38,22 +38,24 @@ BLANK_PATTERN = r"^\s*\z"
 # ----------------------------------------------------------------------------
 
 
-def decode_log_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Every line with its decoded fields and ``is_malformed`` (no row dropped)."""
+def decode_log_lines(
+    lines: DataFrame, keep: list[str] | None = None, columns: list[str] | None = None
+) -> DataFrame:
+    """Every line with its decoded fields (or those in ``columns``) and ``is_malformed`` (no row dropped)."""
     keep = ["line_id", "file_name", "line"] if keep is None else keep
-    return decode_json_records(lines, "line", LOG_FIELDS, keep=keep)
+    return decode_json_records(lines, "line", LOG_FIELDS, keep=keep, columns=columns)
 
 
-def log_records(lines: DataFrame, quarantine: bool = True) -> DataFrame:
-    """Accepted lines as ``line_id`` plus the nine log fields.
+def log_records(lines: DataFrame, quarantine: bool = True, columns: list[str] | None = None) -> DataFrame:
+    """Accepted lines as ``line_id`` plus the nine log fields, or those in ``columns``.
 
     With ``quarantine=False`` the first malformed line fails the job.
     Repeated lines are kept as often as they occur.
     """
-    decoded = decode_log_lines(lines, keep=["line_id", "line"])
+    decoded = decode_log_lines(lines, keep=["line_id", "line"], columns=columns)
     if not quarantine:
         decoded = fail_on_malformed(decoded, "line")
-    return decoded.where(~F.col(MALFORMED)).select("line_id", *LOG_COLUMNS)
+    return decoded.where(~F.col(MALFORMED)).select("line_id", *(LOG_COLUMNS if columns is None else columns))
 
 
 def with_event_time(logs: DataFrame, col: str = "event_time") -> DataFrame:
@@ -68,15 +70,13 @@ def timed_records(logs: DataFrame) -> DataFrame:
 
 def split_log_lines(lines: DataFrame) -> DataFrame:
     """One row per input line: decoded fields for accepted lines, the raw line for all."""
-    decoded = decode_log_lines(lines, keep=["line_id", "line"])
+    fields = ["user_id", "timestamp", "http_response", "num_bytes"]
+    decoded = decode_log_lines(lines, keep=["line_id", "line"], columns=fields)
     return decoded.select(
         "line_id",
         F.col(MALFORMED).alias("is_malformed"),
         F.col("line").alias("raw"),
-        "user_id",
-        "timestamp",
-        "http_response",
-        "num_bytes",
+        *fields,
     )
 
 
@@ -264,7 +264,7 @@ def sample_lines_then_decode(lines: DataFrame, fraction: float = 0.01, seed: int
 
 def log_file_validation(lines: DataFrame) -> DataFrame:
     """Per input file: lines, accepted, malformed, blank, and accepted lines without an event time."""
-    decoded = decode_log_lines(lines, keep=["file_name", "line"])
+    decoded = decode_log_lines(lines, keep=["file_name", "line"], columns=["timestamp"])
     blank = F.col("line").rlike(BLANK_PATTERN)
     bad = F.col(MALFORMED)
     no_time = ~bad & parse_iso_timestamp(F.col("timestamp")).isNull()
@@ -298,8 +298,9 @@ def log_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "log_lines")
 
 
-def accepted_logs(spark: SparkSession, folder: str) -> DataFrame:
-    return log_records(log_lines(spark, folder), quarantine=True)
+def accepted_logs(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Accepted lines with the named fields, all by default."""
+    return log_records(log_lines(spark, folder), quarantine=True, columns=list(columns) or None)
 
 
 def log_etl_from_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -307,23 +308,23 @@ def log_etl_from_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_traffic_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return user_traffic(accepted_logs(spark, folder))
+    return user_traffic(accepted_logs(spark, folder, "user_id", "num_bytes"))
 
 
 def user_traffic_nested_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return user_traffic_nested(accepted_logs(spark, folder))
+    return user_traffic_nested(accepted_logs(spark, folder, "user_id", "num_bytes"))
 
 
 def minute_traffic_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return minute_traffic(accepted_logs(spark, folder))
+    return minute_traffic(accepted_logs(spark, folder, "timestamp"))
 
 
 def minute_traffic_export_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return minute_traffic_lines(accepted_logs(spark, folder))
+    return minute_traffic_lines(accepted_logs(spark, folder, "timestamp"))
 
 
 def window_traffic_from_tables(spark: SparkSession, folder: str, seconds: float = 3600) -> DataFrame:
-    return window_traffic(accepted_logs(spark, folder), seconds)
+    return window_traffic(accepted_logs(spark, folder, "timestamp"), seconds)
 
 
 def split_malformed_logs_from_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -339,47 +340,47 @@ def repeated_log_lines_from_tables(spark: SparkSession, folder: str) -> DataFram
 
 
 def status_minute_traffic_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return status_minute_traffic(accepted_logs(spark, folder))
+    return status_minute_traffic(accepted_logs(spark, folder, "timestamp", "http_response", "num_bytes"))
 
 
 def user_minute_traffic_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return user_minute_traffic(accepted_logs(spark, folder))
+    return user_minute_traffic(accepted_logs(spark, folder, "timestamp", "user_id", "num_bytes"))
 
 
 def daily_user_traffic_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return daily_user_traffic(accepted_logs(spark, folder))
+    return daily_user_traffic(accepted_logs(spark, folder, "timestamp", "user_id", "num_bytes"))
 
 
 def error_traffic_per_minute_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return error_traffic_per_minute(accepted_logs(spark, folder))
+    return error_traffic_per_minute(accepted_logs(spark, folder, "timestamp", "http_response"))
 
 
 def request_traffic_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return request_traffic(accepted_logs(spark, folder))
+    return request_traffic(accepted_logs(spark, folder, "http_request", "user_id", "num_bytes"))
 
 
 def agent_traffic_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return agent_traffic(accepted_logs(spark, folder))
+    return agent_traffic(accepted_logs(spark, folder, "user_agent", "user_id", "num_bytes"))
 
 
 def ip_traffic_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return ip_traffic(accepted_logs(spark, folder))
+    return ip_traffic(accepted_logs(spark, folder, "ip", "user_id", "num_bytes"))
 
 
 def distinct_users_per_minute_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return distinct_users_per_minute(accepted_logs(spark, folder))
+    return distinct_users_per_minute(accepted_logs(spark, folder, "timestamp", "user_id"))
 
 
 def distinct_ips_per_user_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return distinct_ips_per_user(accepted_logs(spark, folder))
+    return distinct_ips_per_user(accepted_logs(spark, folder, "user_id", "ip"))
 
 
 def bytes_quantiles_per_minute_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return bytes_quantiles_per_minute(accepted_logs(spark, folder))
+    return bytes_quantiles_per_minute(accepted_logs(spark, folder, "timestamp", "num_bytes"))
 
 
 def heavy_users_from_tables(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
-    return heavy_users(accepted_logs(spark, folder), share)
+    return heavy_users(accepted_logs(spark, folder, "user_id"), share)
 
 
 def sample_log_lines_from_tables(

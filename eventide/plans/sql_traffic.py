@@ -57,9 +57,9 @@ def run_sql_minute_traffic(spark: SparkSession, lines: DataFrame, table: str) ->
 
 
 def sql_user_traffic_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return sql_user_traffic(spark, accepted_logs(spark, folder))
+    return sql_user_traffic(spark, accepted_logs(spark, folder, "user_id", "num_bytes"))
 
 
 def sql_minute_traffic_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    out = sql_minute_traffic(spark, accepted_logs(spark, folder))
+    out = sql_minute_traffic(spark, accepted_logs(spark, folder, "timestamp"))
     return out.select(F.col("pageviews"), F.col("minute"))

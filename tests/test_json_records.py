@@ -69,3 +69,15 @@ def test_strict_mode_fails(spark):
         decoded.collect()
     ok = spark.createDataFrame([(1, '{"user_id":"a"}')], "line_id long, line string")
     assert fail_on_malformed(decode_json_records(ok, "line", LOG_FIELDS), "line").count() == 1
+
+
+def test_fields_left_out_still_decide(spark):
+    """Asking for fewer fields changes neither what is accepted nor the fields that remain."""
+    df = spark.createDataFrame([(i, c) for i, (c, _, _) in enumerate(CASES)], "id int, text string")
+    whole = decode_json_records(df, "text", FIELDS, keep=["id"])
+    for columns in ([], ["d"], ["s", "n"]):
+        some = decode_json_records(df, "text", FIELDS, keep=["id"], columns=columns)
+        assert some.columns == ["id", *columns, MALFORMED]
+        assert sorted(some.collect()) == sorted(whole.select(some.columns).collect())
+    plan = decode_json_records(df, "text", FIELDS, keep=["id"], columns=["n"])._jdf.queryExecution().toString()
+    assert "StructField(s," not in plan
