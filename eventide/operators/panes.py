@@ -34,12 +34,17 @@ live job.  The plan is
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.times import add_seconds, window_start
 from eventide.session import broadcast_if_small
 
+EARLY = "EARLY"
 ON_TIME = "ON_TIME"
 LATE = "LATE"
 
@@ -171,6 +176,7 @@ def fire_panes(
     batch_col: str = "batch",
     status_col: str = "status",
     measure: str | None = None,
+    early: bool = False,
 ) -> DataFrame:
     """The panes each window fires, from classified rows.
 
@@ -179,6 +185,9 @@ def fire_panes(
     the window's previous pane) and ``is_final`` (the window's last pane).
     ``value`` counts accepted rows, or sums ``measure`` when given (null when
     every summed value so far is null).
+
+    With ``early``, every batch that adds on-time rows first fires a cumulative
+    ``EARLY`` pane; the ``ON_TIME`` pane then adds nothing.
     """
     st = F.col(status_col)
     one = F.lit(1) if measure is None else F.col(measure)
@@ -195,6 +204,11 @@ def fire_panes(
     is_late_batch = F.col("_has_late").isNotNull()
     staged = per_batch.select(
         *window_cols,
+        F.count("_has_on").over(whole).alias("_on_batches"),
+        F.count("_has_on").over(running).alias("_on_rank"),
+        F.sum("_on").over(running).alias("_on_cum"),
+        F.col("_on"),
+        F.col("_has_on").isNotNull().alias("_is_on_batch"),
         F.sum("_on").over(whole).alias("_on_total"),
         F.max("_has_on").over(whole).isNotNull().alias("_window_has_on"),
         F.sum(F.when(is_late_batch, 1).otherwise(0)).over(whole).alias("_late_batches"),
@@ -204,13 +218,20 @@ def fire_panes(
         is_late_batch.alias("_is_late_batch"),
         F.col("_late"),
     )
-    offset = F.when(F.col("_window_has_on"), 1).otherwise(0)
+    n_early = F.col("_on_batches") if early else F.lit(0).cast("bigint")
+    offset = n_early + F.when(F.col("_window_has_on"), 1).otherwise(0)
     n_panes = offset + F.col("_late_batches")
+    early_pane = F.struct(
+        (F.col("_on_rank") - 1).alias("pane_index"),
+        F.lit(EARLY).alias("timing"),
+        F.col("_on_cum").alias("value"),
+        F.col("_on").alias("delta"),
+    )
     on_pane = F.struct(
-        F.lit(0).cast("bigint").alias("pane_index"),
+        n_early.alias("pane_index"),
         F.lit(ON_TIME).alias("timing"),
         F.col("_on_total").alias("value"),
-        F.col("_on_total").alias("delta"),
+        (F.col("_on_total") - F.col("_on_total") if early else F.col("_on_total")).alias("delta"),
     )
     late_index = (F.col("_late_rank") - 1 + offset).cast("bigint")
     cumulative = (
@@ -224,14 +245,15 @@ def fire_panes(
         cumulative.alias("value"),
         F.col("_late").alias("delta"),
     )
-    # Each batch row yields at most two panes: the window's ON_TIME pane (on
-    # its first batch row) and a LATE pane when the batch added late rows.
-    panes = F.array_compact(
-        F.array(
-            F.when((F.col("_rn") == 1) & F.col("_window_has_on"), on_pane),
-            F.when(F.col("_is_late_batch"), late_pane),
-        )
-    )
+    # A batch row yields the window's ON_TIME pane if it is the window's first,
+    # and an EARLY or LATE pane for the rows that the batch added.
+    panes = [
+        F.when((F.col("_rn") == 1) & F.col("_window_has_on"), on_pane),
+        F.when(F.col("_is_late_batch"), late_pane),
+    ]
+    if early:
+        panes.append(F.when(F.col("_is_on_batch"), early_pane))
+    panes = F.array_compact(F.array(*panes))
     exploded = staged.select(*window_cols, n_panes.alias("_n_panes"), F.explode(panes).alias("p"))
     return exploded.select(
         *window_cols,
@@ -241,3 +263,52 @@ def fire_panes(
         F.col("p.delta").alias("delta"),
         (F.col("p.pane_index") == F.col("_n_panes") - 1).alias("is_final"),
     )
+
+
+def _mark_openings(batches: Iterator[pd.DataFrame], delay_ms: int) -> Iterator[pd.DataFrame]:
+    """Set ``opened_ms`` in rows that come sorted by window and arrival."""
+    window, opened = None, 0
+    for rows in batches:
+        ends, arrivals = rows["window_ms"].to_numpy(), rows["arrival_ms"].to_numpy()
+        marks, at = np.zeros(len(rows), np.int64), 0
+        for stop in [*np.flatnonzero(np.diff(ends)) + 1, len(rows)]:
+            while at < stop:
+                if ends[at] != window or arrivals[at] >= opened + delay_ms:
+                    window, opened = ends[at], arrivals[at]
+                after = at + np.searchsorted(arrivals[at:stop], opened + delay_ms)
+                marks[at:after], at = opened, after
+        yield rows.assign(opened_ms=marks)
+
+
+def fire_after_delay(classified: DataFrame, delay_seconds: float) -> DataFrame:
+    """Panes that fire ``delay_seconds`` after the first message they hold.
+
+    ``classified`` has ``window_end``, ``arrival_ms``, ``status`` and the row count
+    ``n``.  The first message to arrive after a firing opens the window's next
+    pane.  Returns ``window_end, pane_index, fire_time, timing, value``; ``value``
+    is cumulative and ``timing`` is ``LATE`` once a pane adds late messages.
+    Messages without an arrival time fire nothing and are left out.
+
+    Where a pane opens depends on where the one before did, so each window's
+    arrivals are walked in order.  They stream through in Arrow batches, one row
+    per millisecond at most.
+    """
+    delay_ms = int(round(delay_seconds * 1000))
+    rows = classified.where(F.col("status").isin("on_time", "late") & F.col("arrival_ms").isNotNull()).select(
+        F.unix_millis("window_end").alias("window_ms"), "arrival_ms", "n", (F.col("status") == "late").alias("late")
+    )
+    ordered = rows.repartition("window_ms").sortWithinPartitions("window_ms", "arrival_ms")
+
+    def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _mark_openings(batches, delay_ms)
+
+    marked = ordered.mapInPandas(mark, "window_ms long, arrival_ms long, n long, late boolean, opened_ms long")
+    panes = marked.groupBy("window_ms", "opened_ms").agg(F.sum("n").alias("n"), F.max("late").alias("late"))
+    order = Window.partitionBy("window_ms").orderBy("opened_ms")
+    return panes.select(
+        F.timestamp_millis("window_ms").alias("window_end"),
+        (F.row_number().over(order) - 1).cast("bigint").alias("pane_index"),
+        F.timestamp_millis(F.col("opened_ms") + delay_ms).alias("fire_time"),
+        F.when(F.col("late"), LATE).otherwise(EARLY).alias("timing"),
+        F.sum("n").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("value"),
+    )

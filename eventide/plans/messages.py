@@ -14,19 +14,19 @@ lateness and panes follow :mod:`eventide.operators.panes`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.json_records import MALFORMED, decode_json_records
-from eventide.functions.times import add_seconds, parse_attribute_time, parse_iso_timestamp, utc_instants
+from eventide.functions.times import parse_attribute_time, parse_iso_timestamp, utc_instants
 from eventide.operators.aggregates import byte_statistics, group_aggregate
 from eventide.operators.panes import (
-    LATE,
     ON_TIME,
     assign_batches,
     batch_watermarks,
     classify_cells,
     classify_lateness,
+    fire_after_delay,
     fire_panes,
     window_cells,
 )
@@ -37,7 +37,6 @@ from eventide.sources.tables import read_table
 LOG_COLUMNS = [name for name, _ in LOG_FIELDS]
 HOUR = 3600
 DAY = 86400
-EARLY = "EARLY"
 
 
 # ----------------------------------------------------------------------------
@@ -45,19 +44,19 @@ EARLY = "EARLY"
 # ----------------------------------------------------------------------------
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """Every delivery with decoded payload fields, ``event_time`` from the attribute,
-    ``origin`` and ``is_malformed``."""
-    decoded = decode_json_records(
-        messages, "payload", LOG_FIELDS, keep=["message_id", "publish_time", "payload", "attributes"]
-    )
+def decode_messages(messages: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Every delivery with decoded payload fields (or those in ``columns``), ``event_time``
+    from the attribute, ``origin`` and ``is_malformed``."""
+    columns = LOG_COLUMNS if columns is None else columns
+    keep = ["message_id", "publish_time", "payload", "attributes"]
+    decoded = decode_json_records(messages, "payload", LOG_FIELDS, keep=keep, columns=columns)
     return decoded.select(
         "message_id",
         "publish_time",
         parse_attribute_time(F.col("attributes.timestamp")).alias("event_time"),
         F.col("attributes.origin").alias("origin"),
         "payload",
-        *LOG_COLUMNS,
+        *columns,
         MALFORMED,
     )
 
@@ -71,12 +70,12 @@ def decode_log_messages(messages: DataFrame) -> DataFrame:
 
 def dead_letters(messages: DataFrame) -> DataFrame:
     """Malformed deliveries, payload unchanged, as ``message_id, value``."""
-    return decode_messages(messages).where(F.col(MALFORMED)).select("message_id", F.col("payload").alias("value"))
+    return decode_messages(messages, []).where(F.col(MALFORMED)).select("message_id", F.col("payload").alias("value"))
 
 
 def message_event_times(messages: DataFrame) -> DataFrame:
     """Per delivery: attribute time, payload time and the arrival lag in milliseconds."""
-    decoded = decode_messages(messages)
+    decoded = decode_messages(messages, ["timestamp"])
     attr = F.col("event_time")
     payload_time = F.when(~F.col(MALFORMED), parse_iso_timestamp(F.col("timestamp")))
     lag = F.floor((F.unix_micros("publish_time") - F.unix_micros(attr)) / F.lit(1000)).cast("bigint")
@@ -113,14 +112,17 @@ def message_redeliveries(messages: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------------------
 
 
-def counted_rows(messages: DataFrame, event: str = "attribute", batch_seconds: float = HOUR) -> DataFrame:
+def counted_rows(
+    messages: DataFrame, event: str = "attribute", batch_seconds: float = HOUR, columns: list[str] | None = None
+) -> DataFrame:
     """Decoded deliveries that take part in windows, with their ``batch``.
 
     ``event`` picks the event time: ``attribute`` or ``payload``.  A delivery
     takes part (and moves the watermark) when its payload is well formed and
-    it has an event time.
+    it has an event time.  ``columns`` names payload fields to return besides.
     """
-    decoded = decode_messages(messages)
+    timestamp = ["timestamp"] if event == "payload" else []
+    decoded = decode_messages(messages, timestamp + (columns or []))
     if event == "payload":
         decoded = decoded.withColumn("event_time", F.when(~F.col(MALFORMED), parse_iso_timestamp(F.col("timestamp"))))
     elif event != "attribute":
@@ -142,7 +144,9 @@ def classified_cells(
     Payloads are decoded once; watermarks, statuses and panes are computed on
     the cells (see :func:`eventide.operators.panes.window_cells`).
     """
-    cells = window_cells(counted_rows(messages, event, batch_seconds), "batch", "event_time", window_seconds, keys)
+    cells = window_cells(
+        counted_rows(messages, event, batch_seconds, keys), "batch", "event_time", window_seconds, keys
+    )
     return classify_cells(cut_lineage(cells), window_seconds, lateness_seconds)
 
 
@@ -292,25 +296,9 @@ def early_firing_panes(
     Returns ``window_end, pane_index, timing, pageviews, is_final``.
     """
     cells = classified_cells(messages, window_seconds, lateness_seconds, batch_seconds=batch_seconds)
-    late_panes = fire_panes(cells, ["window_end"], measure="n")
-    on = cells.where(F.col("status") == "on_time").groupBy("window_end", "batch").agg(F.sum("n").alias("n"))
-    w = Window.partitionBy("window_end").orderBy("batch")
-    early = on.select(
-        "window_end",
-        (F.row_number().over(w) - 1).cast("bigint").alias("pane_index"),
-        F.lit(EARLY).alias("timing"),
-        F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("bigint").alias("pageviews"),
-        F.lit(False).alias("is_final"),
-    )
-    n_early = on.groupBy("window_end").agg(F.count(F.lit(1)).alias("n_early"))
-    shifted = late_panes.join(n_early, "window_end", "left").select(
-        "window_end",
-        (F.col("pane_index") + F.coalesce(F.col("n_early"), F.lit(0))).cast("bigint").alias("pane_index"),
-        "timing",
-        F.col("value").cast("bigint").alias("pageviews"),
-        "is_final",
-    )
-    return early.unionByName(shifted)
+    panes = fire_panes(cells, ["window_end"], measure="n", early=True)
+    pageviews = F.col("value").cast("bigint").alias("pageviews")
+    return panes.select("window_end", "pane_index", "timing", pageviews, "is_final")
 
 
 def processing_time_firings(
@@ -318,28 +306,19 @@ def processing_time_firings(
     delay_seconds: float = 60,
     window_seconds: float = 60,
     lateness_seconds: float = DAY,
+    batch_seconds: float = HOUR,
 ) -> DataFrame:
-    """Window counts re-emitted on a processing-time cadence of ``delay_seconds``.
+    """Cumulative window counts, each fired ``delay_seconds`` after its pane's first message arrived.
 
-    Arrival time is cut into ``delay_seconds`` batches (each pane fires at its
-    batch's end, so at most ``delay_seconds`` after its first message); a
-    window fires a cumulative pane in each batch that adds accepted messages.
-    Watermark and lateness follow the late-data job on that cadence.
+    The first accepted message to arrive after a firing opens the window's next
+    pane.  Watermark and lateness are those of the late-data job, so a window's last
+    pane holds the same count as there.
     Returns ``window_end, pane_index, fire_time, timing, pageviews``.
     """
-    cells = classified_cells(messages, window_seconds, lateness_seconds, batch_seconds=delay_seconds)
-    acc = cells.where(F.col("status").isin("on_time", "late"))
-    per = acc.groupBy("window_end", "batch").agg(
-        F.sum("n").alias("n"), F.max(F.when(F.col("status") == "late", 1)).alias("_late")
-    )
-    w = Window.partitionBy("window_end").orderBy("batch")
-    return per.select(
-        "window_end",
-        (F.row_number().over(w) - 1).cast("bigint").alias("pane_index"),
-        add_seconds(F.col("batch"), delay_seconds).alias("fire_time"),
-        F.when(F.col("_late").isNotNull(), F.lit(LATE)).otherwise(F.lit(EARLY)).alias("timing"),
-        F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("bigint").alias("pageviews"),
-    )
+    rows = counted_rows(messages, batch_seconds=batch_seconds).withColumn("arrival_ms", F.unix_millis("publish_time"))
+    cells = cut_lineage(window_cells(rows, "batch", "event_time", window_seconds, ["arrival_ms"]))
+    panes = fire_after_delay(classify_cells(cells, window_seconds, lateness_seconds), delay_seconds)
+    return panes.withColumnRenamed("value", "pageviews")
 
 
 def windowed_event_archive(
@@ -365,7 +344,7 @@ def windowed_event_archive(
 def stream_raw_events(messages: DataFrame) -> DataFrame:
     """The raw branch: user, payload event time and processing time of each accepted delivery."""
     return (
-        decode_messages(messages)
+        decode_messages(messages, ["user_id", "timestamp"])
         .where(~F.col(MALFORMED))
         .select(
             "message_id",
@@ -378,7 +357,8 @@ def stream_raw_events(messages: DataFrame) -> DataFrame:
 
 def stream_user_traffic(messages: DataFrame) -> DataFrame:
     """Per-user page views and bytes over every accepted delivery."""
-    return group_aggregate(decode_log_messages(messages), ["user_id"], byte_statistics())
+    accepted = decode_messages(messages, ["user_id", "num_bytes"]).where(~F.col(MALFORMED))
+    return group_aggregate(accepted, ["user_id"], byte_statistics())
 
 
 def malformed_messages_per_hour(messages: DataFrame) -> DataFrame:
@@ -387,7 +367,7 @@ def malformed_messages_per_hour(messages: DataFrame) -> DataFrame:
     Watches the dead-letter flow of the streaming jobs: a rising share points
     at a broken producer before the dead-letter folder fills up.
     """
-    decoded = assign_batches(decode_messages(messages), "publish_time", HOUR, batch_col="hour")
+    decoded = assign_batches(decode_messages(messages, []), "publish_time", HOUR, batch_col="hour")
     counts = decoded.groupBy("hour").agg(
         F.count(F.lit(1)).alias("deliveries"), F.count(F.when(F.col(MALFORMED), 1)).alias("malformed")
     )

@@ -36,7 +36,8 @@ from eventide.schemas import LOG_FIELDS, RIDE_FIELDS, WEATHER_FIELDS
 from eventide.sinks.tables import write_table_append_stream
 from eventide.sinks.text import write_dead_letters_stream
 from eventide.session import job_checkpoint
-from eventide.streaming.panes import fire_stream_panes
+from eventide.streaming.archive import accumulated_panes
+from eventide.streaming.panes import fire_stream_after_delay, fire_stream_panes
 
 LOG_COLUMNS = [n for n, _ in LOG_FIELDS]
 RIDE_COLUMNS = [n for n, _ in RIDE_FIELDS]
@@ -101,21 +102,25 @@ def replace_batch_partition(table: str, columns: list[str]):
 # ----------------------------------------------------------------------------
 
 
-def decode_message_stream(messages: DataFrame, quarantine: bool = True) -> DataFrame:
+def decode_message_stream(
+    messages: DataFrame, quarantine: bool = True, columns: list[str] | None = None
+) -> DataFrame:
     """Decoded messages with ``event_time`` from the attribute and ``is_malformed``.
 
+    ``columns`` names the payload fields to return, all by default.
     Without quarantine the first malformed payload stops the query.
     """
     keep = ["message_id", "publish_time", "payload", "attributes"]
     messages = utc_instants(messages, "publish_time")
-    decoded = decode_json_records(messages, "payload", LOG_FIELDS, keep=keep)
+    columns = LOG_COLUMNS if columns is None else columns
+    decoded = decode_json_records(messages, "payload", LOG_FIELDS, keep=keep, columns=columns)
     decoded = decoded.select(
         "message_id",
         "publish_time",
         parse_attribute_time(F.col("attributes.timestamp")).alias("event_time"),
         F.col("attributes.origin").alias("origin"),
         "payload",
-        *LOG_COLUMNS,
+        *columns,
         MALFORMED,
     )
     if not quarantine:
@@ -164,7 +169,7 @@ def start_stream_traffic(
     """
     checkpoint_dir = job_checkpoint(spark, "stream_traffic", checkpoint_dir)
     exact_watermarks(spark)
-    decoded = decode_message_stream(messages, quarantine)
+    decoded = decode_message_stream(messages, quarantine, ["user_id", "timestamp"])
     agg = window_counts(counted_messages(decoded), window_seconds)
     return [
         _start(agg, aggregate_table, _ck(checkpoint_dir, "aggregate"), available_now, processing_time),
@@ -191,7 +196,7 @@ def start_sql_stream_traffic(
     """The window count as a SQL statement; window and watermark use the payload's time."""
     checkpoint_dir = job_checkpoint(spark, "sql_stream_traffic", checkpoint_dir)
     exact_watermarks(spark)
-    rows = counted_messages(decode_message_stream(messages, quarantine=True), event="payload")
+    rows = counted_messages(decode_message_stream(messages, columns=["timestamp"]), event="payload")
     watermarked = rows.select("event_time").withWatermark("event_time", "0 seconds")
     out = spark.sql(STREAM_WINDOW_COUNT_SQL, rows=watermarked)
     return _start(out, table, _ck(checkpoint_dir, "sql"), available_now, processing_time)
@@ -208,7 +213,9 @@ def start_stream_status_traffic(
     """Page views per minute and response code, appended when each window closes."""
     checkpoint_dir = job_checkpoint(spark, "stream_status_traffic", checkpoint_dir)
     exact_watermarks(spark)
-    agg = window_counts(counted_messages(decode_message_stream(messages)), 60, ["http_response"])
+    agg = window_counts(
+        counted_messages(decode_message_stream(messages, columns=["http_response"])), 60, ["http_response"]
+    )
     out = agg.select("minute", "http_response", "pageviews")
     return _start(out, table, _ck(checkpoint_dir, "status"), available_now, processing_time)
 
@@ -225,7 +232,7 @@ def start_stream_distinct_users(
     """Page views and approximate distinct users per minute (HyperLogLog++ state per window)."""
     checkpoint_dir = job_checkpoint(spark, "stream_distinct_users", checkpoint_dir)
     exact_watermarks(spark)
-    counted = counted_messages(decode_message_stream(messages))
+    counted = counted_messages(decode_message_stream(messages, columns=["user_id"]))
     agg = (
         counted.withWatermark("event_time", "0 seconds")
         .groupBy(F.window("event_time", "60 seconds").alias("window"))
@@ -255,7 +262,7 @@ def start_stream_traffic_late(
     :func:`eventide.streaming.panes.merge_salted_panes`.
     """
     checkpoint_dir = job_checkpoint(spark, "stream_traffic_late", checkpoint_dir)
-    decoded = decode_message_stream(messages, quarantine=True)
+    decoded = decode_message_stream(messages, columns=[])
     counted = counted_messages(decoded).select("event_time", "message_id")
     panes = fire_stream_panes(
         counted, "event_time", window_seconds, lateness_days * 86400, salt_buckets=salt_buckets, salt_by="message_id"
@@ -295,7 +302,7 @@ def start_early_firing_panes(
     :func:`eventide.streaming.panes.merge_salted_panes`.
     """
     checkpoint_dir = job_checkpoint(spark, "early_firing_panes", checkpoint_dir)
-    counted = counted_messages(decode_message_stream(messages, quarantine=True)).select("event_time", "message_id")
+    counted = counted_messages(decode_message_stream(messages, columns=[])).select("event_time", "message_id")
     panes = fire_stream_panes(
         counted,
         "event_time",
@@ -323,32 +330,21 @@ def start_processing_time_firings(
     messages: DataFrame,
     table: str,
     checkpoint_dir: str | None = None,
-    delay: str = "1 minute",
+    delay_seconds: float = 60,
     window_seconds: float = 60,
     lateness_days: float = 1,
-    available_now: bool = False,
+    processing_time: str = "1 second",
 ) -> StreamingQuery:
-    """Window counts re-emitted every ``delay`` of processing time for the windows that changed.
+    """Cumulative window counts, each fired ``delay_seconds`` after its pane's first message arrived.
 
-    Update mode on a watermarked windowed count: each trigger appends the
-    current cumulative count of every window that received messages, with
-    the trigger's processing time.  Windows are kept until the lateness has
-    passed.
+    ``processing_time`` is how often the clock is looked at, so a pane may fire that
+    much later.  A pane still open when the stream stops fires after its restart.
     """
     checkpoint_dir = job_checkpoint(spark, "processing_time_firings", checkpoint_dir)
-    exact_watermarks(spark)
-    counted = counted_messages(decode_message_stream(messages, quarantine=True))
-    agg = (
-        counted.withWatermark("event_time", f"{lateness_days * 86400} seconds")
-        .groupBy(F.window("event_time", f"{window_seconds} seconds").alias("window"))
-        .agg(F.count(F.lit(1)).alias("pageviews"))
-    )
-    out = agg.select(F.col("window.end").alias("window_end"), "pageviews", F.current_timestamp().alias("fire_time"))
-
-    writer = out.writeStream.outputMode("update").option("checkpointLocation", _ck(checkpoint_dir, "firings"))
-    writer = writer.foreachBatch(replace_batch_partition(table, ["window_end", "pageviews", "fire_time"]))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=delay)
-    return writer.start()
+    counted = counted_messages(decode_message_stream(messages, quarantine=True, columns=[]))
+    panes = fire_stream_after_delay(counted, "event_time", window_seconds, lateness_days * 86400, delay_seconds)
+    out = panes.withColumnRenamed("value", "pageviews")
+    return _start(out, table, _ck(checkpoint_dir, "firings"), False, processing_time)
 
 
 def start_stream_log_ingest(
@@ -381,7 +377,7 @@ def start_stream_user_traffic(
 ) -> StreamingQuery:
     """Running per-user page views and bytes; the table is replaced with the full result each batch."""
     checkpoint_dir = job_checkpoint(spark, "stream_user_traffic", checkpoint_dir)
-    decoded = decode_message_stream(messages, quarantine=True).where(~F.col(MALFORMED))
+    decoded = decode_message_stream(messages, columns=["user_id", "num_bytes"]).where(~F.col(MALFORMED))
     agg = decoded.groupBy("user_id").agg(*byte_statistics())
     return _start_complete(agg, table, _ck(checkpoint_dir, "users"), available_now, processing_time)
 
@@ -399,21 +395,19 @@ def start_windowed_event_archive(
 ) -> StreamingQuery:
     """Archive accepted messages under their event-time window, one folder per window and pane.
 
-    Each accepted message is written once, in the pane (micro-batch, about
-    ``fire_every`` apart) that accepted it; the accumulated pane ``k`` of a
-    window is the union of its pane folders up to ``k``.  Messages are JSON
-    lines (``message_id``, ``payload``), so payloads with line breaks stay one
-    record.  Malformed payloads are archived too.
+    A pane fires in each micro-batch (about ``fire_every`` apart) that brings its
+    window messages, and holds everything the window accepted so far; see
+    :func:`eventide.streaming.archive.read_final_panes`.  Messages are JSON lines
+    (``message_id``, ``payload``), so payloads with line breaks stay one record.
+    Malformed payloads are archived too.
     """
     checkpoint_dir = job_checkpoint(spark, "windowed_event_archive", checkpoint_dir)
-    from eventide.streaming.archive import accepted_for_archive
-
     rows = messages.select(
         "message_id", "payload", parse_attribute_time(F.col("attributes.timestamp")).alias("event_time")
     ).where(F.col("event_time").isNotNull())
-    out = accepted_for_archive(rows, window_seconds, lateness_seconds, salt_buckets)
+    out = accumulated_panes(rows, window_seconds, lateness_seconds, salt_buckets)
     writer = (
-        out.writeStream.format("json")
+        out.writeStream.format("text")
         .partitionBy("window_start_ms", "pane_ms")
         .option("path", path)
         .option("checkpointLocation", _ck(checkpoint_dir, "archive"))

@@ -175,6 +175,69 @@ def fire_stream_panes(
     )
 
 
+def _count_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Count rows per window before they move, so a busy window is a few rows a task."""
+    for rows in batches:
+        yield rows.groupby("window_end_ms", as_index=False).agg(event_ms=("event_ms", "max"), n=("event_ms", "size"))
+
+
+def _delay_handler(window_ms: int, lateness_ms: int, delay_ms: int):
+    closing = window_ms + lateness_ms
+
+    def handle(key, batches: Iterator[pd.DataFrame], state):
+        end, now = int(key[0]), int(state.getCurrentProcessingTimeMs())
+        total, index, due = map(int, state.get) if state.exists else (0, 0, 0)
+        if due and now >= due:
+            yield pd.DataFrame({"window_end_ms": [end], "pane_index": [index], "fire_time_ms": [now], "value": [total]})
+            index, due = index + 1, 0
+        closed = int(state.getCurrentWatermarkMs()) + closing >= end + lateness_ms
+        if not closed and not state.hasTimedOut:
+            added = sum(int(rows["n"].sum()) for rows in batches)
+            if added:
+                total, due = total + added, due or now + delay_ms
+        if not closed or due:
+            state.update((total, index, due))
+            state.setTimeoutDuration(due - now if due else closing)
+        elif state.exists:
+            state.remove()
+
+    return handle
+
+
+def fire_stream_after_delay(
+    rows: DataFrame, event_col: str, window_seconds: float, lateness_seconds: float, delay_seconds: float
+) -> DataFrame:
+    """Cumulative row counts per window, each fired ``delay_seconds`` after its pane's first row arrived.
+
+    The first row to arrive after a firing opens the next pane.  Rows are accepted
+    while the watermark is below their window end plus the lateness.  Returns
+    ``window_end``, ``pane_index``, ``fire_time`` and ``value``.
+    """
+    window_ms = int(round(window_seconds * 1000))
+    lateness_ms = int(round(lateness_seconds * 1000))
+    ev = F.unix_millis(F.col(event_col))
+    keyed = rows.select((ev - F.pmod(ev, F.lit(window_ms)) + window_ms).alias("window_end_ms"), ev.alias("event_ms"))
+    counts = keyed.where(ev.isNotNull()).mapInPandas(_count_windows, "window_end_ms long, event_ms long, n long")
+    panes = (
+        counts.withColumn("event_time", F.timestamp_millis("event_ms"))
+        .withWatermark("event_time", f"{(window_ms + lateness_ms) / 1000.0} seconds")
+        .groupBy("window_end_ms")
+        .applyInPandasWithState(
+            _delay_handler(window_ms, lateness_ms, int(round(delay_seconds * 1000))),
+            "window_end_ms long, pane_index long, fire_time_ms long, value long",
+            "total long, next_index long, due_ms long",
+            "append",
+            GroupStateTimeout.ProcessingTimeTimeout,
+        )
+    )
+    return panes.select(
+        F.timestamp_millis("window_end_ms").alias("window_end"),
+        "pane_index",
+        F.timestamp_millis("fire_time_ms").alias("fire_time"),
+        "value",
+    )
+
+
 def merge_salted_panes(panes: DataFrame, window_col: str = "window_end") -> DataFrame:
     """Add up the shares of salted keys into one pane sequence per window (batch read).
 

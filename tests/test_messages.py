@@ -9,6 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from eventide.operators.panes import fire_after_delay
 from eventide.plans import messages, rides
 from eventide.schemas import LOG_FIELDS, RIDE_FIELDS, RIDE_MESSAGE_SCHEMA
 from tests import models
@@ -174,6 +175,27 @@ def test_early_and_processing_time_panes(spark, msgs):
     for v in w.values():
         v.sort()
         assert all(a[1] < b[1] and a[2] < b[2] for a, b in zip(v, v[1:]))
+    assert {end: v[-1][1] for end, v in w.items()} == last_late
+
+
+def test_panes_fire_after_their_first_message(spark):
+    t0 = dt.datetime(2024, 1, 1)
+    ends = [t0 + dt.timedelta(minutes=m) for m in (1, 2)]
+    start = int((t0 - dt.datetime(1970, 1, 1)).total_seconds() * 1000)
+    # Made-up arrivals in seconds: the one at 60 comes as the first pane fires and opens the next.
+    arrivals = [(0, 0, "on_time"), (0, 59, "on_time"), (0, 60, "on_time"), (0, 130, "dropped"), (0, 200, "late"), (1, 7, "on_time")]
+    cells = [(ends[w], start + 1000 * s, status, 2) for w, s, status in arrivals] + [(ends[1], None, "on_time", 5)]
+    cells = spark.createDataFrame(cells, "window_end timestamp, arrival_ms long, status string, n long")
+    got = sorted(
+        (r.window_end, r.pane_index, (r.fire_time - t0).total_seconds(), r.timing, r.value)
+        for r in fire_after_delay(cells, 60).collect()
+    )
+    assert got == [
+        (ends[0], 0, 60, "EARLY", 4),
+        (ends[0], 1, 120, "EARLY", 6),
+        (ends[0], 2, 260, "LATE", 8),
+        (ends[1], 0, 67, "EARLY", 2),
+    ]
 
 
 # ----------------------------------------------------------------------------
