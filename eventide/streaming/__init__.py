@@ -1,8 +1,10 @@
 """Structured Streaming versions of the jobs and the operators they need."""
 
+from eventide.streaming.archive import read_final_panes
 from eventide.streaming.jobs import (
     decode_message_stream,
     exact_watermarks,
+    latest_user_traffic,
     start_early_firing_panes,
     start_processing_time_firings,
     start_sql_stream_traffic,
@@ -24,8 +26,10 @@ __all__ = [
     "decode_message_stream",
     "exact_watermarks",
     "fire_stream_panes",
+    "latest_user_traffic",
     "mark_final_panes",
     "merge_salted_panes",
+    "read_final_panes",
     "start_early_firing_panes",
     "start_processing_time_firings",
     "start_sql_stream_traffic",

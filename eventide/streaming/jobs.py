@@ -58,23 +58,6 @@ def _start(df: DataFrame, table: str, checkpoint: str, available_now: bool, proc
     )
 
 
-def _overwrite_each_batch(table: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").saveAsTable(table)
-
-    return write
-
-
-def _start_complete(df: DataFrame, table: str, checkpoint: str, available_now: bool, processing_time: str | None):
-    writer = df.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-    writer = writer.foreachBatch(_overwrite_each_batch(table))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
-
-
 def replace_batch_partition(table: str, columns: list[str]):
     """A ``foreachBatch`` writer that keeps each micro-batch in its own ``batch_id`` partition.
 
@@ -375,11 +358,28 @@ def start_stream_user_traffic(
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Running per-user page views and bytes; the table is replaced with the full result each batch."""
+    """Running per-user page views and bytes.
+
+    Each micro-batch adds a row for every user it changed; :func:`latest_user_traffic`
+    reads the current ones.
+    """
     checkpoint_dir = job_checkpoint(spark, "stream_user_traffic", checkpoint_dir)
     decoded = decode_message_stream(messages, columns=["user_id", "num_bytes"]).where(~F.col(MALFORMED))
     agg = decoded.groupBy("user_id").agg(*byte_statistics())
-    return _start_complete(agg, table, _ck(checkpoint_dir, "users"), available_now, processing_time)
+    writer = agg.writeStream.outputMode("update").option("checkpointLocation", _ck(checkpoint_dir, "users"))
+    writer = writer.foreachBatch(replace_batch_partition(table, agg.columns))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
+def latest_user_traffic(table: DataFrame) -> DataFrame:
+    """The current row of each user: the one from the last micro-batch that changed it."""
+    values = [c for c in table.columns if c not in ("user_id", "batch_id")]
+    latest = table.groupBy("user_id").agg(F.max_by(F.struct(*values), "batch_id").alias("latest"))
+    return latest.select("user_id", "latest.*")
 
 
 def start_windowed_event_archive(
