@@ -265,19 +265,22 @@ def fire_panes(
     )
 
 
-def _mark_openings(batches: Iterator[pd.DataFrame], delay_ms: int) -> Iterator[pd.DataFrame]:
-    """Set ``opened_ms`` in rows that come sorted by window and arrival."""
-    window, opened = None, 0
-    for rows in batches:
-        ends, arrivals = rows["window_ms"].to_numpy(), rows["arrival_ms"].to_numpy()
-        marks, at = np.zeros(len(rows), np.int64), 0
-        for stop in [*np.flatnonzero(np.diff(ends)) + 1, len(rows)]:
-            while at < stop:
-                if ends[at] != window or arrivals[at] >= opened + delay_ms:
-                    window, opened = ends[at], arrivals[at]
-                after = at + np.searchsorted(arrivals[at:stop], opened + delay_ms)
-                marks[at:after], at = opened, after
-        yield rows.assign(opened_ms=marks)
+def _opening_marker(delay_ms: int):
+    def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Set ``opened_ms`` in rows that come sorted by window and arrival."""
+        window, opened = None, 0
+        for rows in batches:
+            ends, arrivals = rows["window_ms"].to_numpy(), rows["arrival_ms"].to_numpy()
+            marks, at = np.zeros(len(rows), np.int64), 0
+            for stop in [*np.flatnonzero(np.diff(ends)) + 1, len(rows)]:
+                while at < stop:
+                    if ends[at] != window or arrivals[at] >= opened + delay_ms:
+                        window, opened = ends[at], arrivals[at]
+                    after = at + np.searchsorted(arrivals[at:stop], opened + delay_ms)
+                    marks[at:after], at = opened, after
+            yield rows.assign(opened_ms=marks)
+
+    return mark
 
 
 def fire_after_delay(classified: DataFrame, delay_seconds: float) -> DataFrame:
@@ -299,10 +302,8 @@ def fire_after_delay(classified: DataFrame, delay_seconds: float) -> DataFrame:
     )
     ordered = rows.repartition("window_ms").sortWithinPartitions("window_ms", "arrival_ms")
 
-    def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return _mark_openings(batches, delay_ms)
-
-    marked = ordered.mapInPandas(mark, "window_ms long, arrival_ms long, n long, late boolean, opened_ms long")
+    marks = "window_ms long, arrival_ms long, n long, late boolean, opened_ms long"
+    marked = ordered.mapInPandas(_opening_marker(delay_ms), marks)
     panes = marked.groupBy("window_ms", "opened_ms").agg(F.sum("n").alias("n"), F.max("late").alias("late"))
     order = Window.partitionBy("window_ms").orderBy("opened_ms")
     return panes.select(

@@ -22,13 +22,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 
-def _wake_shares(batches: Iterator[pd.DataFrame], shares: int) -> Iterator[pd.DataFrame]:
-    """Add a row without a message for every share of the windows in a batch."""
-    for rows in batches:
-        windows = rows.groupby("window_end_ms", as_index=False)["event_ms"].max()
-        calls = windows.loc[windows.index.repeat(shares)]
-        yield rows
-        yield calls.assign(share=np.tile(np.arange(shares), len(windows)), value=None)
+def _share_waker(shares: int):
+    def wake(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Add a row without a message for every share of the windows in a batch."""
+        for rows in batches:
+            windows = rows.groupby("window_end_ms", as_index=False)["event_ms"].max()
+            calls = windows.loc[windows.index.repeat(shares)]
+            yield rows
+            yield calls.assign(share=np.tile(np.arange(shares), len(windows)), value=None)
+
+    return wake
 
 
 def _pane_writer(window_ms: int, lateness_ms: int):
@@ -70,10 +73,7 @@ def accumulated_panes(
         F.to_json(F.struct("message_id", "payload")).alias("value"),
     )
 
-    def wake(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return _wake_shares(batches, shares)
-
-    called = keyed.mapInPandas(wake, keyed.schema).withColumn("event_time", F.timestamp_millis("event_ms"))
+    called = keyed.mapInPandas(_share_waker(shares), keyed.schema).withColumn("event_time", F.timestamp_millis("event_ms"))
     panes = (
         called.withWatermark("event_time", f"{(window_ms + lateness_ms) / 1000.0} seconds")
         .groupBy("window_end_ms", "share")

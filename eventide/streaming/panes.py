@@ -175,10 +175,13 @@ def fire_stream_panes(
     )
 
 
-def _count_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Count rows per window before they move, so a busy window is a few rows a task."""
-    for rows in batches:
-        yield rows.groupby("window_end_ms", as_index=False).agg(event_ms=("event_ms", "max"), n=("event_ms", "size"))
+def _window_counter():
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Count rows per window before they move, so a busy window is a few rows a task."""
+        for rows in batches:
+            yield rows.groupby("window_end_ms", as_index=False).agg(event_ms=("event_ms", "max"), n=("event_ms", "size"))
+
+    return count
 
 
 def _delay_handler(window_ms: int, lateness_ms: int, delay_ms: int):
@@ -217,7 +220,7 @@ def fire_stream_after_delay(
     lateness_ms = int(round(lateness_seconds * 1000))
     ev = F.unix_millis(F.col(event_col))
     keyed = rows.select((ev - F.pmod(ev, F.lit(window_ms)) + window_ms).alias("window_end_ms"), ev.alias("event_ms"))
-    counts = keyed.where(ev.isNotNull()).mapInPandas(_count_windows, "window_end_ms long, event_ms long, n long")
+    counts = keyed.where(ev.isNotNull()).mapInPandas(_window_counter(), "window_end_ms long, event_ms long, n long")
     panes = (
         counts.withColumn("event_time", F.timestamp_millis("event_ms"))
         .withWatermark("event_time", f"{(window_ms + lateness_ms) / 1000.0} seconds")
