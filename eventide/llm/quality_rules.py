@@ -163,15 +163,13 @@ def judge_documents(
 def keep_good_documents(docs: DataFrame, max_lost_words: float = MAX_LOST_WORDS) -> DataFrame:
     """Documents that pass, with cleaned text and its length; columns stay as they were."""
     judged = judge_documents(docs, report_col="__quality", max_lost_words=max_lost_words).where("__quality.kept")
-    return with_text(judged, F.col("__quality.text"), docs.columns)
+    return with_text(judged, F.col("__quality.text")).drop("__quality")
 
 
-def with_text(docs: DataFrame, text: Column, columns: list[str]) -> DataFrame:
-    """Replace ``text`` (and ``n_chars``, where there is one) and return ``columns``."""
+def with_text(docs: DataFrame, text: Column) -> DataFrame:
+    """Replace ``text`` and, where there is one, its length ``n_chars``."""
     docs = docs.withColumn("text", text)
-    if "n_chars" in columns:
-        docs = docs.withColumn("n_chars", F.length("text").cast("bigint"))
-    return docs.select(*columns)
+    return docs.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else docs
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -83,7 +83,7 @@ def drop_common_lines(
     joined = joined.withColumn("__found", F.coalesce(found, F.array().cast("array<bigint>")))
     kept = F.filter(lines, lambda x: (F.trim(x) == "") | ~F.array_contains(F.col("__found"), line_key(x)))
     cleaned = F.when(F.size("__found") > 0, F.array_join(kept, "\n")).otherwise(text)
-    return joined.withColumn(text_col, cleaned).select(*pages.columns)
+    return joined.withColumn(text_col, cleaned).drop("__site", "__common", "__found")
 
 
 def page_text_without_frame(spark: SparkSession, folder: str) -> DataFrame:
