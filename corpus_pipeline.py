@@ -28,20 +28,19 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove lines that stand in a large share of their source's documents."""
-    cleaned = drop_common_lines(docs, F.col("source"))
-    return with_text(cleaned, F.col("text"), docs.columns)
+    return with_text(drop_common_lines(docs, F.col("source")), F.col("text"))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return group_near_copies(docs, group_col="__near").where("__near.kept").select(*docs.columns)
+    return group_near_copies(docs, group_col="__near").where("__near.kept").drop("__near")
 
 
 def mixing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or drop documents so that the sources have their target shares."""
     mixed = mix_sources(docs, mix_col="__mix").where("__mix.copies > 0")
     copies = F.explode(F.sequence(F.lit(1), F.col("__mix.copies")))
-    return mixed.withColumn("__copy", copies).select(*docs.columns)
+    return mixed.withColumn("__copy", copies).drop("__copy", "__mix")
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
