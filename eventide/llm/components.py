@@ -20,7 +20,9 @@ def _star(edges: DataFrame, large: bool) -> DataFrame:
     moved = near.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     if not large:
         moved = moved.unionByName(least.select("a", F.col("least").alias("b")))
-    return moved.where("a > b").distinct()
+    moved = moved.where("a > b")
+    # The large star moves each edge once, so that repeated ones can wait for the small star.
+    return moved if large else moved.distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
