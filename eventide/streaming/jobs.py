@@ -21,6 +21,8 @@ window closes; live streams close windows as time moves on.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,9 +45,24 @@ LOG_COLUMNS = [n for n, _ in LOG_FIELDS]
 RIDE_COLUMNS = [n for n, _ in RIDE_FIELDS]
 
 
-def exact_watermarks(spark: SparkSession) -> None:
-    """Make Spark's late-row filter use the current batch's watermark (one stateful operator per query)."""
-    spark.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
+def exact_watermarks(start: Callable) -> Callable:
+    """Make the late-row filter of the queries that ``start`` starts use the current batch's watermark.
+
+    Allows one stateful operator per query.  A query copies the session's
+    settings when it starts, so the session gets its own back afterwards.
+    """
+
+    @wraps(start)
+    def run(spark: SparkSession, *args, **kwargs):
+        name = "spark.sql.streaming.statefulOperator.allowMultiple"
+        before = spark.conf.get(name)
+        spark.conf.set(name, "false")
+        try:
+            return start(spark, *args, **kwargs)
+        finally:
+            spark.conf.set(name, before)
+
+    return run
 
 
 def _ck(checkpoint_dir: str, name: str) -> str:
@@ -135,6 +152,7 @@ def raw_events(decoded: DataFrame) -> DataFrame:
     )
 
 
+@exact_watermarks
 def start_stream_traffic(
     spark: SparkSession,
     messages: DataFrame,
@@ -151,7 +169,6 @@ def start_stream_traffic(
     Both queries read one decoding definition; each has its own checkpoint.
     """
     checkpoint_dir = job_checkpoint(spark, "stream_traffic", checkpoint_dir)
-    exact_watermarks(spark)
     decoded = decode_message_stream(messages, quarantine, ["user_id", "timestamp"])
     agg = window_counts(counted_messages(decoded), window_seconds)
     return [
@@ -168,6 +185,7 @@ GROUP BY window(event_time, '1 minute')
 """
 
 
+@exact_watermarks
 def start_sql_stream_traffic(
     spark: SparkSession,
     messages: DataFrame,
@@ -178,13 +196,13 @@ def start_sql_stream_traffic(
 ) -> StreamingQuery:
     """The window count as a SQL statement; window and watermark use the payload's time."""
     checkpoint_dir = job_checkpoint(spark, "sql_stream_traffic", checkpoint_dir)
-    exact_watermarks(spark)
     rows = counted_messages(decode_message_stream(messages, columns=["timestamp"]), event="payload")
     watermarked = rows.select("event_time").withWatermark("event_time", "0 seconds")
     out = spark.sql(STREAM_WINDOW_COUNT_SQL, rows=watermarked)
     return _start(out, table, _ck(checkpoint_dir, "sql"), available_now, processing_time)
 
 
+@exact_watermarks
 def start_stream_status_traffic(
     spark: SparkSession,
     messages: DataFrame,
@@ -195,7 +213,6 @@ def start_stream_status_traffic(
 ) -> StreamingQuery:
     """Page views per minute and response code, appended when each window closes."""
     checkpoint_dir = job_checkpoint(spark, "stream_status_traffic", checkpoint_dir)
-    exact_watermarks(spark)
     agg = window_counts(
         counted_messages(decode_message_stream(messages, columns=["http_response"])), 60, ["http_response"]
     )
@@ -203,6 +220,7 @@ def start_stream_status_traffic(
     return _start(out, table, _ck(checkpoint_dir, "status"), available_now, processing_time)
 
 
+@exact_watermarks
 def start_stream_distinct_users(
     spark: SparkSession,
     messages: DataFrame,
@@ -214,7 +232,6 @@ def start_stream_distinct_users(
 ) -> StreamingQuery:
     """Page views and approximate distinct users per minute (HyperLogLog++ state per window)."""
     checkpoint_dir = job_checkpoint(spark, "stream_distinct_users", checkpoint_dir)
-    exact_watermarks(spark)
     counted = counted_messages(decode_message_stream(messages, columns=["user_id"]))
     agg = (
         counted.withWatermark("event_time", "0 seconds")
@@ -484,6 +501,7 @@ def start_taxi_pickup_panes(
     return _start(out, table, _ck(checkpoint_dir, "taxi"), available_now, processing_time)
 
 
+@exact_watermarks
 def start_taxi_passengers(
     spark: SparkSession,
     messages: DataFrame,
@@ -499,7 +517,6 @@ def start_taxi_passengers(
     the watermark; a filter would be pushed below it.
     """
     checkpoint_dir = job_checkpoint(spark, "taxi_passengers", checkpoint_dir)
-    exact_watermarks(spark)
     decoded = decode_ride_stream(messages)
     pickup = ~F.col(MALFORMED) & (F.col("ride_status") == "pickup")
     agg = (
