@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from eventide.session import broadcast_if_small, cut_lineage
 from eventide.sources import read_table
 
-MAX_RATIO = 0.2
+MAX_RATIO = 0.05
 MIN_PAGES = 5
 
 NOT_TEXT = r"(?is)<(script|style)\b.*?</\1>|<!--.*?-->"

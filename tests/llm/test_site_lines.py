@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from corpus_pipeline import line_dedup
 from eventide.llm.site_lines import drop_common_lines, page_lines
 
 
@@ -28,6 +29,13 @@ def test_lines_match_a_count_by_site(spark):
     assert drop_common_lines(pages.limit(0), F.col("host")).count() == 0
 
 
+def test_pipeline_stage_removes_lines_spread_over_sources(spark):
+    rows = [(i, f"src{i % 20}", f"own {i}" + "\nrepeated" * (i // 20 % 10 == 0)) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    got = {r.doc_id: r.text for r in line_dedup(spark, docs, "").collect()}
+    assert got == {i: f"own {i}" for i in range(2000)}
+
+
 def test_page_lines(spark):
     html = "<html><style>p{}</style><body><nav><ul><li><a href='/'>Home</a></li><li>News</li></ul></nav><!-- x --><p>One <b>two</b><br/>three</p></body></html>"
     text = spark.createDataFrame([(html,)], "html string").select(page_lines(F.col("html"))).first()[0]
