@@ -11,6 +11,10 @@ they are, and neighbouring windows mostly travel together.  Each block parses wh
 it receives in document order and extends a factor while window after window is
 known.  Factors may end where the next anchor takes over; as a window is looked up at
 every word, those edges are checked too, and the parts are joined in the document.
+
+Text around a common phrase can send millions of different windows to one anchor.
+Such anchors are found beforehand, and each of their windows gets a block of its own,
+named by its whole hash: equal windows still meet, and the others spread over all tasks.
 """
 
 from __future__ import annotations
@@ -29,6 +33,8 @@ MIN_WORDS = 20
 ANCHOR_WORDS = 4
 HASH_BYTES = 6  # of a window, beside the 8 of its anchor
 CHUNK_WINDOWS = 500_000
+BLOCK_WINDOWS = 50_000  # anchors with more windows are split
+COUNTED = 64  # one window in so many is counted to find them
 
 WINDOWS_TYPE = "anchor long, id long, start int, n int, hashes binary"
 FACTORS_TYPE = "id long, start int, n int"
@@ -50,9 +56,23 @@ def _runs(*changes: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], np.logical_or.reduce(changes)]))
 
 
-def send_windows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def count_anchors(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Count the windows of each anchor, over one window in ``COUNTED``."""
+    for batch in batches:
+        for block in word_blocks(batch.column(0)):
+            if len(block.hashes) >= size:
+                windows = window_hashes(block.hashes, size)
+                at = windows_inside(block.first, size) & (windows % np.uint64(COUNTED) == 0)
+                _, first = np.unique(windows[at], return_index=True)
+                anchor, n = np.unique(anchors(block.hashes, size)[at][first], return_counts=True)
+                yield pa.record_batch([pa.array(anchor.view(np.int64)), pa.array(n)], ["anchor", "n"])
+
+
+def send_windows(batches: Iterator[pa.RecordBatch], size: int, split: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Send each window of the texts to the block of its anchor, neighbours in one row.
 
+    Windows of the anchors in ``split`` (sorted) go to blocks named by their own hash.
+
     Of windows repeated within a megabyte of text, only the first is sent.  The
     others are factors already and travel as rows without hashes, so a
     passage found in every document doesn't flood its block.
@@ -64,12 +84,16 @@ def send_windows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Re
             if not len(at):
                 continue
             windows, anchor = window_hashes(block.hashes, size)[at], anchors(block.hashes, size)[at]
+            if len(split):
+                large = split[np.minimum(np.searchsorted(split, anchor), len(split) - 1)] == anchor
+                anchor = np.where(large, windows, anchor)
             owner = block.owner()[at]
             doc, start = ids[block.row + owner], at - block.first[owner]
             order = np.lexsort((start, doc, windows))
             first = order[np.maximum.accumulate(np.where(np.r_[True, np.diff(windows[order]) != 0], np.arange(len(order)), 0))]
             known = np.zeros(len(at), bool)
             known[order] = (doc[first] != doc[order]) | (start[first] != start[order])
+            anchor[known] = mix(doc[known].view(np.uint64))  # any block will do
             edge = _runs(np.diff(at) != 1, np.diff(owner) != 0, np.diff(known), (np.diff(anchor) != 0) & ~known[1:])
             n = np.diff(np.append(edge, len(at)))
             sent = np.where(known[edge], 0, n)
@@ -90,7 +114,7 @@ def parse_block(rows: pa.Table) -> pa.RecordBatch:
     row = np.repeat(np.arange(len(n)), lengths)
     step = np.arange(len(row)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     keys = np.zeros((len(row), 8), np.uint8)
-    keys[:, 2:] = np.frombuffer(b"".join(hashes.to_pylist()), np.uint8).reshape(-1, HASH_BYTES)
+    keys[:, 8 - HASH_BYTES :] = np.frombuffer(b"".join(hashes.to_pylist()), np.uint8).reshape(-1, HASH_BYTES)
     keys = keys.view(np.uint64).ravel() ^ mix(anchor.view(np.uint64))[row]
     begin = start[row] + step
     order = np.argsort(keys, kind="stable")
@@ -153,14 +177,27 @@ def cut_factors(texts: pa.Array, factors: pa.Array, size: int) -> pa.Array:
     return pa.StructArray.from_arrays(columns, ["n_words", "n_removed", "text"])
 
 
+def large_anchors(texts: DataFrame, size: int) -> np.ndarray:
+    """Anchors of more than about ``BLOCK_WINDOWS`` different windows, sorted."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return count_anchors(batches, size)
+
+    counts = texts.select("text").mapInArrow(count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    large = counts.where(F.col("n") > BLOCK_WINDOWS // COUNTED).select("anchor").toArrow()
+    return np.sort(large.column(0).to_numpy().view(np.uint64))
+
+
 def find_factors(texts: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Factors of each text: runs of ``n`` windows from word ``start`` that all occur earlier.
 
     ``texts`` has ``id`` and ``text``.  A factor spans ``n + min_words - 1`` words.
     """
 
+    split = large_anchors(texts, min_words)
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return send_windows(batches, min_words)
+        return send_windows(batches, min_words, split)
 
     windows = texts.select("id", "text").mapInArrow(send, WINDOWS_TYPE)
     blocks = windows.repartition("anchor").sortWithinPartitions("anchor", "id", "start")

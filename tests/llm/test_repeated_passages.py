@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from eventide.llm import repeated_passages
@@ -39,9 +41,10 @@ def made_up_texts() -> dict[int, str | None]:
     return dict(enumerate(texts, start=-5))
 
 
-@pytest.mark.parametrize("size", [20, 3])
-def test_cut_matches_all_windows(spark, size, monkeypatch):
+@pytest.mark.parametrize("size, block_windows", [(20, 50_000), (3, 50_000), (20, 0), (3, 0)])
+def test_cut_matches_all_windows(spark, size, block_windows, monkeypatch):
     monkeypatch.setattr(repeated_passages, "CHUNK_WINDOWS", 500)
+    monkeypatch.setattr(repeated_passages, "BLOCK_WINDOWS", block_windows)
     texts = made_up_texts()
     rows = list(texts.items())
     random.Random(1).shuffle(rows)
@@ -56,3 +59,14 @@ def test_repeated_rows_are_one_document(spark):
     got = sorted((str(r.doc_id), r.cut.n_removed) for r in cut_repeated_passages(docs).collect())
     assert got == [("1", 0), ("1", 0), ("2", 30), ("None", 0)]
     assert cut_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_text_around_a_common_phrase_spreads_over_blocks(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "BLOCK_WINDOWS", 1000)
+    phrase = " ".join(f"p{i}" for i in range(15))
+    texts = [" ".join([*(f"a{i}x{k}" for k in range(9)), phrase, *(f"b{i}x{k}" for k in range(9))]) for i in range(3000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    batch = pa.record_batch([pa.array(range(3000)), pa.array(texts)], ["id", "text"])
+    split = repeated_passages.large_anchors(docs, 20)
+    (sent,) = repeated_passages.send_windows(iter([batch]), 20, split)
+    assert len(split) and np.unique(sent.column(0).to_numpy(), return_counts=True)[1].max() < 10
