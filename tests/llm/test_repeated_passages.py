@@ -11,6 +11,7 @@ import pytest
 
 from eventide.llm import repeated_passages
 from eventide.llm.repeated_passages import cut_repeated_passages
+from eventide.llm.words import word_blocks
 
 
 def brute_cut(texts: dict[int, str | None], size: int) -> dict[int, tuple[int, int, str]]:
@@ -70,3 +71,14 @@ def test_text_around_a_common_phrase_spreads_over_blocks(spark, monkeypatch):
     split = repeated_passages.large_anchors(docs, 20)
     (sent,) = repeated_passages.send_windows(iter([batch]), 20, split)
     assert len(split) and np.unique(sent.column(0).to_numpy(), return_counts=True)[1].max() < 10
+
+
+def test_windows_of_split_anchors_are_compared_by_their_whole_hash(monkeypatch):
+    monkeypatch.setattr(repeated_passages, "HASH_BYTES", 1)
+    words = [f"w{i}" for i in range(3000)]
+    batch = pa.record_batch([pa.array([1, 2]), pa.array([" ".join(words), " ".join(words[::-1])])], ["id", "text"])
+    split = np.unique(np.concatenate([repeated_passages.anchors(b.hashes, 20) for b in word_blocks(batch.column(1))]))
+    for known, anchors in [(True, split[:0]), (False, split)]:
+        (sent,) = repeated_passages.send_windows(iter([batch]), 20, anchors)
+        rows = pa.Table.from_batches([sent]).sort_by([("anchor", "ascending"), ("id", "ascending"), ("start", "ascending")])
+        assert (len(repeated_passages.parse_block(rows)) > 0) == known
