@@ -1,106 +1,73 @@
 """A hierarchical Pitman-Yor language model over words, for perplexity.
 
-Every context has a Chinese restaurant, whose customers are the words that followed
+Every word has a Chinese restaurant, whose customers are the words that followed
 it.  A customer joins a table of the same word or opens one, and every table sends
 one customer to the restaurant that all contexts share; there, a table is a word.
-A word's context is the last short word before it (``de``, ``the``, ...), hashed into
-``N_CONTEXTS`` classes; those words tell language and grammar.
 
 Gibbs sampling seats the customers of one word in one restaurant anew, given all
-others, sweep after sweep.  Seats of different words only meet in the numbers of
-tables a restaurant has, so a sweep is one pass over the word counts, and only these
-few numbers pass the driver.  Predictive probabilities are averaged over
-the last sweeps.  A word never seen in training is one event: the shared restaurant
-opening a table.
+others, sweep after sweep.  A single customer always has one table, so sweeps only
+pass over pairs of words seen more than once.  Predictive probabilities are averaged
+over the last sweeps.  A word never seen in training is one event: the shared
+restaurant opening a table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.words import WordBlock, word_blocks
+from eventide.llm.words import WordBlock, mix, word_blocks
 from eventide.session import cut_lineage
 from eventide.sources import read_table
 
-N_CONTEXTS = 16  # a power of two: the context takes the low bits of a word's hash
-SHORT_WORD_BYTES = 3
 DISCOUNT, STRENGTH = 0.6, 5.0
 ROOT_DISCOUNT, ROOT_STRENGTH = 0.5, 5.0
 BURN_IN, SAMPLES = 1, 3
-FREQUENT_WORDS = 50_000
 SINGLE_SEATS = 16  # further customers arrive in groups of a tenth of those seated
 
-_CONTEXT_BITS = np.uint64(N_CONTEXTS - 1)
 _END = np.uint64(0x5DEECE66D0000000)
 
-TOKENS_TYPE = "row long, doc_id long, word long, context int, n_tokens long, n_known long, score double, base_score double"
 
+def word_pairs(block: WordBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens of a block as pairs with the word before, that word's key, and their text's number.
 
-def keyed_tokens(block: WordBlock) -> tuple[np.ndarray, np.ndarray]:
-    """Tokens of a block with their text's number; the low bits of a token hold its context.
-
-    Each text ends with one end token.
+    Each text ends with one end token, and its first word follows one.  A pair is
+    its word's hash xor the key of the word before.
     """
-    n = np.diff(block.first)
-    short = np.flatnonzero(block.ends - block.starts <= SHORT_WORD_BYTES)
-    at = np.concatenate([np.arange(len(block.hashes)), block.first[1:]])  # end tokens look back from behind the text
-    begin = np.concatenate([np.repeat(block.first[:-1], n), block.first[:-1]])
-    last = np.searchsorted(short, at) - 1
-    has = (last >= 0) & (short[last] >= begin) if len(short) else np.zeros(len(at), bool)
-    context = np.zeros(len(at), np.uint64)
-    if len(short):
-        context[has] = np.uint64(1) + (block.hashes[short[last[has]]] >> np.uint64(40)) % np.uint64(N_CONTEXTS - 1)
-    words = np.concatenate([block.hashes, np.full(len(n), _END)])
-    owner = np.concatenate([np.repeat(np.arange(len(n)), n), np.arange(len(n))])
-    return (words & ~_CONTEXT_BITS) | context, owner
-
-
-def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count each word by context within a batch of texts."""
+    words = np.insert(block.hashes, block.first[1:], _END)
+    context = mix(np.concatenate([[_END], words[:-1]]))
+    return words ^ context, context, np.repeat(np.arange(len(block)), np.diff(block.first) + 1)
+
+
+def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of a batch of texts, with their number in those that aren't held out."""
     for batch in batches:
-        found = [np.unique(keyed_tokens(b)[0], return_counts=True) for b in word_blocks(batch.column(0), lower=True)]
-        if not found:
-            continue
-        keys, inverse = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
-        counts = np.bincount(inverse, np.concatenate([n for _, n in found])).astype(np.int64)
-        word, context = keys & ~_CONTEXT_BITS, (keys & _CONTEXT_BITS).astype(np.int32)
-        yield pa.record_batch([pa.array(c) for c in (word.view(np.int64), context, counts)], ["word", "context", "n"])
+        train = ~batch.column(1).to_numpy(zero_copy_only=False)
+        found = [(*word_pairs(b)[:2], train[b.row + word_pairs(b)[2]]) for b in word_blocks(batch.column(0), lower=True)]
+        if found:
+            pair, context, counted = map(np.concatenate, zip(*found))
+            pair, at, inverse = np.unique(pair, return_index=True, return_inverse=True)
+            n = np.bincount(inverse, counted).astype(np.int64)
+            yield pa.record_batch([pa.array(c) for c in (pair.view(np.int64), context[at].view(np.int64), n)], ["pair", "context", "n"])
 
 
 @dataclass
-class Restaurants:
-    """What seating needs to know of all words: numbers by context, and tables after each sweep."""
+class Totals:
+    """Numbers of the whole model: tokens, different words, and tables after each sweep."""
 
-    customers: np.ndarray
+    tokens: int
     words: int
-    tables: list[np.ndarray] = field(default_factory=list)
-
-    def root(self, sweep: int, seated: np.ndarray) -> np.ndarray:
-        """Probability of words with ``seated`` customers in the shared restaurant."""
-        return (seated - ROOT_DISCOUNT) / (ROOT_STRENGTH + self.tables[sweep].sum())
-
-    def unknown(self) -> np.ndarray:
-        """By context, the log10 probability of a word that training never saw."""
-        return np.log10(np.mean([self._backoff(s) * self._new(s) for s in self.samples()], axis=0))
+    tables: list[int]
 
-    def samples(self) -> range:
-        return range(BURN_IN + 1, BURN_IN + SAMPLES + 1)
-
-    def _new(self, sweep: int) -> float:
-        return (ROOT_STRENGTH + ROOT_DISCOUNT * self.words) / (ROOT_STRENGTH + self.tables[sweep].sum())
-
-    def _backoff(self, sweep: int) -> np.ndarray:
-        return (STRENGTH + DISCOUNT * self.tables[sweep]) / (STRENGTH + self.customers)
-
-    def predict(self, sweep: int, counts: np.ndarray, tables: np.ndarray) -> np.ndarray:
-        own = np.maximum(counts - DISCOUNT * tables, 0) / (STRENGTH + self.customers)
-        return own + self._backoff(sweep) * self.root(sweep, tables.sum(axis=1))[:, None]
+    def root(self, sweep: int, seated: Column) -> Column:
+        """Probability of a word with ``seated`` customers in the shared restaurant; of any unseen word, if null."""
+        new = ROOT_STRENGTH + ROOT_DISCOUNT * self.words
+        return F.coalesce(seated - ROOT_DISCOUNT, F.lit(new)) / (ROOT_STRENGTH + self.tables[sweep])
 
 
 def seat(customers: np.ndarray, new: np.ndarray, draw: np.random.Generator) -> np.ndarray:
@@ -120,67 +87,73 @@ def seat(customers: np.ndarray, new: np.ndarray, draw: np.random.Generator) -> n
     return tables
 
 
-def seatings(words: np.ndarray, counts: np.ndarray, all_words: Restaurants, seed: int) -> Iterator[np.ndarray]:
-    """Tables by word and context after each sweep, as far as the numbers of all words are known."""
-    tables = np.minimum(counts, 1)
-    yield tables
-    cells = np.nonzero(counts)
-    for sweep, totals in enumerate(all_words.tables):
-        draw = np.random.default_rng([seed, sweep, int(np.bitwise_xor.reduce(words.view(np.uint64), initial=0))])
-        root = all_words.root(sweep, tables.sum(axis=1))
-        new = (STRENGTH + DISCOUNT * totals[cells[1]]) * root[cells[0]]
-        tables = np.zeros_like(counts)
-        tables[cells] = seat(counts[cells], new, draw)
-        yield tables
+def reseating(seed: int, sweep: int) -> Callable[[pa.Array, pa.Array, pa.Array], pa.Array]:
+    """Seats the customers of whole batches of pairs in one sweep."""
 
+    def reseat(pair: pa.Array, n: pa.Array, new: pa.Array) -> pa.Array:
+        draw = np.random.default_rng([seed, sweep, int(np.bitwise_xor.reduce(pair.to_numpy().view(np.uint64), initial=0))])
+        return pa.array(seat(n.to_numpy(), new.to_numpy(), draw))
 
-def _dense(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Words and their counts by context."""
-    packed = batch.column(1)
-    values = packed.flatten().to_numpy()
-    row = np.repeat(np.arange(len(batch)), np.diff(packed.offsets.to_numpy()))
-    counts = np.zeros((len(batch), N_CONTEXTS), np.int64)
-    counts[row, values % N_CONTEXTS] = values // N_CONTEXTS
-    return batch.column(0).to_numpy(), counts
+    return reseat
 
 
-def fit(texts: DataFrame, seed: int = 0) -> tuple[DataFrame, Restaurants]:
-    """Learn from ``text``: the log10 probabilities of each word by context, and the totals.
+def fit(pairs: DataFrame, seed: int = 0) -> tuple[DataFrame, Totals]:
+    """Learn from the counts ``n`` of ``pair``, and add to each pair ``seen`` (its word's count) and ``log_p``.
 
-    The table has ``word``, ``n`` (its count) and ``log_p`` (an array, one value a context).
+    Pairs with a count of 0 are given a probability, but don't take part in learning.
     """
-    counted = texts.select("text").mapInArrow(count_tokens, "word long, context int, n long")
-    counted = counted.repartition("word").groupBy("word", "context").agg(F.sum("n").alias("n"))
-    counts = counted.groupBy("word").agg(F.collect_list(F.col("n") * N_CONTEXTS + F.col("context")).alias("counts"))
-    counts = cut_lineage(counts)
-
-    def totals(state: Restaurants | None) -> list[int]:
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                words, n = _dense(batch)
-                if state:
-                    *_, n = seatings(words, n, state, seed)
-                sums = np.append(n.sum(axis=0), len(words))
-                yield pa.record_batch([pa.array(np.arange(len(sums))), pa.array(sums)], ["at", "n"])
-
-        found = dict(counts.mapInArrow(add_up, "at long, n long").groupBy("at").agg(F.sum("n")).collect())
-        return [found.get(i, 0) for i in range(N_CONTEXTS + 1)]
-
-    *customers, n_words = totals(None)
-    state = Restaurants(np.array(customers), n_words)
-    for _ in range(BURN_IN + SAMPLES + 1):
-        state.tables.append(np.array(totals(state)[:-1]))
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words, n = _dense(batch)
-            sweeps = enumerate(seatings(words, n, state, seed))
-            chances = sum(state.predict(s, n, tables) for s, tables in sweeps if s in state.samples()) / SAMPLES
-            log_p = pa.array(np.log10(chances).astype(np.float32).ravel())
-            by_word = pa.FixedSizeListArray.from_arrays(log_p, N_CONTEXTS).cast(pa.list_(pa.float32()))
-            yield pa.record_batch([pa.array(words), pa.array(n.sum(axis=1)), by_word], ["word", "n", "log_p"])
-
-    return counts.mapInArrow(predict, "word long, n long, log_p array<float>"), state
+    known = pairs.where("n > 0")
+    single = F.sum(F.when(F.col("n") == 1, 1).otherwise(0))
+    contexts = cut_lineage(known.groupBy("context").agg(F.sum("n").alias("customers"), single.alias("context_single")))
+    words = cut_lineage(known.groupBy("word").agg(F.sum("n").alias("seen"), single.alias("word_single")))
+    n_tokens, n_words, n_single = words.agg(F.sum("seen"), F.count("*"), F.sum("word_single")).first()
+    totals = Totals(n_tokens or 0, n_words, [])
+    cells = known.where("n > 1").join(contexts.drop("customers"), "context").join(words.drop("seen"), "word")
+    cells = cut_lineage(cells.withColumn("tables", F.array(F.lit(1).cast("bigint"))))
+
+    def sums(key: str, sweeps: range) -> DataFrame:
+        return cells.groupBy(key).agg(*[F.sum(F.get("tables", F.lit(s))).alias(f"{key}_{s}") for s in sweeps])
+
+    for sweep in range(BURN_IN + SAMPLES + 1):
+        totals.tables.append((n_single or 0) + (cells.agg(F.sum(F.get("tables", F.lit(sweep)))).first()[0] or 0))
+        if sweep == BURN_IN + SAMPLES:
+            break
+        one = range(sweep, sweep + 1)
+        root = totals.root(sweep, F.col("word_single") + F.col(f"word_{sweep}"))
+        new = (STRENGTH + DISCOUNT * (F.col("context_single") + F.col(f"context_{sweep}"))) * root
+        joined = cells.join(sums("context", one), "context").join(sums("word", one), "word")
+        seated = F.arrow_udf(reseating(seed, sweep), "bigint")("pair", "n", new)
+        cells = cut_lineage(joined.select(*[c for c in cells.columns if c != "tables"], F.concat("tables", F.array(seated)).alias("tables")))
+
+    samples = range(BURN_IN + 1, BURN_IN + SAMPLES + 1)
+    mean = sum(F.get("tables", F.lit(s)) for s in samples) / SAMPLES
+    full = pairs.join(cells.select("pair", mean.alias("mean_tables")), "pair", "left")
+    full = full.join(contexts.join(sums("context", samples), "context", "left"), "context", "left")
+    full = full.join(words.join(sums("word", samples), "word", "left"), "word", "left")
+
+    def tables(key: str, sweep: int) -> Column:
+        return F.col(f"{key}_single") + F.coalesce(f"{key}_{sweep}", F.lit(0))
+
+    own = F.greatest(F.col("n") - DISCOUNT * F.coalesce("mean_tables", F.least("n", F.lit(1))), F.lit(0.0))
+    shared = sum((STRENGTH + DISCOUNT * F.coalesce(tables("context", s), F.lit(0))) * totals.root(s, tables("word", s)) for s in samples)
+    log_p = F.log10((own + shared / SAMPLES) / (STRENGTH + F.coalesce("customers", F.lit(0))))
+    return full.select("pair", "context", "word", "n", F.coalesce("seen", F.lit(0)).alias("seen"), log_p.alias("log_p")), totals
+
+
+def pair_counts(docs: DataFrame) -> DataFrame:
+    """Count the pairs in ``text`` where ``held_out`` is false; those only held out get 0."""
+    counted = docs.select("text", "held_out").mapInArrow(count_pairs, "pair long, context long, n long")
+    counted = counted.groupBy("pair").agg(F.min("context").alias("context"), F.sum("n").alias("n"))
+    return cut_lineage(counted).withColumn("word", F.col("pair").bitwiseXOR(F.col("context")))
+
+
+def list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each token of the texts."""
+    for batch in batches:
+        for block in word_blocks(batch.column(2), lower=True):
+            pair, _, owner = word_pairs(block)
+            at = pa.array(owner + block.row)
+            yield pa.record_batch([batch.column(0).take(at), batch.column(1).take(at), pa.array(pair.view(np.int64))], ["row", "doc_id", "pair"])
 
 
 def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", seed: int = 0) -> DataFrame:
@@ -190,9 +163,6 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     one end), ``n_known`` (seen in training), ``train_tokens``, ``base_score`` (word
     frequencies with one added to each count) and ``score``, both as log10 of
     the text's probability.  Null texts count as empty; A-Z are read as a-z.
-
-    The ``FREQUENT_WORDS`` most frequent words are scored where the text is read;
-    all others are looked up in the whole table by a join.
     """
     docs = docs.select(
         F.monotonically_increasing_id().alias("row"),
@@ -200,58 +170,17 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
         F.col(f"`{text_col}`").cast("string").alias("text"),
     )
-    model, state = fit(docs.where(~F.col("held_out")), seed)
-    model = cut_lineage(model)
-    train_tokens, unknown = int(state.customers.sum()), state.unknown()
-    size = train_tokens + state.words + 1
-    top = model.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow().sort_by("word")
-    top_words, top_n = top.column("word").to_numpy(), top.column("n").to_numpy()
-    top_p = top.column("log_p").combine_chunks().flatten().to_numpy().reshape(-1, N_CONTEXTS) if len(top) else None
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row, ids = batch.column(0), batch.column(1)
-            for block in word_blocks(batch.column(2), lower=True):
-                keys, owner = keyed_tokens(block)
-                word, context = (keys & ~_CONTEXT_BITS).view(np.int64), (keys & _CONTEXT_BITS).astype(np.int32)
-                at = np.minimum(np.searchsorted(top_words, word), max(0, len(top_words) - 1))
-                known = top_words[at] == word if len(top_words) else np.zeros(len(word), bool)
-                at, n_texts = at[known], len(block)
-
-                def per_text(values: np.ndarray | None = None) -> np.ndarray:
-                    return np.bincount(owner[known], values, n_texts)
-
-                sums = [per_text(top_p[at, context[known]]), per_text(np.log10((top_n[at] + 1) / size))] if len(at) else [np.zeros(n_texts)] * 2
-                rare = np.flatnonzero(~known)
-                texts = np.concatenate([np.arange(n_texts), owner[rare]]) + block.row
-                # Sums of a text travel under a word that can't exist, as words have no low bits.
-                names = np.concatenate([(row.to_numpy()[block.row : block.row + n_texts] << 4) | 1, word[rare]])
-                nothing, one = np.zeros(len(rare)), np.ones(len(rare), np.int64)
-                n_known = per_text().astype(np.int64)
-                columns = [
-                    row.take(pa.array(texts)),
-                    ids.take(pa.array(texts)),
-                    names,
-                    np.concatenate([np.full(n_texts, -1, np.int32), context[rare]]),
-                    np.concatenate([n_known, one]),
-                    np.concatenate([n_known, nothing.astype(np.int64)]),
-                    *[np.concatenate([s, nothing]) for s in sums],
-                ]
-                yield pa.record_batch([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], [c.split()[0] for c in TOKENS_TYPE.split(", ")])
-
-    tokens = docs.select("row", "doc_id", "text").mapInArrow(score, TOKENS_TYPE)
-    found = tokens.join(model.withColumnRenamed("n", "n_seen"), "word", "left")
-    rare, seen = F.col("context") >= 0, F.coalesce("n_seen", F.lit(0))
-    missing = F.array(*[F.lit(float(p)) for p in unknown])
-    log_p = F.coalesce(F.get("log_p", "context").cast("double"), F.get(missing, F.col("context")))
-    sums = found.groupBy("row").agg(
+    model, totals = fit(pair_counts(docs), seed)
+    size = float(totals.tokens + totals.words + 1)
+    tokens = docs.select("row", "doc_id", "text").mapInArrow(list_pairs, "row long, doc_id long, pair long")
+    sums = tokens.join(model.select("pair", "seen", "log_p"), "pair").groupBy("row").agg(
         F.max("doc_id").alias("doc_id"),
-        F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.when(rare & (seen > 0), 1).otherwise(F.col("n_known"))).alias("n_known"),
-        F.sum(F.when(rare, F.log10((seen + 1) / F.lit(float(size)))).otherwise(F.col("base_score"))).alias("base_score"),
-        F.sum(F.when(rare, log_p).otherwise(F.col("score"))).alias("score"),
+        F.count("*").alias("n_tokens"),
+        F.count_if(F.col("seen") > 0).alias("n_known"),
+        F.sum(F.log10((F.col("seen") + 1) / F.lit(size))).alias("base_score"),
+        F.sum("log_p").alias("score"),
     )
-    return sums.withColumn("train_tokens", F.lit(train_tokens).cast("bigint")).drop("row")
+    return sums.withColumn("train_tokens", F.lit(totals.tokens).cast("bigint")).drop("row")
 
 
 def perplexity(scores: DataFrame, score_col: str = "score") -> float | None:
