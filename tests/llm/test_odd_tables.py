@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from eventide.llm.byte_pairs import digest_documents, encode_documents
 from eventide.llm.exact_copies import find_copies
+from eventide.llm.manifest import add_proofs, row_digest
 from eventide.llm.mixing import mix_sources
 from eventide.llm.near_copies import group_near_copies
+from eventide.llm.packing import cut_documents, pack_pieces
 from eventide.llm.pitman_yor import is_held_out, score_documents
 from eventide.llm.quality_rules import judge_documents
 from eventide.llm.repeated_passages import cut_repeated_passages
@@ -42,6 +44,8 @@ OPERATORS = {
     "passages": cut_repeated_passages,
     "encoding": encode_documents,
     "digests": digest_documents,
+    "proofs": lambda docs: add_proofs(docs, row_digest(F.col("doc_id"), F.col("text")), F.col("source"), F.col("doc_id")),
+    "packing": lambda docs: pack_pieces(cut_documents(docs, capacity=20_000), F.col("piece.length"), 20_000),
     "token counts": count_tokens,
     "scores": lambda docs: score_documents(docs, is_held_out(F.col("doc_id"))),
 }
