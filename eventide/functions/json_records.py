@@ -10,7 +10,7 @@ A payload is **malformed** when it is
 
 It is **accepted** with missing or unknown keys, explicit nulls, unquoted
 keys, text after the closing brace, and longs written as whole-number
-strings or with a ``.0`` fraction.
+strings, blanks around them included, or with a ``.0`` fraction.
 
 How: Spark's JSON reader parses ``bigint`` fields as decimals and every other
 field as *text* (nested values keep their JSON text; a fraction in a text field
@@ -69,8 +69,35 @@ def typed_value(text: Column, kind: str) -> Column:
 
 
 def parse_json_text(df: DataFrame, text_col: str, fields: list[tuple[str, str]], into: str = "_json") -> DataFrame:
-    """Add ``into``: the payload parsed with fields as text or decimals (one parse per row)."""
-    return df.withColumn(into, F.from_json(F.col(text_col), _text_schema(fields), _JSON_OPTIONS))
+    """Add ``into``: the payload parsed with fields as text or decimals.
+
+    One parse per row.  A payload is parsed again, with all fields as text, only if
+    the first parse rejects it, as the parser takes no blanks around a quoted number,
+    or if a long came out as 0 and may have been a fraction too small for a decimal.
+    """
+    text = F.col(text_col)
+    parsed = F.from_json(text, _text_schema(fields), _JSON_OPTIONS)
+    longs = [name for name, kind in fields if kind == "bigint"]
+    if not longs:
+        return df.withColumn(into, parsed)
+    as_text = F.from_json(text, _text_schema([(name, "string") for name, _ in fields]), _JSON_OPTIONS)
+
+    def with_numbers(record: Column) -> Column:
+        values = {name: record[name].try_cast(_LONG_TEXT) if name in longs else record[name] for name, _ in fields}
+        good = record.isNotNull() & record[CORRUPT].isNull()
+        for name in longs:
+            exact = F.coalesce(values[name].cast("double") == record[name].try_cast("double"), F.lit(False))
+            good = good & (record[name].isNull() | exact)
+        return F.struct(*[v.alias(name) for name, v in values.items()], F.when(~good, text).alias(CORRUPT))
+
+    # A one-element array holds the second parse, so that it runs once for all fields.
+    again = F.transform(F.array(as_text), with_numbers)[0]
+    first = F.col(into)
+    doubtful = F.lit(False)
+    for name in longs:
+        doubtful = doubtful | (first[name] == 0)
+    doubtful = first[CORRUPT].isNotNull() | (F.coalesce(doubtful, F.lit(False)) & text.rlike("[eE]-"))
+    return df.withColumn(into, parsed).withColumn(into, F.when(doubtful, again).otherwise(first))
 
 
 def _typed_sql(ref: str, kind: str) -> str:

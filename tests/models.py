@@ -8,8 +8,8 @@ stream's watermark, lateness and panes.
 from __future__ import annotations
 
 import datetime as dt
-import math
 import re
+from decimal import Decimal, InvalidOperation
 
 EPOCH = dt.datetime(1970, 1, 1)
 
@@ -130,11 +130,12 @@ def _as_long(v):
     if re.fullmatch(r"[+-]?\d+", t):
         n = int(t)
     else:
+        # As written: a double would round whole numbers beyond 2**53.
         try:
-            d = float(t)
-        except ValueError:
+            d = Decimal(t)
+        except InvalidOperation:
             raise Bad("long") from None
-        if math.isnan(d) or math.isinf(d) or d != math.floor(d):
+        if not d.is_finite() or d != d.to_integral_value():
             raise Bad("long")
         n = int(d)
     if not -(2**63) <= n < 2**63:

@@ -19,6 +19,12 @@ CASES = [
     ('{s:"x",n:3}', False, ("x", 3, None)),
     ('{"s":"x","n":1} trailing', False, ("x", 1, None)),
     ('{"n":"12"}', False, (None, 12, None)),
+    ('{"n":" 7"}', False, (None, 7, None)),
+    ('{"s":"x","n":"7 ","d":1}', False, ("x", 7, 1.0)),
+    ('{"n":1e-40}', True, None),
+    ('{"n":0,"s":"e-mail"}', False, ("e-mail", 0, None)),
+    ('{"n":" 7.5 "}', True, None),
+    ('{"n":" "}', True, None),
     ('{"n":12.0}', False, (None, 12, None)),
     ('{"n":1e3}', False, (None, 1000, None)),
     ('{"d":"2.5"}', False, (None, None, 2.5)),

@@ -44,7 +44,7 @@ def payload(draw):
     return text
 
 
-@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(payload(), min_size=1, max_size=60))
 def test_json_rule_matches_model(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string")
@@ -66,7 +66,7 @@ def test_json_rule_matches_model(spark, texts):
 alphabet = st.sampled_from(list("ab é") + ["\t", "\n", "\x0b", "\f", "\r", "\xa0", " ", ",", "."])
 
 
-@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.text(alphabet, max_size=12), min_size=1, max_size=80))
 def test_tokens_match_model(spark, lines):
     df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "id int, line string")
