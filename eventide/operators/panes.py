@@ -38,7 +38,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.times import add_seconds, window_start
@@ -265,24 +265,82 @@ def fire_panes(
     )
 
 
-def _opening_marker(delay_ms: int):
+def fire_after_count(classified: DataFrame, late_count: int, batch_col: str = "batch") -> DataFrame:
+    """Cumulative panes whose late rows wait until a window has ``late_count`` of them in no pane.
+
+    The ``ON_TIME`` pane is that of :func:`fire_panes`.  A batch that brings the number of
+    waiting late rows to ``late_count`` fires one ``LATE`` pane with all of them, and
+    those left when the lateness ends fire a last one.  ``classified`` has
+    ``window_end``, ``status`` and the row count ``n``.  Returns ``window_end,
+    pane_index, timing, value``.
+
+    A window's late batches are walked in order, as one array: one number for each
+    batch within the allowed lateness, however many rows there are.
+    """
+    on_time, late = F.col("status") == "on_time", F.col("status") == "late"
+    per_batch = classified.where(on_time | late).groupBy("window_end", batch_col).agg(
+        F.sum(F.when(on_time, F.col("n"))).alias("on_time"), F.sum(F.when(late, F.col("n"))).alias("late")
+    )
+    late_batch = F.when(F.col("late").isNotNull(), F.struct(batch_col, F.col("late").alias("n")))
+    windows = per_batch.groupBy("window_end").agg(
+        F.sum("on_time").alias("on_time"), F.array_sort(F.collect_list(late_batch)).alias("batches")
+    )
+
+    def pane(timing: str, value: Column) -> Column:
+        return F.array(F.struct(F.lit(timing).alias("timing"), value.alias("value")))
+
+    def add(state: Column, arrived: Column) -> Column:
+        total, waiting = state["total"] + arrived["n"], state["waiting"] + arrived["n"]
+        fires = waiting >= late_count
+        return F.struct(
+            total.alias("total"),
+            F.when(fires, F.lit(0).cast("bigint")).otherwise(waiting).alias("waiting"),
+            F.when(fires, F.concat(state["panes"], pane(LATE, total))).otherwise(state["panes"]).alias("panes"),
+        )
+
+    first = pane(ON_TIME, F.col("on_time"))
+    start = F.struct(
+        F.coalesce("on_time", F.lit(0).cast("bigint")).alias("total"),
+        F.lit(0).cast("bigint").alias("waiting"),
+        F.when(F.col("on_time").isNotNull(), first).otherwise(F.slice(first, 1, 0)).alias("panes"),
+    )
+    fired = F.aggregate(
+        "batches", start, add, lambda s: F.when(s["waiting"] > 0, F.concat(s["panes"], pane(LATE, s["total"]))).otherwise(s["panes"])
+    )
+    panes = windows.select("window_end", F.posexplode(fired).alias("pane_index", "pane"))
+    return panes.select("window_end", F.col("pane_index").cast("bigint").alias("pane_index"), "pane.timing", "pane.value")
+
+
+def _opening_marker(delay: int):
     def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Set ``opened_ms`` in rows that come sorted by window and arrival."""
+        """Set ``opened`` in rows that come sorted by window and arrival."""
         window, opened = None, 0
         for rows in batches:
-            ends, arrivals = rows["window_ms"].to_numpy(), rows["arrival_ms"].to_numpy()
+            windows, arrivals = rows["window"].to_numpy(), rows["arrival"].to_numpy()
             marks, at = np.zeros(len(rows), np.int64), 0
-            for stop in [*np.flatnonzero(np.diff(ends)) + 1, len(rows)]:
+            for stop in [*np.flatnonzero(np.diff(windows)) + 1, len(rows)]:
                 while at < stop:
-                    if ends[at] != window or arrivals[at] >= opened + delay_ms:
-                        window, opened = ends[at], arrivals[at]
-                    after = at + np.searchsorted(arrivals[at:stop], opened + delay_ms)
+                    if windows[at] != window or arrivals[at] >= opened + delay:
+                        window, opened = windows[at], arrivals[at]
+                    after = at + np.searchsorted(arrivals[at:stop], opened + delay)
                     marks[at:after], at = opened, after
-            yield rows.assign(opened_ms=marks)
+            yield rows.assign(opened=marks)
 
     return mark
 
 
+def mark_openings(arrivals: DataFrame, delay: int) -> DataFrame:
+    """Add when the pane of each arrival ``opened``, if panes fire ``delay`` after they opened.
+
+    ``arrivals`` has ``window``, ``arrival`` (in the unit of the delay), the row count ``n``
+    and ``late``.  Where a pane opens depends on where the one before did, so each
+    window's arrivals are walked in order.  They stream through in Arrow batches.
+    """
+    ordered = arrivals.select("window", "arrival", "n", "late").repartition("window")
+    ordered = ordered.sortWithinPartitions("window", "arrival")
+    return ordered.mapInPandas(_opening_marker(delay), "window long, arrival long, n long, late boolean, opened long")
+
+
 def fire_after_delay(classified: DataFrame, delay_seconds: float) -> DataFrame:
     """Panes that fire ``delay_seconds`` after the first message they hold.
 
@@ -291,25 +349,18 @@ def fire_after_delay(classified: DataFrame, delay_seconds: float) -> DataFrame:
     pane.  Returns ``window_end, pane_index, fire_time, timing, value``; ``value``
     is cumulative and ``timing`` is ``LATE`` once a pane adds late messages.
     Messages without an arrival time fire nothing and are left out.
-
-    Where a pane opens depends on where the one before did, so each window's
-    arrivals are walked in order.  They stream through in Arrow batches, one row
-    per millisecond at most.
     """
     delay_ms = int(round(delay_seconds * 1000))
     rows = classified.where(F.col("status").isin("on_time", "late") & F.col("arrival_ms").isNotNull()).select(
-        F.unix_millis("window_end").alias("window_ms"), "arrival_ms", "n", (F.col("status") == "late").alias("late")
+        F.unix_millis("window_end").alias("window"), F.col("arrival_ms").alias("arrival"), "n", (F.col("status") == "late").alias("late")
     )
-    ordered = rows.repartition("window_ms").sortWithinPartitions("window_ms", "arrival_ms")
-
-    marks = "window_ms long, arrival_ms long, n long, late boolean, opened_ms long"
-    marked = ordered.mapInPandas(_opening_marker(delay_ms), marks)
-    panes = marked.groupBy("window_ms", "opened_ms").agg(F.sum("n").alias("n"), F.max("late").alias("late"))
-    order = Window.partitionBy("window_ms").orderBy("opened_ms")
+    marked = mark_openings(rows, delay_ms)
+    panes = marked.groupBy("window", "opened").agg(F.sum("n").alias("n"), F.max("late").alias("late"))
+    order = Window.partitionBy("window").orderBy("opened")
     return panes.select(
-        F.timestamp_millis("window_ms").alias("window_end"),
+        F.timestamp_millis("window").alias("window_end"),
         (F.row_number().over(order) - 1).cast("bigint").alias("pane_index"),
-        F.timestamp_millis(F.col("opened_ms") + delay_ms).alias("fire_time"),
+        F.timestamp_millis(F.col("opened") + delay_ms).alias("fire_time"),
         F.when(F.col("late"), LATE).otherwise(EARLY).alias("timing"),
         F.sum("n").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("value"),
     )

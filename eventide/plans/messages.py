@@ -14,7 +14,7 @@ lateness and panes follow :mod:`eventide.operators.panes`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.json_records import MALFORMED, decode_json_records
@@ -26,8 +26,10 @@ from eventide.operators.panes import (
     batch_watermarks,
     classify_cells,
     classify_lateness,
+    fire_after_count,
     fire_after_delay,
     fire_panes,
+    mark_openings,
     window_cells,
 )
 from eventide.schemas import LOG_FIELDS
@@ -267,6 +269,22 @@ def stream_traffic_late(
     return p.select("window_end", "pane_index", "timing", "pageviews")
 
 
+def late_traffic_revisions(
+    messages: DataFrame,
+    window_seconds: float = HOUR,
+    lateness_days: float = 1,
+    late_count: int = 2,
+    batch_seconds: float = HOUR,
+) -> DataFrame:
+    """Page views per window, revised only when ``late_count`` late messages have gathered.
+
+    Readers of the table see few corrections, and the last one always holds everything
+    that was accepted.  With a ``late_count`` of 1 the panes are those of :func:`stream_traffic_late`.
+    """
+    cells = classified_cells(messages, window_seconds, lateness_days * DAY, batch_seconds=batch_seconds)
+    return fire_after_count(cells, late_count).withColumnRenamed("value", "pageviews")
+
+
 def discarding_pane_counts(messages: DataFrame, window_seconds: float = 60, lateness_days: float = 1) -> DataFrame:
     """Per pane, the page views added since the window's previous pane."""
     p = traffic_panes(messages, window_seconds, lateness_days * DAY)
@@ -321,10 +339,10 @@ def processing_time_firings(
     return panes.withColumnRenamed("value", "pageviews")
 
 
-def windowed_event_archive(
+def archived_messages(
     messages: DataFrame, window_seconds: float = 1, lateness_seconds: float = 2, batch_seconds: float = HOUR
 ) -> DataFrame:
-    """Final pane contents of the archive job: every accepted delivery under its window start.
+    """Every delivery that the archive job accepts, with its ``window_start``.
 
     Payloads are archived as they are, malformed or not, so nothing is
     decoded: every delivery with an attribute event time moves the watermark
@@ -338,7 +356,54 @@ def windowed_event_archive(
     marks = batch_watermarks(rows.select("batch", "event_time"), "batch", "event_time")
     joined = rows.join(marks, "batch", "left")
     c = classify_lateness(joined, "event_time", "watermark", window_seconds, lateness_seconds)
-    return c.where(F.col("status") != "dropped").select("window_start", "message_id", "payload")
+    return c.where(F.col("status") != "dropped").select("window_start", "publish_time", "message_id", "payload")
+
+
+def windowed_event_archive(
+    messages: DataFrame, window_seconds: float = 1, lateness_seconds: float = 2, batch_seconds: float = HOUR
+) -> DataFrame:
+    """Final pane contents of the archive job: every accepted delivery under its window start."""
+    return archived_messages(messages, window_seconds, lateness_seconds, batch_seconds).drop("publish_time")
+
+
+def archive_pane_files(
+    messages: DataFrame,
+    delay_seconds: float = 1,
+    window_seconds: float = 1,
+    lateness_seconds: float = 2,
+    batch_seconds: float = HOUR,
+) -> DataFrame:
+    """Contents of every pane of the archive, when each fires ``delay_seconds`` after its first message.
+
+    A pane holds all that its window accepted before it fired, so earlier messages come
+    again.  The next accepted message opens the next pane.  Returns ``window_start,
+    pane_index, fired_at, message_id, payload``; :func:`write_pane_files` stores them.
+    """
+    accepted = archived_messages(messages, window_seconds, lateness_seconds, batch_seconds)
+    accepted = accepted.where(F.col("publish_time").isNotNull())
+    arrivals = accepted.select(
+        F.unix_micros("window_start").alias("window"), F.unix_micros("publish_time").alias("arrival")
+    ).distinct()
+    delay = int(round(delay_seconds * 1_000_000))
+    marked = mark_openings(arrivals.select("*", F.lit(1).alias("n"), F.lit(False).alias("late")), delay)
+    panes = marked.select("window", "opened").distinct()
+    in_order = Window.partitionBy("window").orderBy("opened")
+    panes = panes.select(
+        F.timestamp_micros("window").alias("window_start"),
+        (F.row_number().over(in_order) - 1).cast("bigint").alias("pane_index"),
+        F.timestamp_micros(F.col("opened") + delay).alias("fired_at"),
+    )
+    held = accepted.join(panes, "window_start").where(F.col("publish_time") < F.col("fired_at"))
+    return held.select("window_start", "pane_index", "fired_at", "message_id", "payload")
+
+
+def write_pane_files(panes: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write the payloads of each window and pane, as lines, into text files of their own.
+
+    The folders are ``window_start_ms=.../pane_index=...``.
+    """
+    rows = panes.select(F.unix_millis("window_start").alias("window_start_ms"), "pane_index", F.col("payload").alias("value"))
+    rows.repartition("window_start_ms", "pane_index").write.partitionBy("window_start_ms", "pane_index").mode(mode).text(path)
 
 
 def stream_raw_events(messages: DataFrame) -> DataFrame:
@@ -423,6 +488,10 @@ def stream_traffic_late_from_tables(spark: SparkSession, folder: str) -> DataFra
     return stream_traffic_late(log_messages(spark, folder))
 
 
+def late_traffic_revisions_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return late_traffic_revisions(log_messages(spark, folder))
+
+
 def discarding_pane_counts_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return discarding_pane_counts(log_messages(spark, folder))
 
@@ -443,6 +512,10 @@ def windowed_event_archive_from_tables(spark: SparkSession, folder: str) -> Data
     return windowed_event_archive(log_messages(spark, folder))
 
 
+def archive_pane_files_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return archive_pane_files(log_messages(spark, folder))
+
+
 def stream_dead_letters_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return dead_letters(log_messages(spark, folder))
 

@@ -13,7 +13,7 @@ malformed or not.  Windows are one minute; the allowed lateness defaults to
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.json_records import MALFORMED, decode_json_records
@@ -88,6 +88,48 @@ def ride_summary(messages: DataFrame) -> DataFrame:
     )
 
 
+def hundredths(degrees: Column) -> Column:
+    """A coordinate in whole hundredths of a degree, rounded down from the decimal number, not from its double."""
+    return F.floor(degrees.cast("decimal(20,14)") * 100).cast("bigint")
+
+
+def taxi_trip_flows(messages: DataFrame) -> DataFrame:
+    """Trips between pickup and dropoff areas of a hundredth of a degree, with passengers, duration and meter.
+
+    A ride's pickup is its earliest such point and its dropoff the latest (of equal times,
+    the one with the smaller latitude, then longitude).  Rides without both, or with the
+    dropoff first, are no trips.  Points without a ride or a place on earth are left out.
+    """
+    rows = ride_records(messages).where(
+        F.col("ride_id").isNotNull() & F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
+    )
+    at = F.unix_micros("event_time")
+
+    def point(status: str, order: Column) -> Column:
+        found = F.struct(order.alias("order"), F.col("latitude").alias("lat"), F.col("longitude").alias("lng"))
+        return F.min(F.when((F.col("ride_status") == status) & at.isNotNull(), found))
+
+    rides = rows.groupBy("ride_id").agg(
+        point("pickup", at).alias("pickup"),
+        point("dropoff", -at).alias("dropoff"),
+        F.max("passenger_count").alias("passengers"),
+        F.max("meter_reading").alias("meter"),
+    )
+    micros = -F.col("dropoff.order") - F.col("pickup.order")
+    trips = rides.withColumn("micros", micros).where(F.col("micros") >= 0)
+    areas = [
+        hundredths(F.col(f"{end}.{axis}")).alias(f"{name}_{axis}")
+        for end, name in (("pickup", "from"), ("dropoff", "to"))
+        for axis in ("lat", "lng")
+    ]
+    return trips.groupBy(*areas).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("passengers").alias("passengers"),
+        (F.avg("micros") / 1_000_000).alias("mean_seconds"),
+        F.avg("meter").alias("mean_meter"),
+    )
+
+
 def ride_watermarks(messages: DataFrame, batch_seconds: float = HOUR) -> DataFrame:
     """``(batch, watermark)`` from the raw arrival and event times; no payload is decoded."""
     timed = assign_batches(messages.select("publish_time", "event_time"), "publish_time", batch_seconds)
@@ -181,6 +223,10 @@ def ride_summary_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return ride_summary(ride_messages(spark, folder))
 
 
+def taxi_trip_flows_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return taxi_trip_flows(ride_messages(spark, folder))
+
+
 def taxi_pickup_counts_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return taxi_pickup_counts(ride_messages(spark, folder))
 

@@ -8,7 +8,7 @@ Stations are compared exactly (case-sensitive); repeated lines count again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.csv_records import decode_csv_records
@@ -20,6 +20,8 @@ from eventide.sinks.text import write_text_sharded
 from eventide.sources.tables import read_table
 
 WEATHER_COLUMNS = [name for name, _ in WEATHER_FIELDS]
+US_DATE_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{2})\z"
+ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def decode_weather_lines(lines: DataFrame) -> DataFrame:
@@ -86,6 +88,37 @@ def weather_precip_per_date(lines: DataFrame) -> DataFrame:
     return out.select("date", "precip", "stations", "readings")
 
 
+def calendar_day(text: Column) -> Column:
+    """A date written as month/day/two-digit year of this century or as YYYY-MM-DD; null for anything else."""
+    parts = [F.regexp_extract(text, US_DATE_PATTERN, i) for i in (1, 2, 3)]
+    american = F.concat(F.lit("20"), parts[2], F.lit("-"), F.lpad(parts[0], 2, "0"), F.lit("-"), F.lpad(parts[1], 2, "0"))
+    iso = F.when(text.rlike(ISO_DATE_PATTERN), text).when(text.rlike(US_DATE_PATTERN), american)
+    return iso.try_cast("date")
+
+
+def exact_sum(amount: str) -> Column:
+    """A sum of decimals written as doubles that is the same for any order of the rows."""
+    return F.sum(F.col(amount).try_cast("decimal(28,10)"))
+
+
+def weather_rain_week(lines: DataFrame) -> DataFrame:
+    """Per station and calendar day: precipitation of the day and of the seven days ending with it.
+
+    ``days_reported`` counts those of the seven days that have a reading.  Both ways to
+    write a date mean the same day; readings without an existing date are left out.
+    """
+    dated = weather_records(lines).withColumn("day", calendar_day(F.col("date"))).where(F.col("day").isNotNull())
+    days = dated.groupBy("loc_id", "day").agg(exact_sum("precip").alias("precip"))
+    week = Window.partitionBy("loc_id").orderBy(F.unix_date("day")).rangeBetween(-6, Window.currentRow)
+    return days.select(
+        "loc_id",
+        "day",
+        F.col("precip").cast("double").alias("precip"),
+        F.sum("precip").over(week).cast("double").alias("week_precip"),
+        F.count(F.lit(1)).over(week).alias("days_reported"),
+    )
+
+
 def weather_statistics_lines(lines: DataFrame) -> DataFrame:
     """The JSON arrays of :func:`weather_statistics` as text lines."""
     return weather_statistics(lines).select(F.col("json").alias("line"))
@@ -128,6 +161,10 @@ def weather_precip_per_date_from_tables(spark: SparkSession, folder: str) -> Dat
     return weather_precip_per_date(weather_lines(spark, folder))
 
 
+def weather_rain_week_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return weather_rain_week(weather_lines(spark, folder))
+
+
 def weather_statistics_export_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return weather_statistics_lines(weather_lines(spark, folder))
 

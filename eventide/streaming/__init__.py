@@ -6,6 +6,7 @@ from eventide.streaming.jobs import (
     exact_watermarks,
     latest_user_traffic,
     start_early_firing_panes,
+    start_late_traffic_revisions,
     start_processing_time_firings,
     start_sql_stream_traffic,
     start_stream_distinct_users,
@@ -31,6 +32,7 @@ __all__ = [
     "merge_salted_panes",
     "read_final_panes",
     "start_early_firing_panes",
+    "start_late_traffic_revisions",
     "start_processing_time_firings",
     "start_sql_stream_traffic",
     "start_stream_distinct_users",

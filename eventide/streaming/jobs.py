@@ -39,7 +39,7 @@ from eventide.sinks.tables import write_table_append_stream
 from eventide.sinks.text import write_dead_letters_stream
 from eventide.session import job_checkpoint
 from eventide.streaming.archive import accumulated_panes
-from eventide.streaming.panes import fire_stream_after_delay, fire_stream_panes
+from eventide.streaming.panes import fire_stream_after_delay, fire_stream_panes, window_row_counts
 
 LOG_COLUMNS = [n for n, _ in LOG_FIELDS]
 RIDE_COLUMNS = [n for n, _ in RIDE_FIELDS]
@@ -284,6 +284,31 @@ def start_stream_traffic_late(
     ]
 
 
+def start_late_traffic_revisions(
+    spark: SparkSession,
+    messages: DataFrame,
+    pane_table: str,
+    checkpoint_dir: str | None = None,
+    window_seconds: float = 3600,
+    lateness_days: float = 1,
+    late_count: int = 2,
+    available_now: bool = False,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Cumulative page views per window, revised once ``late_count`` late messages wait.
+
+    Messages are counted per task before they move, so a busy hour is a few rows.
+    """
+    checkpoint_dir = job_checkpoint(spark, "late_traffic_revisions", checkpoint_dir)
+    counted = counted_messages(decode_message_stream(messages, columns=[]))
+    counts = window_row_counts(counted, "event_time", window_seconds)
+    panes = fire_stream_panes(
+        counts, "event_time", window_seconds, lateness_days * 86400, measure="n", late_count=late_count
+    )
+    out = panes.select("window_end", "pane_index", "timing", F.col("value").cast("bigint").alias("pageviews"))
+    return _start(out, pane_table, _ck(checkpoint_dir, "revisions"), available_now, processing_time)
+
+
 def start_early_firing_panes(
     spark: SparkSession,
     messages: DataFrame,

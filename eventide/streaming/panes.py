@@ -17,8 +17,8 @@ How it works, for window size ``S`` and lateness ``L``:
 3. The handler keeps only counters per key.  When ``W >= end`` for the first
    time it emits ``ON_TIME`` from the counters, before adding the batch's rows;
    rows are on time while ``W < end``, late while ``W < end + L`` and dropped
-   after.  A batch that adds late rows emits a cumulative ``LATE`` pane.  The
-   state is removed once ``W >= end + L``.  Timeouts wake a key at each
+   after.  A batch that adds late rows emits a cumulative ``LATE`` pane, or
+   does so once enough of them wait (``late_count``).  The state is removed once ``W >= end + L``.  Timeouts wake a key at each
    threshold even when no rows arrive.
 
 Rows of one key arrive as an iterator of Arrow batches, so the handler's
@@ -61,11 +61,12 @@ STATE_SCHEMA = T.StructType(
         T.StructField("fired", T.BooleanType()),
         T.StructField("next_index", T.LongType()),
         T.StructField("seen", T.BooleanType()),
+        T.StructField("waiting", T.DoubleType()),
     ]
 )
 
 
-def _pane_handler(window_ms: int, lateness_ms: int, emit_early: bool):
+def _pane_handler(window_ms: int, lateness_ms: int, emit_early: bool, late_count: int):
     delay = window_ms + lateness_ms
 
     def handle(key, batches: Iterator[pd.DataFrame], state):
@@ -75,10 +76,10 @@ def _pane_handler(window_ms: int, lateness_ms: int, emit_early: bool):
         # The same for all keys of a micro-batch, and for the batch when it is replayed.
         now = int(state.getCurrentProcessingTimeMs())
         if state.exists:
-            on, late, fired, nxt, seen = state.get
-            on, late, nxt = float(on), float(late), int(nxt)
+            on, late, fired, nxt, seen, waiting = state.get
+            on, late, nxt, waiting = float(on), float(late), int(nxt), float(waiting)
         else:
-            on, late, fired, nxt, seen = 0.0, 0.0, False, 0, False
+            on, late, fired, nxt, seen, waiting = 0.0, 0.0, False, 0, False, 0.0
         out = []
         if wm >= end and not fired:
             if seen and on > 0:
@@ -107,14 +108,18 @@ def _pane_handler(window_ms: int, lateness_ms: int, emit_early: bool):
                     nxt += 1
             elif wm < end + lateness_ms:
                 late += add
+                waiting += add
                 seen = True
-                out.append((end, salt, wm, now, nxt, LATE, on + late, add))
-                nxt += 1
+                if late_count <= 1 or waiting >= late_count:
+                    out.append((end, salt, wm, now, nxt, LATE, on + late, waiting))
+                    nxt, waiting = nxt + 1, 0.0
         if wm >= end + lateness_ms:
+            if waiting:
+                out.append((end, salt, wm, now, nxt, LATE, on + late, waiting))
             if state.exists:
                 state.remove()
         else:
-            state.update((on, late, fired, nxt, seen))
+            state.update((on, late, fired, nxt, seen, waiting))
             threshold = end if not fired else end + lateness_ms
             state.setTimeoutTimestamp(int(threshold - delay - 1))
         if out:
@@ -133,15 +138,21 @@ def fire_stream_panes(
     salt_buckets: int = 1,
     salt_by: str | None = None,
     emit_early: bool = False,
+    late_count: int = 1,
 ) -> DataFrame:
     """Pane rows of a stream, appended once per firing.
 
     ``rows`` must be a streaming DataFrame without a watermark; every row
     with an event time moves the watermark.  Rows where ``counted`` is false
-    only move it.  ``measure`` sums a column instead of counting rows.
+    only move it.  ``measure`` sums a column instead of counting rows.  Late rows
+    wait until there are ``late_count`` of them in a window (or that much of the
+    measure); those left when its lateness ends fire one last pane.  That count
+    needs a whole window, so it doesn't go with salting.
     Returns ``window_end``, ``salt``, ``fire_watermark``, ``fire_time`` (of the
     micro-batch), ``pane_index``, ``timing``, ``value`` and ``delta``.
     """
+    if late_count > 1 and salt_buckets > 1:
+        raise ValueError("late_count counts whole windows: use one salt bucket")
     window_ms = int(round(window_seconds * 1000))
     lateness_ms = int(round(lateness_seconds * 1000))
     delay_seconds = (window_ms + lateness_ms) / 1000.0
@@ -157,7 +168,7 @@ def fire_stream_panes(
     )
     keyed = keyed.where(F.col("window_end_ms").isNotNull())
     panes = keyed.groupBy("window_end_ms", "salt").applyInPandasWithState(
-        _pane_handler(window_ms, lateness_ms, emit_early),
+        _pane_handler(window_ms, lateness_ms, emit_early, late_count),
         PANE_SCHEMA,
         STATE_SCHEMA,
         "append",
@@ -184,6 +195,15 @@ def _window_counter():
     return count
 
 
+def window_row_counts(rows: DataFrame, event_col: str, window_seconds: float) -> DataFrame:
+    """Rows of a stream counted per task and window: ``event_time`` (the latest), ``window_end_ms`` and ``n``."""
+    window_ms = int(round(window_seconds * 1000))
+    ev = F.unix_millis(F.col(event_col))
+    keyed = rows.select((ev - F.pmod(ev, F.lit(window_ms)) + window_ms).alias("window_end_ms"), ev.alias("event_ms"))
+    counts = keyed.where(ev.isNotNull()).mapInPandas(_window_counter(), "window_end_ms long, event_ms long, n long")
+    return counts.withColumn("event_time", F.timestamp_millis("event_ms"))
+
+
 def _delay_handler(window_ms: int, lateness_ms: int, delay_ms: int):
     closing = window_ms + lateness_ms
 
@@ -218,11 +238,8 @@ def fire_stream_after_delay(
     """
     window_ms = int(round(window_seconds * 1000))
     lateness_ms = int(round(lateness_seconds * 1000))
-    ev = F.unix_millis(F.col(event_col))
-    keyed = rows.select((ev - F.pmod(ev, F.lit(window_ms)) + window_ms).alias("window_end_ms"), ev.alias("event_ms"))
-    counts = keyed.where(ev.isNotNull()).mapInPandas(_window_counter(), "window_end_ms long, event_ms long, n long")
     panes = (
-        counts.withColumn("event_time", F.timestamp_millis("event_ms"))
+        window_row_counts(rows, event_col, window_seconds)
         .withWatermark("event_time", f"{(window_ms + lateness_ms) / 1000.0} seconds")
         .groupBy("window_end_ms")
         .applyInPandasWithState(

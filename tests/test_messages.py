@@ -373,3 +373,53 @@ def test_pane_laws_and_partitioning(spark, msgs):
     assert dict(total) == last
     again = {tuple(r) for r in messages.stream_traffic_late(df.repartition(5, "payload")).collect()}
     assert again == {tuple(r) for r in messages.stream_traffic_late(df).collect()}
+
+
+@pytest.mark.parametrize("late_count, window_seconds", [(1, 3600), (2, 3600), (3, 60)])
+def test_revisions_wait_for_late_messages(spark, msgs, late_count, window_seconds):
+    df, rows = msgs
+    _, panes = models.replay(_stream_rows(rows), window_seconds, DAY)
+    want = collections.Counter()
+    for end, fired in panes.items():
+        kept, waiting = [], 0
+        for timing, value, delta in fired:
+            waiting += delta if timing == "LATE" else 0
+            if timing == "ON_TIME" or waiting >= late_count:
+                kept.append((timing, value))
+                waiting = 0
+        if waiting:
+            kept.append(("LATE", fired[-1][1]))
+        want.update((end, i, *pane) for i, pane in enumerate(kept))
+    got = messages.late_traffic_revisions(df, window_seconds, late_count=late_count)
+    assert collections.Counter(tuple(r) for r in got.collect()) == want
+    if late_count == 1:
+        plain = messages.stream_traffic_late(df, window_seconds)
+        assert collections.Counter(tuple(r) for r in plain.collect()) == want
+
+
+def test_archive_panes_repeat_what_came_before(spark, msgs, tmp_path):
+    df, rows = msgs
+    labelled, _ = models.replay([{**r, "counts": r["event"] is not None} for r in _stream_rows(rows, any_moves=True)], 1, 2)
+    windows = collections.defaultdict(list)
+    for r in labelled:
+        if r["status"] != "dropped":
+            windows[r["window_start"]].append((r["arrival"], r["message_id"], r["payload"]))
+    want, second = collections.Counter(), dt.timedelta(seconds=1)
+    for start, found in windows.items():
+        fires = []
+        for arrival in sorted(a for a, *_ in found):
+            if not fires or arrival >= fires[-1]:
+                fires.append(arrival + second)
+        want.update((start, i, fire, m, p) for i, fire in enumerate(fires) for a, m, p in found if a < fire)
+    panes = messages.archive_pane_files(df).cache()
+    got = collections.Counter(tuple(r) for r in panes.collect())
+    assert got == want
+    last = {start: max(i for s, i, *_ in got if s == start) for start in list(windows)[:200]}
+    final = collections.Counter(tuple(r) for r in messages.windowed_event_archive(df).collect() if r.window_start in last)
+    assert final == collections.Counter({(s, m, p): n for (s, i, _, m, p), n in got.items() if last.get(s) == i})
+    some = panes.where("message_id % 50 = 0")
+    messages.write_pane_files(some, str(tmp_path / "panes"))
+    lines = spark.read.text(str(tmp_path / "panes")).groupBy("window_start_ms", "pane_index").count()
+    breaks = F.sum(F.size(F.split("payload", "\r\n|\r|\n")))
+    sizes = some.groupBy(F.unix_millis("window_start"), "pane_index").agg(breaks)
+    assert {tuple(r) for r in lines.collect()} == {tuple(r) for r in sizes.collect()}
