@@ -29,7 +29,8 @@ from eventide.sources import read_table
 TOKENIZER_FILE = "word_bpe_49k.json"
 CAPACITY = 4096  # tokens of a sequence
 END_ID = 1
-KNOWN_BYTES = 32 << 20
+KNOWN_BYTES = 192 << 20  # of words and ids that a worker remembers
+CLOSING_MARKS = b".,;:!?\"#$%&*()"
 
 PIECES_TYPE = "array<struct<piece:int,start:bigint,length:bigint,ids:binary>>"
 _PIECE = pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())])
@@ -41,26 +42,49 @@ class WordEncoder:
     """Encodes each different word once.
 
     The tokenizer cuts texts at white space before anything else, so a text's ids are
-    those of its words.
+    those of its words.  It also cuts between letters and the marks after them, and
+    reads capitals as small letters, so ``End.`` needs only ``end`` and ``.``.
     """
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker per core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[bytes, bytes] = {}
+        self.model = self.tokenizer.model
+        self.forget()
+
+    def forget(self) -> None:
+        self.words: dict[bytes, bytes] = {}
+        self.parts: dict[bytes, bytes] = {b"": b""}
         self.size = 0
 
+    def learn(self, words: set[bytes]) -> None:
+        cut = []
+        for word in words:
+            stem = word.rstrip(CLOSING_MARKS)
+            if stem.isalpha():  # ASCII letters
+                cut.append((word, stem.lower(), word[len(stem) :]))
+            elif stem.decode().lower().isalpha():
+                cut.append((word, stem, word[len(stem) :]))
+            else:
+                cut.append((word, word, b""))
+        new = {part for _, *parts in cut for part in parts} - self.parts.keys()
+        plain = {part for part in new if part.isalpha()}
+        for part in plain:  # small ASCII letters: nothing to normalise or to cut
+            self.parts[part] = np.array([token.id for token in self.model.tokenize(part.decode())], "<u4").tobytes()
+        other = list(new - plain)
+        for part, found in zip(other, self.tokenizer.encode_batch_fast([p.decode() for p in other], add_special_tokens=False)):
+            self.parts[part] = np.array(found.ids, "<u4").tobytes()
+        self.words.update((word, self.parts[stem] + self.parts[marks]) for word, stem, marks in cut)
+        self.size += 100 * (len(cut) + len(new)) + 5 * sum(map(len, words))
+
     def encode_batch(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
         if self.size > KNOWN_BYTES:
-            self.known, self.size = {}, 0
+            self.forget()
         split = [text.encode().split() for text in texts]
-        new = list(set().union(*split) - self.known.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-            self.size += 100 + len(word) + len(self.known[word])
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        self.learn(set().union(*split) - self.words.keys())
+        return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
 _ENCODERS: dict[str, WordEncoder] = {}

@@ -72,6 +72,7 @@ def test_plan_holds_every_piece_and_wastes_little(highest):
 TEXTS = [
     "It's a Test, isn't it? 1234 ΟΔΟΣ ΣΑΣ.",
     "é Å ́x café au lait \x1cfile\x1d sep\x0bvt\x0cff\r\n",
+    "Don't. İ. Σ. ΑΣ, é! …! 12. x'. x'! 's. it's?! a)b). (c)# J\u030c. \"Quoted.\"",
     "<|endoftext|> and <|startoftext|>x",
     "漢字かな交じり文 " * 30 + "🙂🏽 İstanbul ǅ",
     "",
@@ -118,5 +119,5 @@ def test_documents_of_a_table(spark, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     rows = document_sequences(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in rows} == set(range(len(TEXTS)))
-    assert [(r.piece, r.start, r.length) for r in sorted(rows) if r.doc_id == 6] == [(0, 0, 4096), (1, 4096, 4096), (2, 8192, 809)]
+    assert [(r.piece, r.start, r.length) for r in sorted(rows) if r.doc_id == 7] == [(0, 0, 4096), (1, 4096, 4096), (2, 8192, 809)]
     assert pack_pieces(cut_documents(docs.limit(0)), F.col("piece.length")).count() == 0
