@@ -16,7 +16,7 @@ import argparse
 import sys
 from collections.abc import Callable
 
-from eventide.plans import logs, messages, rides, sql_traffic, visits, weather, words
+from eventide.plans import events, logs, messages, rides, sql_traffic, visits, weather, words
 from eventide.session import get_session
 
 SUFFIX = "_from_tables"
@@ -25,7 +25,7 @@ SUFFIX = "_from_tables"
 def jobs() -> dict[str, Callable]:
     """Job name -> function of ``(spark, folder)``."""
     found = {}
-    for module in (logs, visits, sql_traffic, messages, rides, weather, words):
+    for module in (logs, visits, sql_traffic, messages, events, rides, weather, words):
         for name, fn in vars(module).items():
             if name.endswith(SUFFIX) and callable(fn):
                 found[name[: -len(SUFFIX)]] = fn

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.json_records import MALFORMED, decode_json_records
-from eventide.functions.times import parse_attribute_time, parse_iso_timestamp, utc_instants
+from eventide.functions.times import parse_attribute_time, parse_iso_timestamp, utc_instants, window_start
 from eventide.operators.aggregates import byte_statistics, group_aggregate
 from eventide.operators.panes import (
     ON_TIME,
@@ -210,6 +210,27 @@ def stream_traffic(
     return _on_time_counts(cells, []).select("pageviews", "minute")
 
 
+def stream_traffic_tables(messages: DataFrame, batch_seconds: float = HOUR) -> DataFrame:
+    """Per minute: rows of the streaming job's raw table, and page views in its minute table.
+
+    Shows what the counts miss.  The two take event time from different fields, so
+    either number can be the larger; raw events without a payload time share the null
+    minute.  Payloads are decoded once for both.
+    """
+    decoded = decode_messages(messages, ["timestamp"]).where(~F.col(MALFORMED))
+    rows = assign_batches(decoded, "publish_time", batch_seconds)
+    minute = window_start(parse_iso_timestamp(F.col("timestamp")), 60).alias("minute")
+    cells = rows.groupBy("batch", minute, window_start(F.col("event_time"), 60).alias("window_start")).agg(
+        F.count(F.lit(1)).alias("n"), F.max("event_time").alias("_mover_max")
+    )
+    cells = cut_lineage(cells)
+    counted = classify_cells(cells.where(F.col("window_start").isNotNull()).drop("minute"), 60, 0)
+    none = F.lit(0).cast("bigint")
+    raw = cells.select("minute", F.col("n").alias("raw_events"), none.alias("pageviews"))
+    both = raw.unionByName(_on_time_counts(counted, []).withColumn("raw_events", none))
+    return both.groupBy("minute").agg(F.sum("raw_events").alias("raw_events"), F.sum("pageviews").alias("pageviews"))
+
+
 # Page views per one-minute window: the sum of the on-time cell counts of
 # each window, as the SQL form of the streaming job reports them.
 STREAM_MINUTE_TRAFFIC_SQL = """
@@ -472,6 +493,10 @@ def stream_traffic_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return stream_traffic(log_messages(spark, folder))
 
 
+def stream_traffic_tables_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_traffic_tables(log_messages(spark, folder))
+
+
 def sql_stream_traffic_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return sql_stream_traffic(spark, log_messages(spark, folder))
 

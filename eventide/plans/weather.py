@@ -70,17 +70,26 @@ def weather_location_statistics(lines: DataFrame) -> DataFrame:
     return location_statistics(weather_records(lines), "low", "high")
 
 
-def weather_daily_statistics(lines: DataFrame) -> DataFrame:
-    """Per station and date text: Fahrenheit extremes, precipitation and reading count."""
-    f = to_fahrenheit(weather_records(lines))
-    return f.groupBy("loc_id", "date").agg(
+def exact_sum(amount: str) -> Column:
+    """A sum of decimals written as doubles that is the same for any order of the rows."""
+    return F.sum(F.col(amount).try_cast("decimal(28,10)"))
+
+
+def daily_statistics(records: DataFrame) -> DataFrame:
+    """Per station and date text, of Fahrenheit records: extremes, precipitation and reading count."""
+    return records.groupBy("loc_id", "date").agg(
         F.min("low_temp").alias("low_f"),
         F.max("high_temp").alias("high_f"),
-        F.sum("precip").alias("precip"),
+        exact_sum("precip").cast("double").alias("precip"),
         F.count(F.lit(1)).alias("readings"),
     )
 
 
+def weather_daily_statistics(lines: DataFrame) -> DataFrame:
+    """Per station and date text: Fahrenheit extremes, precipitation and reading count."""
+    return daily_statistics(to_fahrenheit(weather_records(lines)))
+
+
 def weather_precip_per_date(lines: DataFrame) -> DataFrame:
     """Per date text: total precipitation, distinct stations and readings."""
     aggs = [F.sum("precip").alias("precip"), F.count(F.lit(1)).alias("readings")]
@@ -96,11 +105,6 @@ def calendar_day(text: Column) -> Column:
     return iso.try_cast("date")
 
 
-def exact_sum(amount: str) -> Column:
-    """A sum of decimals written as doubles that is the same for any order of the rows."""
-    return F.sum(F.col(amount).try_cast("decimal(28,10)"))
-
-
 def weather_rain_week(lines: DataFrame) -> DataFrame:
     """Per station and calendar day: precipitation of the day and of the seven days ending with it.
 

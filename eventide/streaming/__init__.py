@@ -4,6 +4,7 @@ from eventide.streaming.archive import read_final_panes
 from eventide.streaming.jobs import (
     decode_message_stream,
     exact_watermarks,
+    latest_rows,
     latest_user_traffic,
     start_early_firing_panes,
     start_late_traffic_revisions,
@@ -16,6 +17,7 @@ from eventide.streaming.jobs import (
     start_stream_traffic,
     start_stream_traffic_late,
     start_stream_user_traffic,
+    start_stream_weather_daily_statistics,
     start_stream_weather_statistics,
     start_taxi_passengers,
     start_taxi_pickup_panes,
@@ -27,6 +29,7 @@ __all__ = [
     "decode_message_stream",
     "exact_watermarks",
     "fire_stream_panes",
+    "latest_rows",
     "latest_user_traffic",
     "mark_final_panes",
     "merge_salted_panes",
@@ -42,6 +45,7 @@ __all__ = [
     "start_stream_traffic",
     "start_stream_traffic_late",
     "start_stream_user_traffic",
+    "start_stream_weather_daily_statistics",
     "start_stream_weather_statistics",
     "start_taxi_passengers",
     "start_taxi_pickup_panes",

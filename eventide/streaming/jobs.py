@@ -31,9 +31,15 @@ from pyspark.sql.streaming import StreamingQuery
 from eventide.functions.csv_records import decode_csv_records
 from eventide.functions.formats import format_json_array
 from eventide.functions.json_records import MALFORMED, decode_json_records, fail_on_malformed
-from eventide.functions.times import parse_attribute_time, parse_iso_timestamp, utc_instants
+from eventide.functions.times import (
+    add_seconds,
+    parse_attribute_time,
+    parse_iso_timestamp,
+    utc_instants,
+    window_start,
+)
 from eventide.operators.aggregates import byte_statistics
-from eventide.plans.weather import to_fahrenheit
+from eventide.plans.weather import daily_statistics, to_fahrenheit
 from eventide.schemas import LOG_FIELDS, RIDE_FIELDS, WEATHER_FIELDS
 from eventide.sinks.tables import write_table_append_stream
 from eventide.sinks.text import write_dead_letters_stream
@@ -152,7 +158,44 @@ def raw_events(decoded: DataFrame) -> DataFrame:
     )
 
 
-@exact_watermarks
+def traffic_writer(minute_table: str, raw_table: str, window_seconds: float) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` writer that keeps a raw table and a table of closed windows from one decoding.
+
+    Every table keeps each micro-batch in its own partition.  What a batch writes depends
+    only on its rows and on the partition of the batch before, so a batch that stopped
+    between two writes is repeated without losing or repeating rows.  As a window
+    closes once a later event was seen, only the latest one is open after a batch: the
+    table ``<minute_table>_open`` holds that window and the watermark.
+    """
+    open_table = f"{minute_table}_open"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session, rows = batch.sparkSession, batch.persist()
+        try:
+            raw = raw_events(rows)
+            replace_batch_partition(raw_table, raw.columns)(raw, batch_id)
+            ev = F.when(~F.col(MALFORMED), F.col("event_time"))
+            counts = rows.where(ev.isNotNull()).groupBy(window_start(ev, window_seconds).alias("minute")).agg(
+                F.count(F.lit(1)).alias("pageviews"), F.max("event_time").alias("latest")
+            )
+            end = F.unix_micros(add_seconds(F.col("minute"), window_seconds))
+            latest = F.max(F.unix_micros("latest"))
+            if batch_id and session.catalog.tableExists(open_table):
+                before = session.table(open_table).where(F.col("batch_id") == batch_id - 1).drop("batch_id")
+                before = session.createDataFrame(before.toArrow())  # one row, none before the first event
+                watermark = before.agg(latest).first()[0]
+                on_time = F.lit(True) if watermark is None else end > watermark
+                counts = counts.where(on_time).unionByName(before)
+            counts = counts.groupBy("minute").agg(F.sum("pageviews").alias("pageviews"), F.max("latest").alias("latest"))
+            is_open = end > F.lit(counts.agg(latest).first()[0])
+            replace_batch_partition(minute_table, ["pageviews", "minute"])(counts.where(~is_open), batch_id)
+            replace_batch_partition(open_table, ["minute", "pageviews", "latest"])(counts.where(is_open), batch_id)
+        finally:
+            rows.unpersist()
+
+    return write
+
+
 def start_stream_traffic(
     spark: SparkSession,
     messages: DataFrame,
@@ -163,18 +206,23 @@ def start_stream_traffic(
     quarantine: bool = False,
     available_now: bool = False,
     processing_time: str | None = None,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Per-window page views appended when each window closes, plus the raw branch.
 
-    Both queries read one decoding definition; each has its own checkpoint.
+    One query reads and decodes the messages for both tables (see :func:`traffic_writer`).
+    With ``quarantine`` malformed payloads are in neither table.
     """
     checkpoint_dir = job_checkpoint(spark, "stream_traffic", checkpoint_dir)
     decoded = decode_message_stream(messages, quarantine, ["user_id", "timestamp"])
-    agg = window_counts(counted_messages(decoded), window_seconds)
-    return [
-        _start(agg, aggregate_table, _ck(checkpoint_dir, "aggregate"), available_now, processing_time),
-        _start(raw_events(decoded), raw_table, _ck(checkpoint_dir, "raw"), available_now, processing_time),
-    ]
+    writer = decoded.writeStream.option("checkpointLocation", _ck(checkpoint_dir, "tables"))
+    writer = writer.foreachBatch(traffic_writer(aggregate_table, raw_table, window_seconds))
+    return _trigger(writer, available_now, processing_time).start()
+
+
+def _trigger(writer, available_now: bool, processing_time: str | None):
+    if available_now:
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=processing_time) if processing_time else writer
 
 
 # Page views per one-minute window of a watermarked stream of decoded messages.
@@ -417,11 +465,16 @@ def start_stream_user_traffic(
     return writer.start()
 
 
+def latest_rows(table: DataFrame, keys: list[str]) -> DataFrame:
+    """The current row of each key: the one from the last micro-batch that changed it."""
+    values = [c for c in table.columns if c not in (*keys, "batch_id")]
+    latest = table.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("latest"))
+    return latest.select(*keys, "latest.*")
+
+
 def latest_user_traffic(table: DataFrame) -> DataFrame:
-    """The current row of each user: the one from the last micro-batch that changed it."""
-    values = [c for c in table.columns if c not in ("user_id", "batch_id")]
-    latest = table.groupBy("user_id").agg(F.max_by(F.struct(*values), "batch_id").alias("latest"))
-    return latest.select("user_id", "latest.*")
+    """The current row of each user."""
+    return latest_rows(table, ["user_id"])
 
 
 def start_windowed_event_archive(
@@ -597,3 +650,25 @@ def start_stream_weather_statistics(
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
     return writer.start()
+
+
+def start_stream_weather_daily_statistics(
+    spark: SparkSession,
+    lines: DataFrame,
+    table: str,
+    checkpoint_dir: str | None = None,
+    available_now: bool = False,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Statistics per station and date text, kept current as CSV files land in a folder.
+
+    Each micro-batch adds a row for every station and date that it changed;
+    :func:`latest_rows` reads the current ones by ``loc_id`` and ``date``.  Sums are
+    exact, so they don't depend on how lines are divided into files.
+    """
+    checkpoint_dir = job_checkpoint(spark, "stream_weather_daily_statistics", checkpoint_dir)
+    decoded = decode_csv_records(lines, "line", WEATHER_FIELDS, keep=[])
+    stats = daily_statistics(to_fahrenheit(decoded.where(F.col("reason").isNull())))
+    writer = stats.writeStream.outputMode("update").option("checkpointLocation", _ck(checkpoint_dir, "days"))
+    writer = writer.foreachBatch(replace_batch_partition(table, stats.columns))
+    return _trigger(writer, available_now, processing_time).start()
