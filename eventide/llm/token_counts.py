@@ -116,6 +116,7 @@ def count_tokens(
         offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
         return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, fields=list(_STRUCT)))
 
+    # Nondeterministic functions below: the optimizer would otherwise repeat them to filter on their result.
     columns = [F.col(text_col).cast("string")]
     if sections_col:
         columns.append(F.col(sections_col))
@@ -123,12 +124,12 @@ def count_tokens(
         def count_given(texts: pa.Array, given: pa.Array) -> pa.Array:
             return count(texts, given)
 
-        return docs.withColumn(counts_col, F.arrow_udf(count_given, COUNTS_TYPE)(*columns))
+        return docs.withColumn(counts_col, F.arrow_udf(count_given, COUNTS_TYPE).asNondeterministic()(*columns))
 
     def count_lines(texts: pa.Array) -> pa.Array:
         return count(texts)
 
-    return docs.withColumn(counts_col, F.arrow_udf(count_lines, COUNTS_TYPE)(*columns))
+    return docs.withColumn(counts_col, F.arrow_udf(count_lines, COUNTS_TYPE).asNondeterministic()(*columns))
 
 
 def line_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,3 +72,9 @@ def test_every_line_of_the_table(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     texts = [r.text for r in spark.read.parquet(f"{folder}/documents.parquet").select("text").collect()]
     assert line_tokens(spark, folder).count() == sum((t or "").removesuffix("\n").count("\n") + bool(t) for t in texts)
+
+
+def test_texts_are_encoded_once(spark, tmp_path):
+    spark.createDataFrame([(1, "a b\nc")], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    plan = line_tokens(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
