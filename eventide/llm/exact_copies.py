@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.session import cut_lineage
+from eventide.session import broadcast_if_small, cut_lineage
 from eventide.sources import read_table
 
 BUCKET_BYTES = 32 << 20
@@ -88,7 +88,7 @@ def build_index(keyed: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame
     n_buckets, bits = buckets.agg(F.count_distinct("bucket"), F.max("bits")).first()
     entries = keyed.mapInArrow(collapse, "key long, text binary, keep_id long, n long")
     cell = F.shiftrightunsigned("key", 64 - (bits or 1))
-    owned = entries.withColumn("cell", cell).join(buckets.select("cell", "bucket"), "cell")
+    owned = entries.withColumn("cell", cell).join(broadcast_if_small(buckets.select("cell", "bucket")), "cell")
     owned = owned.repartition(max(1, n_buckets), "bucket").sortWithinPartitions("key")
     return cut_lineage(owned.select("key", "text", "keep_id", "n").mapInArrow(own_buckets, INDEX_TYPE))
 
