@@ -16,16 +16,23 @@ from eventide.sources import read_table
 MAX_RATIO = 0.05
 MIN_PAGES = 5
 
-NOT_TEXT = r"(?is)<(script|style)\b.*?</\1>|<!--.*?-->"
-LINE_TAGS = r"(?i)</?(?:address|article|aside|br|div|dd|dt|footer|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul)\b[^>]*>"
+# As in a browser, a script or comment that never ends takes the rest of the page.
+NOT_TEXT = r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<!--.*?(?:-->|\z)"
+LINE_TAGS = r"(?i)</?(?:address|article|aside|br|div|dd|dt|footer|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul)\b[^<>]*>"
+BLANKS = " \t\x0b\f\r"
 
 
 def page_lines(html: Column) -> Column:
-    """The text of an HTML page, a line for each block element."""
+    """The text of an HTML page, a line for each block element; blank lines go.
+
+    Every step takes time in proportion to the page, also if it holds long runs of
+    blanks or tags that never close.
+    """
     text = F.regexp_replace(html, F.lit(NOT_TEXT), F.lit(""))
     text = F.regexp_replace(text, F.lit(LINE_TAGS), F.lit("\n"))
-    text = F.regexp_replace(text, F.lit(r"<[^>]*>"), F.lit(""))
-    return F.regexp_replace(text, F.lit(r"\s*\n\s*"), F.lit("\n"))
+    text = F.regexp_replace(text, F.lit(r"<[^<>]*>"), F.lit(""))
+    lines = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)))
+    return F.array_join(F.filter(lines, lambda line: line != ""), "\n")
 
 
 def line_key(line: Column) -> Column:

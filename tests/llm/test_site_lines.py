@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -40,3 +41,14 @@ def test_page_lines(spark):
     html = "<html><style>p{}</style><body><nav><ul><li><a href='/'>Home</a></li><li>News</li></ul></nav><!-- x --><p>One <b>two</b><br/>three</p></body></html>"
     text = spark.createDataFrame([(html,)], "html string").select(page_lines(F.col("html"))).first()[0]
     assert text.strip().split("\n") == ["Home", "News", "One two", "three"]
+
+
+def test_long_odd_pages_take_little_time(spark):
+    # Made-up pages that would take a pattern with backtracking hours.
+    n = 300_000
+    pages = ["a" + " " * n + "b", "<" * n, "<div " * n, "<script>" * n, "x<!--" * n, " \t\n" * n + " end "]
+    start = time.monotonic()
+    df = spark.createDataFrame([(p,) for p in pages], "html string").select(page_lines(F.col("html")).alias("t"))
+    sizes = df.select(F.length("t")).collect()
+    assert [r[0] for r in sizes] == [n + 2, n, 5 * n - 1, 0, 1, 3]
+    assert time.monotonic() - start < 60
