@@ -6,7 +6,7 @@ reads as a decimal number.  Each field is trimmed of surrounding white space
 and then of one pair of enclosing double quotes.  Rejected lines carry a
 reason: ``blank`` (empty or white space only), ``field_count`` or ``number``.
 
-All of it is column expressions (``split``, ``regexp_replace``, ``try_cast``),
+All of it is column expressions (``split``, ``btrim``, ``try_cast``),
 so decoding runs inside the scan stage with no Python and no parser state.
 """
 
@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional fraction.
 DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
-_WS = "[ \\t\\n\\x0B\\f\\r]"
+_BLANKS = " \t\n\x0b\f\r"
 
 
 def clean_field(field: Column) -> Column:
     """Trim surrounding white space, then one pair of enclosing double quotes."""
-    trimmed = F.regexp_replace(field, rf"^{_WS}+|{_WS}+\z", "")
-    return F.regexp_replace(trimmed, r'(?s)^"(.*)"\z', "$1")
+    trimmed = F.btrim(field, F.lit(_BLANKS))
+    quoted = trimmed.startswith('"') & trimmed.endswith('"') & (F.length(trimmed) > 1)
+    return F.when(quoted, F.substring(trimmed, F.lit(2), F.length(trimmed) - 2)).otherwise(trimmed)
 
 
 def decode_csv_records(
@@ -38,10 +39,10 @@ def decode_csv_records(
     Rows are never dropped; typed fields are null on invalid lines.
     """
     keep = list(df.columns) if keep is None else keep
-    body = F.regexp_replace(F.col(text_col), "\\r$", "")
+    body = F.regexp_replace(F.col(text_col), r"\r\z", "")
     staged = df.select(
         *[F.col(c) for c in keep],
-        F.col(text_col).rlike(f"^{_WS}*$").alias("_blank"),
+        (F.btrim(F.col(text_col), F.lit(_BLANKS)) == "").alias("_blank"),
         F.split(body, ",", -1).alias("_parts"),
     )
     n = len(fields)

@@ -34,29 +34,28 @@ RIDE_COLUMNS = [name for name, _ in RIDE_FIELDS]
 HOUR = 3600
 
 
-def decode_ride_messages(messages: DataFrame) -> DataFrame:
-    """Every delivery with decoded ride fields and ``is_malformed``."""
-    return decode_json_records(
-        messages, "payload", RIDE_FIELDS, keep=["message_id", "publish_time", "event_time", "payload"]
-    )
+def decode_ride_messages(messages: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Every delivery with decoded ride fields (or those in ``columns``) and ``is_malformed``."""
+    keep = ["message_id", "publish_time", "event_time", "payload"]
+    return decode_json_records(messages, "payload", RIDE_FIELDS, keep=keep, columns=columns)
 
 
-def ride_records(messages: DataFrame) -> DataFrame:
-    """Accepted deliveries (repeats included) as typed ride points."""
-    return decode_ride_messages(messages).where(~F.col(MALFORMED)).select(
-        "message_id", "publish_time", "event_time", *RIDE_COLUMNS
+def ride_records(messages: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Accepted deliveries (repeats included) as typed ride points, or those of their fields in ``columns``."""
+    return decode_ride_messages(messages, columns).where(~F.col(MALFORMED)).select(
+        "message_id", "publish_time", "event_time", *(RIDE_COLUMNS if columns is None else columns)
     )
 
 
 def ride_bad_messages(messages: DataFrame) -> DataFrame:
     """Deliveries whose payload is malformed, unchanged."""
-    bad = decode_ride_messages(messages).where(F.col(MALFORMED))
+    bad = decode_ride_messages(messages, []).where(F.col(MALFORMED))
     return bad.select("message_id", "publish_time", F.col("payload").alias("value"))
 
 
 def taxi_pickups_batch(messages: DataFrame) -> DataFrame:
     """Pickups per one-minute window of event time over the whole table."""
-    pickups = ride_records(messages).where(F.col("ride_status") == "pickup")
+    pickups = ride_records(messages, ["ride_status"]).where(F.col("ride_status") == "pickup")
     pickups = pickups.withColumn("window_start", window_start(F.col("event_time"), 60))
     return pickups.where(F.col("window_start").isNotNull()).groupBy("window_start").agg(
         F.count(F.lit(1)).alias("pickups")
@@ -65,7 +64,7 @@ def taxi_pickups_batch(messages: DataFrame) -> DataFrame:
 
 def ride_status_minute_counts(messages: DataFrame) -> DataFrame:
     """Points and passengers per one-minute window and exact ride status (null is a group)."""
-    rows = ride_records(messages).withColumn("window_start", window_start(F.col("event_time"), 60))
+    rows = ride_records(messages, ["ride_status", "passenger_count"]).withColumn("window_start", window_start(F.col("event_time"), 60))
     return rows.where(F.col("window_start").isNotNull()).groupBy("window_start", "ride_status").agg(
         F.count(F.lit(1)).alias("points"), F.sum("passenger_count").alias("passengers")
     )
@@ -138,7 +137,7 @@ def ride_watermarks(messages: DataFrame, batch_seconds: float = HOUR) -> DataFra
 
 def pickup_rows(messages: DataFrame, batch_seconds: float = HOUR) -> DataFrame:
     """Accepted pickups with their ``batch``."""
-    decoded = decode_ride_messages(messages)
+    decoded = decode_ride_messages(messages, ["ride_id", "ride_status", "passenger_count"])
     pickups = decoded.where(~F.col(MALFORMED) & (F.col("ride_status") == "pickup") & F.col("event_time").isNotNull())
     return assign_batches(pickups, "publish_time", batch_seconds)
 
