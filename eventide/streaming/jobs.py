@@ -206,7 +206,7 @@ def start_stream_traffic(
     quarantine: bool = False,
     available_now: bool = False,
     processing_time: str | None = None,
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Per-window page views appended when each window closes, plus the raw branch.
 
     One query reads and decodes the messages for both tables (see :func:`traffic_writer`).
@@ -216,7 +216,7 @@ def start_stream_traffic(
     decoded = decode_message_stream(messages, quarantine, ["user_id", "timestamp"])
     writer = decoded.writeStream.option("checkpointLocation", _ck(checkpoint_dir, "tables"))
     writer = writer.foreachBatch(traffic_writer(aggregate_table, raw_table, window_seconds))
-    return _trigger(writer, available_now, processing_time).start()
+    return [_trigger(writer, available_now, processing_time).start()]
 
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
