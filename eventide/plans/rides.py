@@ -13,11 +13,11 @@ malformed or not.  Windows are one minute; the allowed lateness defaults to
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.json_records import MALFORMED, decode_json_records
-from eventide.functions.times import utc_instants, window_start
+from eventide.functions.times import add_seconds, utc_instants, window_start
 from eventide.operators.panes import (
     assign_batches,
     batch_watermarks,
@@ -27,6 +27,7 @@ from eventide.operators.panes import (
     window_cells,
 )
 from eventide.schemas import RIDE_FIELDS
+from eventide.session import cut_lineage
 from eventide.sinks.text import write_text_sharded
 from eventide.sources.tables import read_table
 
@@ -129,6 +130,111 @@ def taxi_trip_flows(messages: DataFrame) -> DataFrame:
     )
 
 
+def taxi_fleet_load(messages: DataFrame) -> DataFrame:
+    """Per minute with a ride under way: rides and passengers in it, the most rides at one moment, starts and ends.
+
+    A ride is under way from its first to its last event time, both included, and counts
+    with its largest passenger number.
+
+    Running totals are taken over days first and then within each day, so no task holds
+    the whole time line.
+    """
+    minute, day = 60_000_000, 86_400_000_000
+    rows = ride_records(messages, ["ride_id", "passenger_count"]).where("ride_id IS NOT NULL AND event_time IS NOT NULL")
+    rides = rows.groupBy("ride_id").agg(
+        F.unix_micros(F.min("event_time")).alias("first"),
+        F.unix_micros(F.max("event_time")).alias("last"),
+        F.max("passenger_count").alias("passengers"),
+    )
+    known = F.when(F.col("passengers").isNotNull(), 1).otherwise(0).alias("known")
+    ends = [
+        F.struct(F.col(at).alias("at"), F.lit(s).alias("starts"), F.lit(1 - s).alias("ends"), "passengers", known)
+        for at, s in (("first", 1), ("last", 0))
+    ]
+    counts = ["started", "ended", "passengers_in", "passengers_out", "known_in", "known_out"]
+    times = rides.select(F.inline(F.array(*ends))).groupBy("at").agg(
+        F.sum("starts").alias("started"),
+        F.sum("ends").alias("ended"),
+        *[
+            F.coalesce(F.sum(F.when(F.col(side) == 1, F.col(value))), F.lit(0)).alias(f"{value}_{name}")
+            for value in ("passengers", "known")
+            for side, name in (("starts", "in"), ("ends", "out"))
+        ],
+    )
+    times = times.withColumn("minute", F.col("at") - F.pmod("at", F.lit(minute)))
+    so_far = Window.partitionBy("minute").orderBy("at")
+    rise = F.sum(F.col("started") - F.col("ended")).over(so_far) + F.col("ended")
+    minutes = times.withColumn("rise", rise).groupBy("minute").agg(F.max("rise").alias("rise"), *[F.sum(c).alias(c) for c in counts])
+    minutes = cut_lineage(minutes.withColumn("day", F.col("minute") - F.pmod("minute", F.lit(day))))
+
+    # Rides, passengers and known passenger numbers that go on from before a minute or day.
+    net = {"rides": ("started", "ended"), "passengers": ("passengers_in", "passengers_out"), "known": ("known_in", "known_out")}
+    days = minutes.groupBy("day").agg(*[F.sum(F.col(a) - F.col(b)).alias(c) for c, (a, b) in net.items()])
+    by_day = Window.orderBy("day")
+    open_days = days.select(
+        "day",
+        F.lead("day").over(by_day).alias("next_day"),
+        *[F.sum(c).over(by_day).alias(f"{c}_after") for c in net],
+        *[(F.sum(c).over(by_day) - F.col(c)).alias(f"{c}_before") for c in net],
+    )
+    last_day = F.when(F.col("rides_after") > 0, F.col("next_day") - day).otherwise(F.col("day"))
+    every_day = open_days.withColumn("each", F.explode(F.sequence("day", last_day, F.lit(day)))).select(
+        F.col("each").alias("day"),
+        *[F.when(F.col("each") == F.col("day"), F.col(f"{c}_before")).otherwise(F.col(f"{c}_after")).alias(f"{c}_before") for c in net],
+    )
+    every_minute = every_day.withColumn("minute", F.explode(F.sequence("day", F.col("day") + day - minute, F.lit(minute))))
+    filled = every_minute.join(minutes.drop("day"), "minute", "left").fillna(0, ["rise", *counts])
+    in_day = Window.partitionBy("day").orderBy("minute")
+    before = {c: F.col(f"{c}_before") + F.sum(F.col(a) - F.col(b)).over(in_day) - F.col(a) + F.col(b) for c, (a, b) in net.items()}
+    load = filled.select("minute", "rise", *counts, *[e.alias(c) for c, e in before.items()])
+    return load.where(F.col("rides") + F.col("started") > 0).select(
+        F.timestamp_micros("minute").alias("minute"),
+        (F.col("rides") + F.col("started")).alias("rides"),
+        (F.col("rides") + F.greatest("rise", F.lit(0))).alias("peak_rides"),
+        F.when(F.col("known") + F.col("known_in") > 0, F.col("passengers") + F.col("passengers_in")).alias("passengers"),
+        "started",
+        "ended",
+    )
+
+
+def ride_silence_alerts(messages: DataFrame, silence_minutes: float = 10) -> DataFrame:
+    """Rides not heard for ``silence_minutes`` before their dropoff is known, with their last position.
+
+    Points count in order of ``publish_time``.  The position is that of the latest event time so
+    far (of equal times, the smaller latitude, then longitude).  Silences that run at the end
+    of the input are reported too.
+
+    Points are combined in blocks as long as the silence, which can't hold one, so a busy
+    ride is a few rows.
+    """
+    seconds = silence_minutes * 60
+    rows = ride_records(messages, ["ride_id", "ride_status", "latitude", "longitude"]).where(F.col("ride_id").isNotNull())
+    placed = F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & F.col("event_time").isNotNull()
+    place = F.struct((-F.unix_micros("event_time")).alias("before"), "latitude", "longitude")
+    blocks = rows.groupBy("ride_id", window_start(F.col("publish_time"), seconds).alias("block")).agg(
+        F.min("publish_time").alias("first_heard"),
+        F.max("publish_time").alias("last_heard"),
+        F.count(F.lit(1)).alias("points"),
+        F.count_if(F.col("ride_status") == "dropoff").alias("dropoffs"),
+        F.min(F.when(placed, place)).alias("place"),
+    )
+    by_time = Window.partitionBy("ride_id").orderBy("block")
+    alerted_at = add_seconds(F.col("last_heard"), seconds)
+    heard = blocks.select(
+        "ride_id",
+        "last_heard",
+        alerted_at.alias("alerted_at"),
+        F.lead("first_heard").over(by_time).alias("next_heard"),
+        F.sum("points").over(by_time).alias("rows_seen"),
+        F.sum("dropoffs").over(by_time).alias("dropoffs"),
+        F.min("place").over(by_time).alias("place"),
+    )
+    silent = F.col("next_heard").isNull() | (F.col("next_heard") >= F.col("alerted_at"))
+    return heard.where(silent & (F.col("dropoffs") == 0)).select(
+        "ride_id", "last_heard", "alerted_at", "rows_seen", "place.latitude", "place.longitude"
+    )
+
+
 def ride_watermarks(messages: DataFrame, batch_seconds: float = HOUR) -> DataFrame:
     """``(batch, watermark)`` from the raw arrival and event times; no payload is decoded."""
     timed = assign_batches(messages.select("publish_time", "event_time"), "publish_time", batch_seconds)
@@ -226,6 +332,14 @@ def taxi_trip_flows_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return taxi_trip_flows(ride_messages(spark, folder))
 
 
+def taxi_fleet_load_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return taxi_fleet_load(ride_messages(spark, folder))
+
+
+def ride_silence_alerts_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return ride_silence_alerts(ride_messages(spark, folder))
+
+
 def taxi_pickup_counts_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return taxi_pickup_counts(ride_messages(spark, folder))
 

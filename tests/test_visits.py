@@ -1,4 +1,4 @@
-"""Sessions and retention against plain walks over each user's lines."""
+"""Sessions, page flows, peak rates and retention against plain walks over each user's lines."""
 
 from __future__ import annotations
 
@@ -69,3 +69,58 @@ def test_retention_matches_sets_of_users(lines):
     want = {(first, later, len(by_day[0]), len(found)) for first, by_day in cohorts.items() for later, found in by_day.items()}
     got = [tuple(r) for r in visits.user_retention(df).collect()]
     assert set(got) == want and len(got) == len(want)
+
+
+def page_of(request):
+    parts = (request or "").split(" ")
+    return parts[1].split("?")[0] or None if len(parts) > 1 else None
+
+
+def test_page_flows_match_a_walk(lines):
+    df, users = lines
+    moves, movers = collections.Counter(), collections.defaultdict(set)
+    for user, rows in users.items():
+        cuts = [i for i in range(len(rows)) if i == 0 or rows[i][0] - rows[i - 1][0] >= GAP]
+        for start, end in zip(cuts, [*cuts[1:], len(rows)]):
+            pages = [p for *_, r in rows[start:end] if (p := page_of(r["http_request"]))]
+            for move in zip([None, *pages], [*pages, None]) if pages else ():
+                moves[move] += 1
+                movers[move].add(user)
+    got = [tuple(r) for r in visits.page_flows(df).collect()]
+    assert len(got) == len(moves)
+    assert {(a, b): (n, users) for a, b, n, users in got} == {m: (n, len(movers[m])) for m, n in moves.items()}
+
+
+def test_page_flows_across_blocks(spark):
+    # Made-up lines of one user, by minute: the visit lasts over a block that has no page.
+    requests = {0: "GET /a HTTP/1.1", 1: "GET /b?x=1?y HTTP/1.1", 29: "GET", 58: "GET  /c", 87: "GET /b", 117: "POST /b", 118: "GET ?q"}
+    start = dt.datetime(2024, 3, 1)
+    rows = [(i, "u", (start + dt.timedelta(minutes=m)).isoformat() + "Z", r) for i, (m, r) in enumerate(requests.items())]
+    df = spark.createDataFrame(rows, "line_id long, user_id string, timestamp string, http_request string")
+    got = {tuple(r) for r in visits.page_flows(df).collect()}
+    assert got == {(None, "/a", 1, 1), ("/a", "/b", 1, 1), ("/b", "/b", 1, 1), ("/b", None, 2, 1), (None, "/b", 1, 1)}
+
+
+@pytest.mark.parametrize("seconds", [60, 7200])
+def test_peak_rates_match_a_walk(lines, seconds):
+    df, users = lines
+    want, period = {}, dt.timedelta(seconds=seconds)
+    for user, rows in users.items():
+        times, end, best = [t for t, *_ in rows], 0, (0, None)
+        for i, t in enumerate(times):
+            while end < len(times) and times[end] < t + period:
+                end += 1
+            if end - i > best[0]:
+                best = (end - i, t)
+        want[user] = best
+    got = visits.user_peak_rates(df, seconds).collect()
+    assert {r.user_id: (r.peak_pageviews, r.peak_start) for r in got} == want and len(got) == len(want)
+
+
+def test_peak_rate_edges(spark):
+    # Made-up lines around the end of an hour, where blocks of time meet.
+    seconds = [0, 3590, 3599.999, 3600, 3649.999, 3650, 7300]
+    rows = [("u", (dt.datetime(2024, 3, 1) + dt.timedelta(seconds=s)).isoformat(timespec="milliseconds") + "Z") for s in seconds]
+    df = spark.createDataFrame(rows, "user_id string, timestamp string")
+    (got,) = visits.user_peak_rates(df).collect()
+    assert tuple(got) == ("u", 4, dt.datetime(2024, 3, 1, 0, 59, 50))
