@@ -9,6 +9,7 @@ from eventide.streaming.jobs import (
     start_early_firing_panes,
     start_late_traffic_revisions,
     start_processing_time_firings,
+    start_ride_silence_alerts,
     start_sql_stream_traffic,
     start_stream_distinct_users,
     start_stream_log_ingest,
@@ -37,6 +38,7 @@ __all__ = [
     "start_early_firing_panes",
     "start_late_traffic_revisions",
     "start_processing_time_firings",
+    "start_ride_silence_alerts",
     "start_sql_stream_traffic",
     "start_stream_distinct_users",
     "start_stream_log_ingest",

@@ -46,6 +46,7 @@ from eventide.sinks.text import write_dead_letters_stream
 from eventide.session import job_checkpoint
 from eventide.streaming.archive import accumulated_panes
 from eventide.streaming.panes import fire_stream_after_delay, fire_stream_panes, window_row_counts
+from eventide.streaming.silences import silent_rides
 
 LOG_COLUMNS = [n for n, _ in LOG_FIELDS]
 RIDE_COLUMNS = [n for n, _ in RIDE_FIELDS]
@@ -609,6 +610,28 @@ def start_taxi_passengers(
     return _start(out, table, _ck(checkpoint_dir, "passengers"), available_now, processing_time)
 
 
+def start_ride_silence_alerts(
+    spark: SparkSession,
+    messages: DataFrame,
+    table: str,
+    checkpoint_dir: str | None = None,
+    silence_minutes: float = 10,
+    forget_days: float = 7,
+    available_now: bool = False,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Append an alert when a ride isn't heard for ``silence_minutes`` before its dropoff is known.
+
+    Messages are expected in order of ``publish_time``; see :func:`eventide.streaming.silences.silent_rides`.
+    """
+    checkpoint_dir = job_checkpoint(spark, "ride_silence_alerts", checkpoint_dir)
+    decoded = decode_ride_stream(messages)
+    ride = F.when(~F.col(MALFORMED), F.col("ride_id")).alias("ride_id")
+    points = decoded.select("publish_time", "event_time", ride, "ride_status", "latitude", "longitude")
+    out = silent_rides(points, silence_minutes, forget_days)
+    return _start(out, table, _ck(checkpoint_dir, "alerts"), available_now, processing_time)
+
+
 # ----------------------------------------------------------------------------
 # Weather files
 # ----------------------------------------------------------------------------
