@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.session import broadcast_if_small, cut_lineage
+from eventide.session import cut_lineage
 from eventide.sources import read_table
 
 MAX_RATIO = 0.05
 MIN_PAGES = 5
+BROADCAST_KEYS = 1_000_000  # 8 MB
 
 # As in a browser, a script or comment that never ends takes the rest of the page.
 NOT_TEXT = r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<!--.*?(?:-->|\z)"
@@ -81,7 +82,9 @@ def drop_common_lines(
     """
     text = F.col(text_col).cast("string")
     common = common_lines(pages, site, text, max_ratio, min_pages)
-    common = broadcast_if_small(common.select(F.struct("site", "lines").alias("__common")))
+    common = cut_lineage(common.select(F.struct("site", "lines").alias("__common")))
+    if (common.agg(F.sum(F.size("__common.lines"))).first()[0] or 0) <= BROADCAST_KEYS:
+        common = F.broadcast(common)
     joined = pages.withColumn("__site", site).join(
         common, F.col("__site").eqNullSafe(F.col("__common.site")), "left"
     )
