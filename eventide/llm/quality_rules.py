@@ -2,7 +2,8 @@
 
 Each line is judged by itself.  It goes if it
 
-* neither ends as a sentence does nor holds the end of one (punctuation),
+* neither ends as a sentence does nor holds the end of one (punctuation; in Thai and Lao,
+  which don't mark it, the line must have 20 letters),
 * is a menu, that is, has two ``|``-like separators or more (navigation),
 * is mostly symbols, is all capitals, or repeats an earlier line of its
   document, or holds a phrase of web-page furniture (boilerplate).
@@ -24,9 +25,14 @@ from eventide.llm.words import WordBlock, window_hashes, windows_inside, word_bl
 from eventide.sources import read_table
 
 SYMBOLS = "#*$%&|<>"
-SENTENCE_ENDS = tuple(".!?…。！？؟।:;")
-SENTENCE_BREAK = re.compile(r"[.!?。]\s")
-CLOSERS = "\"'”’»)]"
+# Full stops, question and exclamation marks: Latin, Greek and Cyrillic; Chinese and Japanese;
+# Arabic and Urdu; Indic; Armenian; Ethiopic; Khmer; Burmese; Tibetan.
+SENTENCE_ENDS = tuple(".!?…:;" "。！？．｡：；" "؟۔" "।॥" "։" "።፧፨" "។៕" "။" "།")
+SENTENCE_BREAK = re.compile(r"[.!?]\s|[。！？｡؟۔।॥։።፧។။]")
+# Thai and Lao set no mark at the end of a sentence; there, menu entries are told by their length.
+UNMARKED_LETTERS = re.compile("[\u0e01-\u0eff]")
+MIN_UNMARKED = 20
+CLOSERS = "\"'”’»)]」』）"
 MENU_SEPARATORS = (" | ", " › ", " » ", " · ", " • ")
 # Phrases of web-page furniture rather than of the text itself.
 FURNITURE = (
@@ -52,10 +58,18 @@ REPORT_TYPE = (
 )
 
 
+def reads_as_sentence(line: str) -> bool:
+    """Whether a stripped line ends as a sentence does, holds the end of one, or is in a script without such marks."""
+    if line.rstrip(CLOSERS).endswith(SENTENCE_ENDS) or SENTENCE_BREAK.search(line):
+        return True
+    letters = len(UNMARKED_LETTERS.findall(line))
+    return letters >= MIN_UNMARKED and 2 * letters > len(line)
+
+
 def line_passes(line: str) -> bool:
     """Whether a line that has a word reads like prose."""
     line = line.strip()
-    if not line.rstrip(CLOSERS).endswith(SENTENCE_ENDS) and not SENTENCE_BREAK.search(line):
+    if not reads_as_sentence(line):
         return False
     if sum(map(line.count, MENU_SEPARATORS)) >= 2:
         return False
