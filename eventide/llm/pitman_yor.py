@@ -69,6 +69,11 @@ class Totals:
         new = ROOT_STRENGTH + ROOT_DISCOUNT * self.words
         return F.coalesce(seated - ROOT_DISCOUNT, F.lit(new)) / (ROOT_STRENGTH + self.tables[sweep])
 
+    def root_without(self, sweep: int, seated: Column, own: Column) -> Column:
+        """The same for a known word while ``own`` of its customers are away; if all are, it is any word not seated."""
+        new = (ROOT_STRENGTH + ROOT_DISCOUNT * self.words) / (self.words + 1)
+        return F.when(seated > own, seated - own - ROOT_DISCOUNT).otherwise(new) / (ROOT_STRENGTH + self.tables[sweep] - own)
+
 
 def seat(customers: np.ndarray, new: np.ndarray, draw: np.random.Generator) -> np.ndarray:
     """Seat the customers of a word one after another; the tables they end up with.
@@ -119,8 +124,10 @@ def fit(pairs: DataFrame, seed: int = 0) -> tuple[DataFrame, Totals]:
         if sweep == BURN_IN + SAMPLES:
             break
         one = range(sweep, sweep + 1)
-        root = totals.root(sweep, F.col("word_single") + F.col(f"word_{sweep}"))
-        new = (STRENGTH + DISCOUNT * (F.col("context_single") + F.col(f"context_{sweep}"))) * root
+        # A pair's own tables are cleared before its customers are seated anew.
+        own = F.get("tables", F.lit(sweep))
+        root = totals.root_without(sweep, F.col("word_single") + F.col(f"word_{sweep}"), own)
+        new = (STRENGTH + DISCOUNT * (F.col("context_single") + F.col(f"context_{sweep}") - own)) * root
         joined = cells.join(sums("context", one), "context").join(sums("word", one), "word")
         seated = F.arrow_udf(reseating(seed, sweep), "bigint")("pair", "n", new)
         cells = cut_lineage(joined.select(*[c for c in cells.columns if c != "tables"], F.concat("tables", F.array(seated)).alias("tables")))
