@@ -31,7 +31,7 @@ NO_RANK = np.int32(2**31 - 1)
 PAD = -1
 # Longer pieces take a heap: a matrix costs the square of its width.
 MAX_WIDTH = 512
-MAX_KNOWN_PIECES = 400_000
+MAX_KNOWN_PIECES = 200_000
 _EMPTY = np.uint64(2**64 - 1)
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
