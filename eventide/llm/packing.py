@@ -12,8 +12,10 @@ and every piece finds its place by its number among those of its length.
 from __future__ import annotations
 
 import os
+import re
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,7 @@ CAPACITY = 4096  # tokens of a sequence
 END_ID = 1
 KNOWN_BYTES = 192 << 20  # of words and ids that a worker remembers
 CLOSING_MARKS = b".,;:!?\"#$%&*()"
+LATIN_END = 0x250  # the first code point after the Latin letters with accents
 
 PIECES_TYPE = "array<struct<piece:int,start:bigint,length:bigint,ids:binary>>"
 _PIECE = pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())])
@@ -38,8 +41,33 @@ _PIECE = pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.
 Filling = tuple[tuple[int, int], ...]  # lengths in one sequence, each with its number of pieces
 
 
-class WordEncoder:
-    """Encodes each different word once.
+class PartIds(dict[bytes, bytes]):
+    """The ids of letters or marks that stand alone, as little-endian 32-bit integers, encoded when first looked up.
+
+    Latin letters go straight to the model, because they are normalised alike whatever stands beside them.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.letters = {}  # what the model reads for each
+        for letter in filter(str.isalpha, map(chr, range(LATIN_END))):
+            small = tokenizer.normalizer.normalize_str(letter)
+            if len(small) == 1 and small.isalpha():
+                self.letters[ord(letter)] = "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(small))
+        self.is_latin = re.compile(f"[{''.join(map(chr, self.letters))}]+").fullmatch
+
+    def __missing__(self, part: bytes) -> bytes:
+        text = part.decode()
+        if self.is_latin(text):
+            ids = [token.id for token in self.model.tokenize(text.translate(self.letters))]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        self[part] = found = pack(f"<{len(ids)}I", *ids)
+        return found
+
+
+class WordEncoder(dict[bytes, bytes]):
+    """The ids of words, each encoded when it is first looked up.
 
     The tokenizer cuts texts at white space before anything else, so a text's ids are
     those of its words.  It also cuts between letters and the marks after them, and
@@ -48,43 +76,32 @@ class WordEncoder:
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker per core
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.model = self.tokenizer.model
-        self.forget()
-
-    def forget(self) -> None:
-        self.words: dict[bytes, bytes] = {}
-        self.parts: dict[bytes, bytes] = {b"": b""}
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.encode_special_tokens = True
+        self.parts = PartIds(tokenizer)
         self.size = 0
 
-    def learn(self, words: set[bytes]) -> None:
-        cut = []
-        for word in words:
-            stem = word.rstrip(CLOSING_MARKS)
-            if stem.isalpha():  # ASCII letters
-                cut.append((word, stem.lower(), word[len(stem) :]))
-            elif stem.decode().lower().isalpha():
-                cut.append((word, stem, word[len(stem) :]))
-            else:
-                cut.append((word, word, b""))
-        new = {part for _, *parts in cut for part in parts} - self.parts.keys()
-        plain = {part for part in new if part.isalpha()}
-        for part in plain:  # small ASCII letters: nothing to normalise or to cut
-            self.parts[part] = np.array([token.id for token in self.model.tokenize(part.decode())], "<u4").tobytes()
-        other = list(new - plain)
-        for part, found in zip(other, self.tokenizer.encode_batch_fast([p.decode() for p in other], add_special_tokens=False)):
-            self.parts[part] = np.array(found.ids, "<u4").tobytes()
-        self.words.update((word, self.parts[stem] + self.parts[marks]) for word, stem, marks in cut)
-        self.size += 100 * (len(cut) + len(new)) + 5 * sum(map(len, words))
+    def __missing__(self, word: bytes) -> bytes:
+        stem = word.rstrip(CLOSING_MARKS)
+        if stem.isalpha():  # ASCII letters
+            ids = self.parts[stem.lower()]
+        elif stem.decode().lower().isalpha():
+            ids = self.parts[stem]
+        else:
+            stem, ids = word, self.parts[word]
+        if len(stem) < len(word):
+            ids += self.parts[word[len(stem) :]]
+        self[word] = ids
+        self.size += 200 + 5 * len(word)
+        return ids
 
     def encode_batch(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit integers."""
+        """The ids of each text."""
         if self.size > KNOWN_BYTES:
-            self.forget()
-        split = [text.encode().split() for text in texts]
-        self.learn(set().union(*split) - self.words.keys())
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+            self.clear()
+            self.parts.clear()
+            self.size = 0
+        return [b"".join(map(self.__getitem__, text.encode().split())) for text in texts]
 
 
 _ENCODERS: dict[str, WordEncoder] = {}

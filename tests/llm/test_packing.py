@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from eventide.llm.packing import (
+    LATIN_END,
     TOKENIZER_FILE,
     Lengths,
+    WordEncoder,
     cut_documents,
     document_sequences,
     fix_dominating_sets,
@@ -95,6 +97,22 @@ def test_ids_are_the_tokenizers(spark):
     assert [found[i] for i in range(len(TEXTS))] == want
 
 
+def test_latin_letters_go_straight_to_the_model():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    encoder, tokenizer = WordEncoder(path), Tokenizer.from_file(path)
+    letters = list(filter(str.isalpha, map(chr, range(LATIN_END))))
+    words = [word for x in letters for word in (x, f"Caf{x}", f"{x}t{x}é.", f"{x}Σ", f"{x}\u0301a", f"{x}1")]
+    for word in words:
+        assert np.frombuffer(encoder[word.encode()], "<u4").tolist() == tokenizer.encode(word, add_special_tokens=False).ids, word
+
+    class Unused:
+        def encode(self, *_, **__):
+            raise AssertionError("the slow way")
+
+    encoder.parts.tokenizer = Unused()
+    assert encoder.encode_batch(["Élèves ÆØÅ straße"]) == [b"".join(encoder[w.encode()] for w in ("élèves", "æøå", "straße"))]
+
+
 def test_sequences_hold_every_piece_without_gaps(spark):
     draw = random.Random(4)
     rows = [(i % 90, " ".join("word" for _ in range(draw.choice([3, 3, draw.randrange(300)]))), "own") for i in range(400)]
